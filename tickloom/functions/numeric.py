@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import ColumnOrName, to_column
 
 
+def _is_below_infinity(value: Column) -> Column:
+    # Spark orders NaN above infinity.
+    return F.abs(value.cast("double")) < math.inf
+
+
 def is_finite(value: ColumnOrName) -> Column:
     """True for a real number; false, never null, for null, NaN and the infinities."""
     value = to_column(value)
-    return value.isNotNull() & ~F.isnan(value) & (value > -math.inf) & (value < math.inf)
+    return value.isNotNull() & _is_below_infinity(value)
 
 
 def is_positive(value: ColumnOrName) -> Column:
@@ -22,7 +27,8 @@ def is_positive(value: ColumnOrName) -> Column:
 
 def finite(value: ColumnOrName) -> Column:
     """The value, with NaN and the infinities turned into null."""
-    return F.when(is_finite(value), to_column(value))
+    value = to_column(value)
+    return F.when(_is_below_infinity(value), value)
 
 
 def clamp(value: ColumnOrName, lower: ColumnOrName, upper: ColumnOrName) -> Column:

@@ -28,7 +28,8 @@ def parse_count(text: Column) -> Column:
 
 def parse_integer(text: Column) -> Column:
     """A 64-bit integer written without a point or an exponent."""
-    return _if_matches(text, "[+-]?[0-9]+", text.try_cast("bigint"))
+    # The text appears once here, so that a costly source of it is not evaluated twice.
+    return F.regexp_extract(text, r"\A[+-]?[0-9]+\z", 0).try_cast("bigint")
 
 
 def parse_plain_decimal(text: Column) -> Column:

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
-from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,11 +64,11 @@ def refresh_daily_bars(
 
 
 def _not_received_on(ticks: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Leave out ``days`` as ranges of time, which lets the scan skip the files of old deliveries."""
-    for _, run in groupby(enumerate(sorted(days)), key=lambda entry: entry[1].toordinal() - entry[0]):
-        stretch = [day for _, day in run]
-        start, end = midnight(stretch[0]), midnight(stretch[-1] + timedelta(days=1))
-        ticks = ticks.where((F.col("received_at") < start) | (F.col("received_at") >= end))
+    """Leave out ``days`` as ranges of time, so that the scan skips the files of old deliveries."""
+    starts, ends = set(days), {day + timedelta(days=1) for day in days}
+    received_at = F.col("received_at")
+    for start, end in zip(sorted(starts - ends), sorted(ends - starts)):
+        ticks = ticks.where((received_at < midnight(start)) | (received_at >= midnight(end)))
     return ticks
 
 

@@ -6,6 +6,7 @@ Reviews before the cutoff train. Later ones are only ever scored.
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from tickloom.ml.models import Classifier, publish
 from tickloom.ml.scaling import FeaturePreparation, FeatureRule, fit_scales
 from tickloom.ml.training import (
     Boosting,
+    Network,
     TrainingSet,
     fit_boosted_classifier,
     fit_boosted_regressor,
@@ -73,17 +75,20 @@ def prepare_training_set(spark: SparkSession, reviews: str, output: str, cutoff:
         F.col("defaulted").cast("double").alias("label"),
     )
     stored = store(rows, f"{output}/rows", partition_by=["split"])
-    filesystem.publish_json(spark, f"{output}/features.json", {"features": preparation.to_records()})
+    rules = {"features": preparation.to_records()}
+    filesystem.publish_json(spark, f"{output}/features.json", rules)
     return stored
 
 
-def classify_defaults(spark: SparkSession, reviews: str, model: str, cutoff: date) -> DataFrame:
+def classify_defaults(
+    spark: SparkSession, reviews: str, model: str, cutoff: date, boosting: Boosting = Boosting()
+) -> DataFrame:
     """Save boosted trees as ``model`` and give each later review its probability of default.
 
     The probability and the prediction are null unless both outcomes occur in training.
     """
     train, test = split_reviews(_read(spark, reviews), cutoff)
-    fitted = fit_boosted_classifier(_training_set(_with_outcome(train), "defaulted"))
+    fitted = fit_boosted_classifier(_training_set(_with_outcome(train), "defaulted"), boosting)
     scored = publish(spark, fitted, model).transform(test)
     probability = F.get("probabilities", 1)
     prediction = (probability > 0.5).cast("int")
@@ -100,14 +105,20 @@ def _grade(
     return saved.transform(test).select("review_id", "grade", "prediction", "confidence")
 
 
-def grade_with_trees(spark: SparkSession, reviews: str, model: str, cutoff: date) -> DataFrame:
+def grade_with_trees(
+    spark: SparkSession, reviews: str, model: str, cutoff: date, boosting: Boosting = Boosting()
+) -> DataFrame:
     """Save boosted trees as ``model`` and give each later review its likeliest grade."""
-    return _grade(_read(spark, reviews), model, cutoff, fit_boosted_classifier)
+    fit = partial(fit_boosted_classifier, boosting=boosting)
+    return _grade(_read(spark, reviews), model, cutoff, fit)
 
 
-def grade_with_network(spark: SparkSession, reviews: str, model: str, cutoff: date) -> DataFrame:
+def grade_with_network(
+    spark: SparkSession, reviews: str, model: str, cutoff: date, network: Network = Network()
+) -> DataFrame:
     """Save a neural network as ``model`` and give each later review its likeliest grade."""
-    return _grade(_read(spark, reviews), model, cutoff, fit_neural_classifier)
+    fit = partial(fit_neural_classifier, network=network)
+    return _grade(_read(spark, reviews), model, cutoff, fit)
 
 
 def logistic_baseline(
@@ -124,20 +135,24 @@ def logistic_baseline(
     ]
     training = _training_set(train, "defaulted", FeaturePreparation(tuple(rules)))
     terms = [
-        (term, float(coefficient), training.size)
+        (term, float(weight), training.size)
         for fitted in fit_logistic(training, penalty).stages
-        for term, coefficient in [*zip(FEATURES, fitted.coefficients), ("intercept", fitted.intercept)]
+        for term, weight in [*zip(FEATURES, fitted.coefficients), ("intercept", fitted.intercept)]
     ]
     return spark.createDataFrame(terms, "term string, coefficient double, n_train bigint")
 
 
-def train_spread_model(spark: SparkSession, reviews: str, model: str, cutoff: date) -> None:
+def train_spread_model(
+    spark: SparkSession, reviews: str, model: str, cutoff: date, boosting: Boosting = Boosting()
+) -> None:
     """Save boosted trees that predict the borrowing spread as ``model``."""
     train, _ = split_reviews(_with_spread(_read(spark, reviews)), cutoff)
-    fit_boosted_regressor(_training_set(train, SPREAD)).save(spark, model)
+    fit_boosted_regressor(_training_set(train, SPREAD), boosting).save(spark, model)
 
 
-def explain_spreads(spark: SparkSession, reviews: str, cutoff: date) -> DataFrame:
+def explain_spreads(
+    spark: SparkSession, reviews: str, cutoff: date, boosting: Boosting = Boosting()
+) -> DataFrame:
     """How much worse boosted trees predict later spreads with each feature set to its mean.
 
     That ``train_mean`` also stands in for missing values.
@@ -145,7 +160,7 @@ def explain_spreads(spark: SparkSession, reviews: str, cutoff: date) -> DataFram
     train, test = split_reviews(_with_spread(_read(spark, reviews)), cutoff)
     means = {column.name: column.mean or 0.0 for column in fit_scales(train, FEATURES)}
     filled = {name: F.coalesce(finite(name), F.lit(mean)) for name, mean in means.items()}
-    model = fit_boosted_regressor(_training_set(train.withColumns(filled), SPREAD))
+    model = fit_boosted_regressor(_training_set(train.withColumns(filled), SPREAD), boosting)
     importance = feature_importance(model, test.withColumns(filled), SPREAD, means)
     return importance.withColumnRenamed("replacement", "train_mean")
 
@@ -158,6 +173,7 @@ def tune_spread_model(
     cutoff: date,
     depths: Sequence[int] = (2, 5),
     sizes: Sequence[int] = (10, 30),
+    learning_rate: float = 0.2,
 ) -> DataFrame:
     """Choose the depth and number of boosted trees on a validation period, and test the winner.
 
@@ -173,7 +189,9 @@ def tune_spread_model(
     ).first()
 
     # Simpler candidates come first and so win ties.
-    candidates = [Boosting(size, depth) for depth in sorted(depths) for size in sorted(sizes)]
+    candidates = [
+        Boosting(size, depth, learning_rate) for depth in sorted(depths) for size in sorted(sizes)
+    ]
     valid_rmse, test_rmse = {}, {}
     if training.size and n_valid:
         valid_rmse = validation_errors(training, validation, SPREAD, candidates)

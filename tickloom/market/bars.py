@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import floor_time
-from tickloom.functions.numeric import change, sum_or_zero
+from tickloom.functions.numeric import change, quotient, sum_or_zero
 from tickloom.market.ticks import tick_order
 from tickloom.operators.ranking import top_k
+from tickloom.operators.running import Frame, running, total
 
 PRICES = ("open", "high", "low", "close")
 OHLCV = (*PRICES, "volume")
@@ -63,12 +64,9 @@ def bars_of_lengths(ticks: DataFrame, minutes: Sequence[int]) -> DataFrame:
     if any(length % shortest for length in longer):
         raise ValueError("every length must be a multiple of the shortest")
     traded = F.when(F.col("volume") > 0, F.col("volume"))
-    base = bars(
-        ticks,
-        timedelta(minutes=shortest),
-        F.sum(traded * F.col("price")).alias("turnover"),
-        F.sum(traded).alias("traded"),
-    )
+    weights = [F.sum(traded * F.col("price")).alias("turnover"), F.sum(traded).alias("traded")]
+    # The clock bounds a symbol's bars. Once they are together, all lengths share this one shuffle.
+    base = bars(ticks, timedelta(minutes=shortest), *weights).repartition("symbol")
 
     def merged(length: int) -> DataFrame:
         start = floor_time("ts", timedelta(minutes=length)).alias("start")
@@ -83,6 +81,23 @@ def bars_of_lengths(ticks: DataFrame, minutes: Sequence[int]) -> DataFrame:
     return every_length.select("bar_minutes", "symbol", "ts", *OHLCV, "n_ticks", vwap)
 
 
+def volume_bars(ticks: DataFrame, per_day: int) -> DataFrame:
+    """Cut each symbol's day into up to ``per_day`` bars of about equal positive volume.
+
+    A trade is never split: it goes to the ``bar`` in which its first unit falls, so a very large
+    one leaves the next numbers unused.
+    """
+    day = ["symbol", "trade_date"]
+    traded = ticks.where(F.col("volume") > 0).withColumn("trade_date", F.to_date("ts"))
+    measures = {"reached": total("volume", Frame.UP_TO), "whole": total("volume", Frame.WHOLE)}
+    number = quotient((F.col("reached") - F.col("volume")) * per_day, F.col("whole")) + 1
+    return (
+        running(traded, day, ["ts", "seq"], measures)
+        .groupBy(*day, number.cast("int").alias("bar"))
+        .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), *tick_measures())
+    )
+
+
 def resample(daily: DataFrame, periods: Sequence[str] = ("week", "month")) -> DataFrame:
     """Merge daily bars per calendar ``period`` (week from Monday, month, quarter or year)."""
     starts = [

@@ -5,9 +5,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.clock import micros, to_micros
 from tickloom.functions.numeric import sum_or_zero
 from tickloom.market.ticks import clean_ticks, trade_value, valid_quotes
 from tickloom.operators.asof import asof_join
+from tickloom.operators.running import Frame, minimum, running
 from tickloom.operators.slicing import find_cuts
 from tickloom.operators.trailing import trailing_sums
 
@@ -58,6 +60,25 @@ def effective_spreads(raw_ticks: DataFrame, raw_quotes: DataFrame, max_age: time
     )
 
 
+def time_weighted_spreads(raw_quotes: DataFrame, max_age: timedelta) -> DataFrame:
+    """Per symbol and day, the mean spread on offer (``spread_bp``) and for how long one was.
+
+    Each quote counts until the next valid one, or for ``max_age`` if that comes later. Unlike
+    spreads measured at trades, this covers the times when nobody found trading worthwhile.
+    """
+    spread = BASIS_POINTS * (F.col("ask") - F.col("bid")) / ((F.col("bid") + F.col("ask")) / 2)
+    instants = valid_quotes(raw_quotes).groupBy("symbol", "ts")
+    standing = instants.agg(F.max_by(spread, "quote_id").alias("spread"))
+    time = to_micros("ts")
+    followed = running(standing, ["symbol"], [time], {"replaced": minimum(time, Frame.AFTER)})
+    life = F.least(F.col("replaced") - time, F.lit(micros(max_age)))
+    return followed.groupBy("symbol", F.to_date("ts").alias("trade_date")).agg(
+        F.count("*").alias("n_quotes"),
+        (F.sum(life) / micros(timedelta(seconds=1))).alias("quoted_seconds"),
+        (F.sum(life * F.col("spread")) / F.sum(life)).alias("spread_bp"),
+    )
+
+
 def trades_outside_quote(
     raw_ticks: DataFrame, raw_quotes: DataFrame, max_age: timedelta
 ) -> DataFrame:

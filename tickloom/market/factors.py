@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.numeric import change
+from tickloom.functions.numeric import change, sum_or_zero
 from tickloom.market.indexes import with_sector
 from tickloom.market.prices import DAY, next_return, past_return
 from tickloom.operators.cleaning import clip_outliers, standardize
@@ -66,3 +66,36 @@ def sector_neutral_momentum(
     clipped = clip_outliers(rows, "momentum", by=["trade_date"])
     scored = standardize(clipped, "clipped", "score", by=["trade_date", "sector"])
     return scored.select(*DAY, "sector", "momentum", "clipped", "score")
+
+
+def backtest(picks: DataFrame, portfolio: str, cost: float) -> DataFrame:
+    """Hold each ``portfolio``'s daily picks in equal parts, and pay ``cost`` on the value traded.
+
+    A pick earns its ``label``, the return to its next close, and nothing without one. ``turnover``
+    is the total change in target weights, and ``equity`` compounds the net returns from 1.
+    """
+    previous_pick = F.lag("trade_date").over(
+        Window.partitionBy(portfolio, "symbol").orderBy("trade_date")
+    )
+    cohorts = (
+        picks.withColumn("last_held", previous_pick)
+        .groupBy(portfolio, "trade_date", "last_held")
+        .agg(F.count("*").alias("size"), sum_or_zero("label").alias("earned"))
+    )
+    days = cohorts.groupBy(portfolio, "trade_date").agg(
+        F.sum("size").alias("n_held"),
+        (F.sum("earned") / F.sum("size")).alias("gross_return"),
+        F.max(F.struct("last_held", "size")).alias("latest"),
+    )
+    to_date = Window.partitionBy(portfolio).orderBy("trade_date")
+    was_held = F.col("latest.last_held") == F.lag("trade_date").over(to_date)
+    kept = F.when(was_held, F.col("latest.size")).otherwise(0)
+    n_before = F.lag("n_held").over(to_date)
+    # All is sold and bought anew, except for the smaller of each kept stock's two weights.
+    turnover = F.when(n_before > 0, 2 - 2 * kept / F.greatest("n_held", n_before)).otherwise(1.0)
+    return (
+        days.withColumn("turnover", turnover)
+        .withColumn("net_return", F.col("gross_return") - cost * F.col("turnover"))
+        .withColumn("equity", F.product(1 + F.col("net_return")).over(to_date))
+        .drop("latest")
+    )

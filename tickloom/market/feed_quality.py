@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import floor_time, micros, to_micros
 from tickloom.functions.numeric import sum_or_zero
 from tickloom.market.ticks import BAD_PRICE, NO_KEY, clean_ticks, rejection_reason
+from tickloom.operators.lookup import LookupTable
+from tickloom.operators.quantiles import exact_quantiles
 from tickloom.operators.running import Frame, maximum, running
 from tickloom.operators.slicing import find_cuts
+from tickloom.session import materialize
 
 
 def quality_report(raw_ticks: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -98,3 +101,16 @@ def lateness_audit(
         for i, wait in enumerate(waits)
     ]
     return per_bar.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+
+
+def price_spikes(raw_ticks: DataFrame, factor: float = 3.0) -> DataFrame:
+    """The clean ticks priced ``factor`` times above or below their symbol's median of the day.
+
+    A misplaced decimal point passes every check of a single row, but ruins a bar's high or low.
+    """
+    day = ["symbol", "trade_date"]
+    trades = materialize(clean_ticks(raw_ticks)).withColumn("trade_date", F.to_date("ts"))
+    medians = LookupTable(exact_quantiles(trades, "price", {"median_price": 0.5}, day), day)
+    prices = ("price", "median_price")
+    is_spike = F.greatest(*prices) >= factor * F.least(*prices)
+    return medians.attach(trades).where(is_spike).select("seq", "symbol", "ts", *prices)

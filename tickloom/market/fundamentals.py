@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import change, finite
-from tickloom.market.prices import DAY, so_far, with_market_return
+from tickloom.market.prices import DAY, history, so_far, with_market_return
 from tickloom.operators.asof import asof_join
 from tickloom.operators.cleaning import keep_latest
+from tickloom.operators.running import Frame
 from tickloom.operators.slicing import UNCUT
 
 PERIOD = ("symbol", "period_end")
@@ -74,7 +75,7 @@ def with_known_report(series: DataFrame, reports: DataFrame, *figures: str) -> D
 
 
 def valuation(closes: DataFrame, reports: DataFrame, *figures: str) -> DataFrame:
-    """Add the report public on each day, and the ``market_cap`` and ``book_to_price`` it implies."""
+    """Add each day's public report, and the ``market_cap`` and ``book_to_price`` it implies."""
     shares, equity = F.col("balance.shares"), finite("balance.equity")
     return (
         with_known_report(closes, reports, "balance", *figures)
@@ -92,24 +93,33 @@ def announcement_returns(
     ``excess_before`` covers the last ``n`` up to that day and ``excess_after`` the next ``n``. Each
     is null unless all lie within ``max_days`` calendar days of it.
     """
-    excess = with_market_return(returns).select(
-        *DAY, (F.col("daily_return") - F.col("market_return")).alias("excess")
+    excess = F.sum(F.col("daily_return") - F.col("market_return"))
+    # Each return offers the sum of the n that end with it and of the n that start with it.
+    reaches = {"before": (1 - n, 0), "after": (0, n - 1)}
+    offers = with_market_return(returns).select(
+        *DAY,
+        *[
+            F.struct(
+                excess.over(history().rowsBetween(first, last)).alias("total"),
+                F.lead("trade_date", first + last).over(history()).alias("farthest"),
+            ).alias(side)
+            for side, (first, last) in reaches.items()
+        ],
     )
     announced = reports.where(F.isnotnull("announced_on")).groupBy(*PERIOD)
-    events = announced.agg(F.min("announced_on").alias("announced_on"))
-    offset = F.col("offset")
-    nearby = (
-        events.withColumn("offset", F.explode(F.sequence(F.lit(-max_days), F.lit(max_days))))
-        .withColumn("trade_date", F.date_add("announced_on", offset))
-        .join(excess, list(DAY), "left")
-    )
+    events = announced.agg(F.min("announced_on").alias("trade_date"))
 
-    def nearest_sum(side: Column) -> Column:
-        day = F.when(side & F.isnotnull("excess"), F.struct(F.abs(offset), "excess"))
-        nearest = F.sort_array(F.collect_list(day))
-        return sum(F.get(nearest, i)["excess"] for i in range(n))
+    def nearest(side: str, frame: Frame) -> Column:
+        along = frame.window(["symbol"], ["trade_date", "is_event"])
+        offer = F.last(side, ignorenulls=True).over(along)
+        is_near = F.abs(F.datediff(offer["farthest"], "trade_date")) <= max_days
+        return F.when(is_near, offer["total"])
 
-    return nearby.groupBy(*PERIOD, "announced_on").agg(
-        nearest_sum(offset <= 0).alias("excess_before"),
-        nearest_sum(offset > 0).alias("excess_after"),
+    return (
+        offers.unionByName(events, allowMissingColumns=True)
+        .withColumn("is_event", F.isnotnull("period_end"))
+        .withColumn("excess_before", nearest("before", Frame.UP_TO))
+        .withColumn("excess_after", nearest("after", Frame.FROM))
+        .where("is_event")
+        .select(*PERIOD, F.col("trade_date").alias("announced_on"), "excess_before", "excess_after")
     )

@@ -42,7 +42,8 @@ def index_levels(returns: DataFrame, weights: DataFrame, base: float = 1000.0) -
         )
     )
     to_date = Window.partitionBy("index_code").orderBy("trade_date")
-    return daily.withColumn("index_level", base * F.product(1 + F.col("index_return")).over(to_date))
+    growth = F.product(1 + F.col("index_return")).over(to_date)
+    return daily.withColumn("index_level", base * growth)
 
 
 def market_breadth(closes: DataFrame, instruments: DataFrame, lookback: int = 20) -> DataFrame:

@@ -23,7 +23,7 @@ def rolling_stats(series: DataFrame, column: str, n: int) -> DataFrame:
 
 
 def truncated_ewma(series: DataFrame, column: str, decay: float, n: int) -> DataFrame:
-    """Add ``ewma``, the mean of the last ``n_used`` (up to ``n``) values weighted ``decay ** age``."""
+    """Add ``ewma``, the mean of up to ``n`` last values (``n_used``) weighted ``decay ** age``."""
     if not 0 < decay < 1:
         raise ValueError("decay must lie between 0 and 1")
     value = F.col(column)
@@ -67,8 +67,9 @@ def moving_average_crossings(closes: DataFrame, fast: int = 5, slow: int = 20) -
 def _packed(series: DataFrame, *columns: str) -> DataFrame:
     """One row per symbol, with ``trade_date`` and ``columns`` as arrays in date order."""
     names = ("trade_date", *columns)
-    rows = series.groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct(*names))).alias("rows"))
-    return rows.select("symbol", *[F.col("rows")[name].alias(name) for name in names])
+    rows = F.sort_array(F.collect_list(F.struct(*names)))
+    packed = series.groupBy("symbol").agg(rows.alias("rows"))
+    return packed.select("symbol", *[F.col("rows")[name].alias(name) for name in names])
 
 
 def _unpacked(packed: DataFrame, *columns: str) -> DataFrame:
@@ -94,9 +95,8 @@ def relative_strength(closes: DataFrame, n: int = 14) -> DataFrame:
     The averages start as plain means of ``n`` changes and then give each new one the weight 1/n.
     """
     step = F.col("close") - F.lag("close").over(history())
-    moves = closes.withColumns(
-        {"gain": F.when(step > 0, step).otherwise(0.0), "loss": F.when(step < 0, -step).otherwise(0.0)}
-    )
+    none = F.lit(0.0)
+    moves = closes.withColumns({"gain": F.greatest(none, step), "loss": F.greatest(none, -step)})
 
     def smoothed(name: str) -> Column:
         seed = F.aggregate(F.slice(name, 2, n), F.lit(0.0), lambda a, b: a + b) / n

@@ -1,14 +1,19 @@
 """Measures of how much a stock can lose and how closely it follows the market."""
 
-from pyspark.sql import DataFrame
+import sys
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.numeric import change, varies
-from tickloom.market.prices import DAY, history, position, so_far, trailing, with_market_return
+from tickloom.functions.numeric import change, clamp, deviation, varies
+from tickloom.market.prices import DAY, history, past_return, so_far, with_market_return
+from tickloom.operators.trailing import trailing_row_sums
+
+TRADING_DAYS_PER_YEAR = 252
 
 
 def drawdown(closes: DataFrame) -> DataFrame:
-    """Add the running ``peak``, the day it was first reached, the fall from it and the worst fall."""
+    """Add the running ``peak``, its first day, the fall from it and the worst fall so far."""
     peak = F.col("peak")
     is_new_peak = ~peak.eqNullSafe(F.lag(peak).over(history()))
     return (
@@ -24,6 +29,27 @@ def drawdown(closes: DataFrame) -> DataFrame:
     )
 
 
+def risk_adjusted_returns(closes: DataFrame) -> DataFrame:
+    """Each symbol's annualised mean return and volatility, their ratios and its worst drawdown.
+
+    ``sharpe`` divides the return by the volatility and ``sortino`` by that of the losses alone.
+    No risk-free rate is deducted, and a ratio is null where there was no risk.
+    """
+    move, root_days = F.col("daily_return"), TRADING_DAYS_PER_YEAR**0.5
+    annual_return = F.avg(move) * TRADING_DAYS_PER_YEAR
+    volatility = F.when(F.count("*") > 1, deviation(move) * root_days)
+    downside = F.sqrt(F.avg(F.least(move, F.lit(0.0)) ** 2)) * root_days
+    days = drawdown(closes).withColumn("daily_return", past_return()).where(move.isNotNull())
+    return days.groupBy("symbol").agg(
+        F.count("*").alias("n_days"),
+        annual_return.alias("annual_return"),
+        volatility.alias("annual_volatility"),
+        F.try_divide(annual_return, volatility).alias("sharpe"),
+        F.try_divide(annual_return, downside).alias("sortino"),
+        F.min("drawdown").alias("max_drawdown"),
+    )
+
+
 def beta(returns: DataFrame) -> DataFrame:
     """Each symbol's least-squares slope (``beta``) and intercept (``alpha``) on the market return.
 
@@ -39,20 +65,23 @@ def beta(returns: DataFrame) -> DataFrame:
 
 
 def rolling_beta(returns: DataFrame, n: int = 60) -> DataFrame:
-    """The slope (``beta``) on and correlation (``r``) with the market over the last ``n`` returns."""
-    own, market = "daily_return", "market_return"
-    moments = with_market_return(returns).withColumns(
-        {
-            "position": position(),
-            "covariance": F.covar_pop(own, market).over(trailing(n)),
-            "own_variance": F.var_pop(own).over(trailing(n)),
-            "market_variance": F.var_pop(market).over(trailing(n)),
-        }
-    )
-    return moments.where(F.col("position") >= n).select(
-        *DAY,
-        F.try_divide("covariance", "market_variance").alias("beta"),
-        F.try_divide("covariance", F.sqrt("own_variance") * F.sqrt("market_variance")).alias("r"),
+    """The slope (``beta``) on the market and correlation (``r``) over the last ``n`` returns."""
+    x, y = F.col("market_return"), F.col("daily_return")
+    sums = {"x": x, "y": y, "xx": x * x, "yy": y * y, "xy": x * y}
+    spans = trailing_row_sums(with_market_return(returns), ["symbol"], "trade_date", n, sums)
+
+    def centred(a: str, b: str) -> Column:
+        return F.col(a + b) - F.col(a) * F.col(b) / n
+
+    def spread(a: str) -> Column:
+        """Null if no more than the error of the sums is left, as it is for equal values."""
+        error = F.col(a + a) * (4 * n * sys.float_info.epsilon)
+        return F.when(centred(a, a) > error, centred(a, a))
+
+    covariation = F.when(spread("y").isNotNull(), centred("x", "y")).otherwise(0.0)
+    r = covariation / (F.sqrt(spread("x")) * F.sqrt(spread("y")))
+    return spans.select(
+        *DAY, (covariation / spread("x")).alias("beta"), clamp(r, F.lit(-1), F.lit(1)).alias("r")
     )
 
 

@@ -52,7 +52,8 @@ def impute(
             fills = df.groupBy(*by).agg(F.avg(value).alias("_fill"))
         else:
             fills = quantiles(df, name, {"_fill": 0.5}, by, exact)
-        repairs = {name: F.coalesce(value, fill), f"{name}_filled": value.isNull() & fill.isNotNull()}
+        is_filled = value.isNull() & fill.isNotNull()
+        repairs = {name: F.coalesce(value, fill), f"{name}_filled": is_filled}
         filled = LookupTable(fills, by).attach(filled).withColumns(repairs).drop("_fill")
     return filled
 

@@ -16,14 +16,20 @@ MOMENTS = ("min_value", "max_value", "mean", "stddev")
 DISTINCT_SKETCH_BITS = 14
 
 
-def profile(df: DataFrame, columns: Sequence[str], exact: bool = True) -> DataFrame:
+def profile(
+    df: DataFrame, columns: Sequence[str], exact: bool = True, identifiers: Sequence[str] = ()
+) -> DataFrame:
     """One row per ``column_name`` with its size, missing and distinct values and distribution.
 
     Null, NaN and infinite values are missing, and all other figures ignore them. Range, mean,
-    sample deviation and quartiles are null for columns that are not numeric. With ``exact`` off,
-    distinct counts and quartiles come from sketches and the table is read once.
+    sample deviation and quartiles are null for columns that are not numeric or are ``identifiers``.
+    With ``exact`` off, distinct counts and quartiles come from sketches and the table is read once.
     """
-    numeric = [name for name in columns if isinstance(df.schema[name].dataType, NumericType)]
+    numeric = [
+        name
+        for name in columns
+        if isinstance(df.schema[name].dataType, NumericType) and name not in identifiers
+    ]
     values = df.select(*columns).withColumns({name: finite(name) for name in numeric})
     summaries = [_summary(name, name in numeric, with_sketches=not exact) for name in columns]
     described = values.agg(F.array(*summaries).alias("columns")).select(F.inline("columns"))
@@ -67,10 +73,8 @@ def _exact_figures(values: DataFrame, numeric: Sequence[str]) -> DataFrame:
         number = F.col(name).cast("double") if name in numeric else double_literal(None)
         # A double cannot tell all large integers or decimals apart, but their text can.
         is_floating = values.schema[name].dataType.typeName() in ("float", "double")
-        text = F.lit(None) if is_floating else F.col(name)
-        return F.struct(
-            F.lit(name).alias("column_name"), number.alias("number"), text.cast("string").alias("text")
-        )
+        text = (F.lit(None) if is_floating else F.col(name)).cast("string").alias("text")
+        return F.struct(F.lit(name).alias("column_name"), number.alias("number"), text)
 
     cells = values.select(F.inline(F.array(*map(cell, values.columns))))
     different = cells.dropna(how="all", subset=["number", "text"]).distinct()

@@ -76,6 +76,11 @@ def maximum(value: ColumnOrName, frame: Frame) -> Measure:
     return Measure(to_column(value), frame, F.max, lambda parts: reduce(F.greatest, parts))
 
 
+def minimum(value: ColumnOrName, frame: Frame) -> Measure:
+    """The least value in the frame."""
+    return Measure(to_column(value), frame, F.min, lambda parts: reduce(F.least, parts))
+
+
 def running(
     df: DataFrame,
     by: Sequence[str],
@@ -101,7 +106,7 @@ def running(
     salt = F.when(_is_all_peers(), F.spark_partition_id())
     sliced = cuts.assign(df, by, order, "left").withColumn("_salt", salt)
     local = sliced.withColumns(_windowed(measures, [*by, SLICE, "_salt"], order))
-    totals = _slice_totals(cuts.assign(df, by, order, "inner"), by, measures)
+    totals = _slice_totals(df, by, order, measures, cuts)
     return join_null_safe(local, F.broadcast(totals), [*by, SLICE]).select(
         *df.columns, *[_completed(name, measure).alias(name) for name, measure in measures.items()]
     )
@@ -121,21 +126,25 @@ def _windowed(
 
 
 def _slice_totals(
-    sliced: DataFrame, by: Sequence[str], measures: Mapping[str, Measure]
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[ColumnOrName],
+    measures: Mapping[str, Measure],
+    cuts: Cuts,
 ) -> DataFrame:
     """Per slice and measure: the result for the slice, for those before it and for those after."""
-    totals = sliced.groupBy(*by, SLICE).agg(
-        *[measure.aggregate(measure.value).alias(f"_own_{name}") for name, measure in measures.items()]
-    )
-    return totals.withColumns(
-        {
-            f"_{side}_{name}": measure.aggregate(F.col(f"_own_{name}")).over(
-                frame.window(by, [SLICE])
-            )
-            for name, measure in measures.items()
-            for side, frame in (("earlier", Frame.BEFORE), ("later", Frame.AFTER))
-        }
+    has_value = reduce(operator.or_, [measure.value.isNotNull() for measure in measures.values()])
+    values = cuts.assign(df.where(has_value), by, order, "inner").select(
+        *by, SLICE, *[measure.value.alias(name) for name, measure in measures.items()]
     )
+    own, around = [], {}
+    for name, measure in measures.items():
+        own.append(measure.aggregate(F.col(name)).alias(f"_own_{name}"))
+        merged = measure.aggregate(F.col(f"_own_{name}"))
+        around[f"_earlier_{name}"] = merged.over(Frame.BEFORE.window(by, [SLICE]))
+        around[f"_later_{name}"] = merged.over(Frame.AFTER.window(by, [SLICE]))
+    every_slice = values.unionByName(cuts.slices(by), allowMissingColumns=True)
+    return every_slice.groupBy(*by, SLICE).agg(*own).withColumns(around)
 
 
 def _completed(name: str, measure: Measure) -> Column:

@@ -7,7 +7,7 @@ key gets as many slices as it needs. They decide only where work runs, never wha
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import ColumnOrName, to_column
@@ -54,14 +54,13 @@ class Cuts:
         on_point = F.get("_points", below).eqNullSafe(key)
         return rows.select(*df.columns, (2 * below + on_point.cast("int")).alias(SLICE))
 
-
-UNCUT = Cuts(points=None, most=0)
+    def slices(self, by: Sequence[str]) -> DataFrame:
+        """Every ``SLICE`` of every group that has cuts."""
+        numbers = F.sequence(F.lit(0), 2 * F.size("_points"))
+        return self.points.select(*by, F.explode(numbers).alias(SLICE))
 
 
-def _slice_rows(spark: SparkSession, n_rows: float) -> float:
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(SLICES_PER_PARTITION * partitions, MAX_CUTS // 2)
-    return max(n_rows / slices, MIN_SLICE_ROWS.get(spark))
+UNCUT = Cuts(points=None, most=0)
 
 
 def find_cuts(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> Cuts:
@@ -71,13 +70,16 @@ def find_cuts(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -
     can be taken from raw rows that are cheap to scan and applied to cleaned ones.
     """
     keys = df.select(*by, _sort_key(order).alias("_key"))
-    rate = min(1.0, SAMPLES_PER_SLICE / MIN_SLICE_ROWS.get(df.sparkSession))
+    min_rows = MIN_SLICE_ROWS.get(df.sparkSession)
+    rate = min(1.0, SAMPLES_PER_SLICE / min_rows)
     sizes = keys.sample(rate, seed=0).groupBy(*by).agg((F.count("*") / rate).alias("_rows"))
     n_rows, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
-    slice_rows = _slice_rows(df.sparkSession, n_rows or 0)
-    if not n_rows or largest < 2 * slice_rows:
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Cutting costs two more passes, which pays once a group outweighs an average partition.
+    if not n_rows or largest < max(2 * min_rows, n_rows / partitions):
         return UNCUT
 
+    slice_rows = max(min_rows, n_rows / min(SLICES_PER_PARTITION * partitions, MAX_CUTS // 2))
     stride = int(min(SAMPLES_PER_SLICE, slice_rows))
     position = F.row_number().over(Window.partitionBy(*by).orderBy("_key"))
     sample = keys.sample(stride / slice_rows, seed=0).withColumn("_position", position)

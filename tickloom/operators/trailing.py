@@ -1,9 +1,14 @@
-"""Sums over a trailing span of time, in work that does not grow with the rows in a span."""
+"""Sums over a trailing span, in work that does not grow with the rows in a span.
+
+Spark's sliding frames add up the whole span again for every row. Here a series is cut into blocks
+as long as the span, so that a span is the start of its own block plus the end of the one before.
+Both are running sums, and as nothing is subtracted no precision is lost.
+"""
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import micros, to_micros
@@ -31,10 +36,6 @@ def trailing_sums(
 ) -> DataFrame:
     """Add ``sums`` over each key's rows from ``span`` before a row's time up to it, inclusive.
 
-    Spark's sliding frames add up the whole span again for every row. Here time is cut into blocks
-    as long as the span, so that a span is the start of its own block plus the end of the one
-    before. Both are running sums, and as nothing is subtracted no precision is lost.
-
     ``like`` is a table with about the same keys and times that is cheaper to scan than ``df``; it
     is searched for bursts in place of ``df``.
     """
@@ -52,3 +53,29 @@ def trailing_sums(
         *df.columns,
         *[(F.col(f"_start_{name}") + F.col(f"_end_{name}")).alias(name) for name in sums],
     )
+
+
+def trailing_row_sums(
+    df: DataFrame, by: Sequence[str], on: str, n: int, sums: Mapping[str, Column]
+) -> DataFrame:
+    """The rows from each key's ``n``-th on, with ``sums`` over their last ``n`` rows.
+
+    Each key is sorted in one task, so this is for series of bounded length, such as daily ones.
+    """
+    series, blocks = Window.partitionBy(*by).orderBy(on), [*by, "_block"]
+    index = F.col("_index")
+    parts, whole = {}, []
+    for name, value in sums.items():
+        addend = F.coalesce(value, F.lit(0))
+        parts[f"_start_{name}"] = F.sum(addend).over(Frame.UP_TO.window(blocks, ["_index"]))
+        parts[f"_end_{name}"] = F.sum(addend).over(Frame.FROM.window(blocks, ["_index"]))
+        earlier = F.when(index % n < n - 1, F.lag(f"_end_{name}", n - 1).over(series)).otherwise(0)
+        whole.append((F.col(f"_start_{name}") + earlier).alias(name))
+    return (
+        df.withColumn("_index", F.row_number().over(series) - 1)
+        .withColumn("_block", index - index % n)
+        .withColumns(parts)
+        .select(*df.columns, index, *whole)
+        .where(index >= n - 1)
+        .drop("_index")
+    )

@@ -8,7 +8,8 @@ _LINES = r"""fields AS (
 ), typed AS (
     SELECT *, upper(f[1]) AS symbol,
         CASE WHEN regexp_full_match(f[2], '[0-9]{8}') AND f[2] >= '0001'
-            THEN try_cast(concat_ws('-', f[2][1:4], f[2][5:6], f[2][7:8]) AS DATE) END AS trade_date,
+            THEN try_cast(concat_ws('-', f[2][1:4], f[2][5:6], f[2][7:8]) AS DATE)
+        END AS trade_date,
         [try_cast(x AS DOUBLE) FOR x IN f[3:6] IF regexp_full_match(x, '[0-9]+(\.[0-9]+)?')] AS p,
         if(regexp_full_match(f[7], '[0-9]{1,15}'), try_cast(f[7] AS BIGINT), NULL) AS volume
     FROM fields

@@ -4,10 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.market import factors, fundamentals, indexes, peers, structure
+from tickloom.market.prices import history
 from tickloom.operators.ranking import rank_cross_section
-from tickloom.plans.series import load_closes, load_returns
+from tickloom.plans.inputs import load_closes, load_returns
 from tickloom.sources.catalog import load
 
+# Ten basis points of the value bought or sold.
+TRADING_COST = 0.001
+
 
 def rank_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's stocks ranked by return and sorted into deciles."""
@@ -21,6 +25,14 @@ def rank_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def backtest_return_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What holding each decile of the day's returns until the next close earns after costs."""
+    label = F.lead("daily_return").over(history())
+    returns = load_returns(spark, data_dir).withColumn("label", label)
+    ranked = rank_cross_section(returns, "daily_return", ["trade_date"], buckets=10)
+    return factors.backtest(ranked.withColumnRenamed("bucket", "decile"), "decile", TRADING_COST)
+
+
 def momentum_bucket_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly returns of five buckets of stocks, sorted by their previous three months."""
     return factors.momentum_bucket_returns(load_closes(spark, data_dir))

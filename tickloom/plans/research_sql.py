@@ -9,6 +9,32 @@ SELECT trade_date, symbol, daily_return, row_number() OVER best AS return_rank,
 FROM returns WINDOW best AS (PARTITION BY trade_date ORDER BY daily_return DESC, symbol)
 """
 
+RETURN_DECILE_BACKTEST = f"""
+WITH picks AS (
+    SELECT decile, trade_date, symbol, coalesce(lead(daily_return) OVER history, 0) AS earned,
+        1 / count(*) OVER (PARTITION BY decile, trade_date) AS weight,
+        dense_rank() OVER (PARTITION BY decile ORDER BY trade_date) AS step
+    FROM ({DAILY_RETURN_RANKS}) WINDOW {HISTORY}
+),
+orders AS (
+    SELECT decile, step, abs(sum(weight)) AS traded
+    FROM (
+        SELECT decile, step, symbol, weight FROM picks
+        UNION ALL SELECT decile, step + 1, symbol, -weight FROM picks
+    )
+    GROUP BY decile, step, symbol
+),
+daily AS (
+    SELECT decile, step, trade_date, count(*) AS n_held, avg(earned) AS gross_return
+    FROM picks GROUP BY ALL
+)
+SELECT decile, trade_date, n_held, gross_return, turnover,
+    gross_return - 0.001 * turnover AS net_return,
+    product(1 + net_return) OVER (PARTITION BY decile ORDER BY trade_date) AS equity
+FROM daily JOIN (SELECT decile, step, sum(traded) AS turnover FROM orders GROUP BY ALL)
+    USING (decile, step)
+"""
+
 MOMENTUM_BUCKET_RETURNS = f"""
 WITH {CLOSES},
 months AS (

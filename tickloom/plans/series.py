@@ -7,24 +7,10 @@ from tickloom.market import bars, calendar, indicators, prices, risk, samples
 from tickloom.market.prices import DAY
 from tickloom.ml import metrics
 from tickloom.plans import CUTOFF
+from tickloom.plans.inputs import load_bars, load_closes, load_returns
 from tickloom.sources.catalog import load
 
 
-def load_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stock's usable daily closes."""
-    return prices.daily_closes(load(spark, data_dir, "daily_prices"))
-
-
-def load_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stock's returns from one usable close to the next."""
-    return prices.daily_returns(load_closes(spark, data_dir))
-
-
-def load_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stock's daily bars that have four usable prices."""
-    return prices.usable_bars(load(spark, data_dir, "daily_prices"))
-
-
 def weekly_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars merged into weeks and months."""
     return bars.resample(load_bars(spark, data_dir), ["week", "month"])
@@ -83,6 +69,12 @@ def running_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.drawdown(load_closes(spark, data_dir))
 
 
+def risk_adjusted_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's return against its risk, with dividends and bonus shares counted."""
+    adjusted = adjusted_closes(spark, data_dir).select(*DAY, F.col("adj_close").alias("close"))
+    return risk.risk_adjusted_returns(adjusted)
+
+
 def rolling_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 95% value at risk and expected shortfall from the previous 100 returns."""
     return risk.value_at_risk(load_returns(spark, data_dir))

@@ -137,6 +137,20 @@ SELECT symbol, trade_date, close, peak,
 FROM peaks WINDOW {HISTORY}
 """
 
+RISK_ADJUSTED_RETURNS = f"""
+WITH moves AS (
+    SELECT symbol, adj_close / lag(adj_close) OVER history - 1 AS move,
+        adj_close / max(adj_close) OVER history - 1 AS drawdown
+    FROM ({ADJUSTED_CLOSES}) WINDOW {HISTORY}
+)
+SELECT symbol, count(*) AS n_days, 252 * avg(move) AS annual_return,
+    sqrt(252 * var_samp(move)) AS annual_volatility,
+    annual_return / nullif(annual_volatility, 0) AS sharpe,
+    annual_return / nullif(sqrt(252 * avg(pow(least(move, 0), 2))), 0) AS sortino,
+    min(drawdown) AS max_drawdown
+FROM moves WHERE move IS NOT NULL GROUP BY symbol
+"""
+
 ROLLING_VALUE_AT_RISK = f"""
 WITH {RETURNS},
 sorted AS (

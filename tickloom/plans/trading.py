@@ -44,6 +44,11 @@ def intraday_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.bars_of_lengths(_trades(spark, data_dir), [1, 5, 30, 60])
 
 
+def volume_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten bars of about equal volume per symbol and day."""
+    return bars.volume_bars(_trades(spark, data_dir), per_day=10)
+
+
 def hourly_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten greatest risers and fallers of each clock hour."""
     hourly = bars.bars(_trades(spark, data_dir), timedelta(hours=1))
@@ -68,6 +73,11 @@ def effective_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
     return execution.effective_spreads(ticks, quotes, MAX_QUOTE_AGE)
 
 
+def time_weighted_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's daily mean spread, weighted by how long each quote stood."""
+    return execution.time_weighted_spreads(load(spark, data_dir, "book_quotes"), MAX_QUOTE_AGE)
+
+
 def trailing_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade with its symbol's volume-weighted price over the five minutes up to it."""
     return execution.trailing_vwap(load(spark, data_dir, "trade_ticks"), timedelta(minutes=5))
@@ -85,6 +95,11 @@ def late_tick_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_quality.lateness_audit(load(spark, data_dir, "trade_ticks"), waits)
 
 
+def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trades priced three times above or below their symbol's median of the day."""
+    return feed_quality.price_spikes(load(spark, data_dir, "trade_ticks"))
+
+
 def turnover_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trading totals by day, venue and sector, with subtotals and a grand total."""
     days = _trades(spark, data_dir).groupBy("symbol", F.to_date("ts").alias("trade_date"))
@@ -144,7 +159,8 @@ def approx_median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_profile_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-pass profile of the raw ticks, with sketched distinct counts and quartiles."""
     columns = ["seq", "symbol", "ts", "price", "volume", "side"]
-    described = profile(load(spark, data_dir, "trade_ticks"), columns, exact=False)
+    ticks = load(spark, data_dir, "trade_ticks")
+    described = profile(ticks, columns, exact=False, identifiers=["seq"])
     return described.withColumnRenamed("n_distinct", "approx_distinct").drop("mean", "stddev")
 
 

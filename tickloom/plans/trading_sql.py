@@ -25,9 +25,23 @@ FROM (SELECT *, unnest([1, 5, 30, 60]) AS bar_minutes FROM ticks) ticks
 GROUP BY 1, 2, 3
 """
 
+VOLUME_BARS = f"""
+WITH {TICKS}
+SELECT symbol, trade_date, (10 * (reached - volume) // whole + 1)::INT AS bar,
+    min(ts) AS first_ts, max(ts) AS last_ts, {BAR_MEASURES}
+FROM (
+    SELECT *, sum(volume) OVER (PARTITION BY symbol, trade_date ORDER BY ts, seq) AS reached,
+        sum(volume) OVER (PARTITION BY symbol, trade_date) AS whole
+    FROM ticks WHERE volume > 0
+) ticks
+GROUP BY 1, 2, 3
+"""
+
 HOURLY_TOP_MOVERS = f"""
 WITH {TICKS},
-bars AS (SELECT symbol, date_trunc('hour', ts) AS hour_start, {BAR_MEASURES} FROM ticks GROUP BY ALL),
+bars AS (
+    SELECT symbol, date_trunc('hour', ts) AS hour_start, {BAR_MEASURES} FROM ticks GROUP BY ALL
+),
 moves AS (SELECT *, close / open - 1 AS move, if(move > 0, 'up', 'down') AS direction FROM bars)
 SELECT hour_start, direction,
     row_number() OVER (PARTITION BY hour_start, direction ORDER BY abs(move) DESC, symbol)::INT
@@ -72,6 +86,19 @@ SELECT symbol, trade_date, count(*) AS n_ticks, count(mid) AS n_matched,
 FROM (SELECT *, (bid + ask) / 2 AS mid FROM matched WHERE volume > 0) GROUP BY ALL
 """
 
+TIME_WEIGHTED_SPREADS = f"""
+WITH {QUOTES},
+lives AS (
+    SELECT *,
+        least(epoch_us(lead(ts) OVER (PARTITION BY symbol ORDER BY ts)) - epoch_us(ts), 300e6) / 1e6
+            AS life
+    FROM quotes
+)
+SELECT symbol, ts::DATE AS trade_date, count(*) AS n_quotes, sum(life) AS quoted_seconds,
+    sum(life * 20000 * (ask - bid) / (ask + bid)) / sum(life) AS spread_bp
+FROM lives GROUP BY ALL
+"""
+
 TRAILING_VWAP = f"""
 WITH {TICKS}
 SELECT seq, symbol, ts, price, count(*) OVER span AS n_ticks,
@@ -114,6 +141,12 @@ LEFT JOIN fronts ON bar + INTERVAL 1 MINUTE <= front - to_seconds(wait_seconds)
 GROUP BY wait_seconds
 """
 
+PRICE_SPIKES = f"""
+WITH {TICKS}
+SELECT seq, symbol, ts, price, median(price) OVER (PARTITION BY symbol, trade_date) AS median_price
+FROM ticks QUALIFY price >= 3 * median_price OR 3 * price <= median_price
+"""
+
 TURNOVER_ROLLUP = f"""
 WITH {TICKS}
 SELECT grouping(trade_date, venue, sector)::INT AS subtotal_id, trade_date, venue, sector,

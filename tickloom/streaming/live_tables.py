@@ -50,9 +50,10 @@ def stream_latest_quotes(
 
 def _merge_alerts(alerts: DataFrame) -> DataFrame:
     is_up = F.col("direction") == "up"
+    extreme = F.when(is_up, F.max("extreme_price")).otherwise(F.min("extreme_price"))
     merged = alerts.groupBy("symbol", "trade_date", "direction").agg(
         F.min(F.struct("first_ts", "first_seq", "first_price", "reference_close")).alias("first"),
-        F.when(is_up, F.max("extreme_price")).otherwise(F.min("extreme_price")).alias("extreme_price"),
+        extreme.alias("extreme_price"),
     )
     return merged.select("symbol", "trade_date", "direction", "first.*", "extreme_price")
 

@@ -1,16 +1,21 @@
 """The source, the sinks and the trigger that all streaming jobs share."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.functions.clock import interval_text
+from tickloom.session import is_local
 from tickloom.sources import filesystem
 from tickloom.sources.catalog import SCHEMAS
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_stream(spark: SparkSession, path: str, table: str) -> DataFrame:
     """The Parquet files at ``path`` as a stream with the schema of the named raw table.
@@ -23,6 +28,22 @@ def read_stream(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[table]).parquet(path)
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Start a cluster's streams with RocksDB state, unless the session has chosen a store.
+
+    Spark's default keeps all state on the heap, which a large backlog of ticks would exhaust.
+    """
+    if is_local(spark) or spark.conf.get(STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(STATE_STORE)
+
+
 def _start(writer: DataStreamWriter, checkpoint: str, every: timedelta | None) -> StreamingQuery:
     trigger = {"availableNow": True} if every is None else {"processingTime": interval_text(every)}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
@@ -32,7 +53,8 @@ def append_to_folder(
     rows: DataFrame, output: str, checkpoint: str, every: timedelta | None
 ) -> StreamingQuery:
     """Append each row of a stream to a Parquet folder exactly once."""
-    return _start(rows.writeStream.format("parquet").option("path", output), checkpoint, every)
+    with _state_on_disk(rows.sparkSession):
+        return _start(rows.writeStream.format("parquet").option("path", output), checkpoint, every)
 
 
 def for_each_batch(

@@ -6,7 +6,7 @@ in Spark's state store, as are the message numbers that expose replays.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,16 +24,15 @@ SPAN_SCHEMA = """
     min_price double, max_price double, stddev_price double"""
 
 
-def _spans(raw: DataFrame, length: timedelta, step: timedelta, wait: timedelta) -> GroupedData:
-    """A stream's clean ticks, grouped by symbol and ``span``."""
+def _clean_ticks(raw: DataFrame, interval: timedelta, wait: timedelta) -> DataFrame:
+    """A stream's clean ticks, each with the ``span`` of length ``interval`` that holds it."""
     timed = valid_ticks(raw).withColumn("event_time", to_instant("ts"))
-    span = F.window("event_time", interval_text(length), interval_text(step)).alias("span")
-    # Replays are dropped per span, so a late tick counts for as long as its span is still open.
+    # The span rather than the time carries the watermark on, so a late tick still counts for as
+    # long as its span is open.
     return (
         timed.withWatermark("event_time", interval_text(wait))
-        .select(*TICK_SCHEMA, span)
+        .select(*TICK_SCHEMA, F.window("event_time", interval_text(interval)).alias("span"))
         .dropDuplicates(["seq", "span"])
-        .groupBy("symbol", "span")
     )
 
 
@@ -43,14 +42,22 @@ def _with_start(spans: DataFrame, name: str) -> DataFrame:
 
 def finished_bars(raw_ticks: DataFrame, interval: timedelta, wait: timedelta) -> DataFrame:
     """The bars of a raw tick stream. Ticks that arrive after their bar went out are dropped."""
-    return _with_start(_spans(raw_ticks, interval, interval, wait).agg(*tick_measures()), "ts")
+    spans = _clean_ticks(raw_ticks, interval, wait).groupBy("symbol", "span")
+    return _with_start(spans.agg(*tick_measures()), "ts")
 
 
 def finished_spans(
     raw_ticks: DataFrame, length: timedelta, step: timedelta, wait: timedelta
 ) -> DataFrame:
-    """Price statistics of a raw tick stream over overlapping spans that start every ``step``."""
-    statistics = _spans(raw_ticks, length, step, wait).agg(
+    """Price statistics of a raw tick stream over overlapping spans that start every ``step``.
+
+    A tick counts in all of its spans or, if the first of them has gone out already, in none.
+    """
+    if length % step:
+        raise ValueError("length must be a multiple of step")
+    sliding = F.window("span", interval_text(length), interval_text(step)).alias("span")
+    spans = _clean_ticks(raw_ticks, step, wait).groupBy("symbol", sliding)
+    statistics = spans.agg(
         F.count("*").alias("n_ticks"),
         sum_or_zero("volume").alias("volume"),
         F.avg("price").alias("mean_price"),
