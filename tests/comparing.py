@@ -58,5 +58,6 @@ def assert_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
 def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     """Check a DataFrame's columns and rows against a statement run over the same tables."""
     columns, rows = run_sql(sql, data_dir)
+    assert rows, "the tables give the query nothing to do"
     assert actual.columns == columns
     assert_rows(actual, rows)
