@@ -10,7 +10,7 @@ from tests.comparing import assert_rows
 from tickloom import cli
 from tickloom.jobs import bar_tables, ingest, price_history
 from tickloom.sources import filesystem
-from tickloom.sources.files import read_table, write_table
+from tickloom.sources.files import FORMATS, read_table, write_table
 
 FIRST_DAY, SECOND_DAY = at().date(), at(days=1).date()
 # Export files made up for the tests; the last line is corrupted on purpose.
@@ -57,13 +57,13 @@ def test_refresh_applies_each_delivery_once_despite_a_stop(spark, tmp_path, monk
 
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(filesystem, "publish_json", stop)
-        bar_tables.refresh_daily_bars(spark, ticks, table)
+        bar_tables.refresh_daily_bars(spark, ticks, table, SECOND_DAY)
     expected = [
         ("A", FIRST_DAY, 8.0, 10.0, 8.0, 10.0, 200, 2, 2, SECOND_DAY),
         ("A", SECOND_DAY, 12.0, 12.0, 12.0, 12.0, 100, 1, 1, SECOND_DAY),
     ]
     for _ in range(2):
-        assert_rows(bar_tables.refresh_daily_bars(spark, ticks, table), expected)
+        assert_rows(bar_tables.refresh_daily_bars(spark, ticks, table, SECOND_DAY), expected)
 
 
 def test_strict_load_writes_nothing_of_a_refused_file(spark, tmp_path):
@@ -97,10 +97,12 @@ def test_unusable_responses_are_set_aside_with_their_problem(spark, tmp_path):
     assert_rows(problems, [(1, "malformed"), (2, "malformed"), (3, "error_code"), (4, "no_data")])
 
 
-def test_conversion_refuses_a_partition_that_would_lose_empty_text(spark, tmp_path):
-    write_table(frame("id int, venue string", [(1, "")]), f"{tmp_path}/in")
-    with pytest.raises(ValueError, match="venue"):
-        ingest.convert_formats(spark, f"{tmp_path}/in", f"{tmp_path}/out", ["venue"])
+def test_conversion_keeps_empty_and_null_partition_values_apart(spark, tmp_path):
+    rows = [(1, ""), (2, None), (3, "NV")]
+    write_table(frame("id int, venue string", rows), f"{tmp_path}/in")
+    copies = ingest.convert_formats(spark, f"{tmp_path}/in", f"{tmp_path}/out", ["venue"])
+    assert_rows(copies, [(file_format, *row) for file_format in FORMATS for row in rows])
+    assert "venue=NV" in subfolders(tmp_path / "out/csv")
 
 
 def test_merging_history_survives_a_stop_and_stale_exports(spark, tmp_path, monkeypatch):

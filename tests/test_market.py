@@ -80,6 +80,11 @@ def test_drawdown_keeps_the_first_day_of_a_repeated_peak():
     assert_rows(result, expected)
 
 
+def test_beta_against_an_index_uses_the_days_that_they_share():
+    stock, index = series("daily_return", A=[1.5, 2.5, 4.5, 9]), series("daily_return", I=[1, 2, 4])
+    assert_rows(risk.beta(stock, index), [("A", 3, 1.0, 0.5)])
+
+
 def test_rolling_beta_recognises_constant_returns_that_are_not_zero():
     steady = [0.1] * 3
     alone = risk.rolling_beta(series("daily_return", A=steady), n=3)

@@ -18,6 +18,8 @@ from tickloom.ml.models import load_model, publish
 from tickloom.ml.scaling import FeaturePreparation, scale
 from tickloom.ml.scoring import score
 from tickloom.ml.training import (
+    LABEL,
+    WEIGHT,
     Boosting,
     TrainingSet,
     fit_boosted_classifier,
@@ -217,6 +219,14 @@ def test_classifiers_cope_with_one_class_or_none(spark, tmp_path, fit, label, co
         model.save(spark, str(tmp_path))
 
 
+def test_cells_account_for_every_row_and_do_not_grow_with_the_rows(spark):
+    rows = spark.range(50_000).selectExpr("id", "sin(id) AS a", "cos(3 * id) AS b", "id % 7 AS y")
+    cells = TrainingSet.build(rows, ["a", "b"], "y", ["id"]).cells(step=0.5)
+    totals = cells.agg(F.count("*"), F.sum(WEIGHT), F.sum(F.col(WEIGHT) * F.col(LABEL))).first()
+    assert totals[0] <= 7 * 7
+    assert totals[1:] == pytest.approx((50_000, sum(number % 7 for number in range(50_000))))
+
+
 def test_a_network_learns_a_constant_label_from_constant_features():
     rows = frame("id int, x double, y double", [(number, 1.0, 0.25) for number in range(3)])
     model = fit_neural_regressor(TrainingSet.build(rows, ["x"], "y", ["id"]))

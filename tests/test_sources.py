@@ -50,12 +50,14 @@ def test_text_formats_need_a_schema(spark, tmp_path):
         read_table(spark, str(tmp_path), "csv")
 
 
-def test_output_is_replaced_only_on_request(tmp_path):
+def test_output_is_replaced_only_on_request_and_never_lost(spark, tmp_path):
     path, old, new = f"{tmp_path}/out", [("a", day(0), 1)], [("b", day(1), 2)]
     write_table(frame(COUNTS, old), path, partition_by=["part"])
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         write_table(frame(COUNTS, new), path, partition_by=["part"])
     assert_rows(store(frame(COUNTS, new), path, partition_by=["part"], overwrite=True), new)
+    (kept,) = tmp_path.glob("out.replaced-*")
+    assert_rows(read_table(spark, str(kept)).select("key", "part", "n"), old)
 
 
 def test_appending_again_adds_only_new_keys(spark, tmp_path):

@@ -13,4 +13,4 @@ def to_column(value: ColumnOrName) -> Column:
 
 def double_literal(value: float | None) -> Column:
     """A constant that is a double even when it is null."""
-    return F.lit(value).cast("double")
+    return F.lit(None).cast("double") if value is None else F.lit(float(value))

@@ -34,9 +34,7 @@ def build_daily_bars(
     return store(described, output, partition_by=["trade_date"], overwrite=overwrite)
 
 
-def refresh_daily_bars(
-    spark: SparkSession, ticks: str, table: str, through: date | None = None
-) -> DataFrame:
+def refresh_daily_bars(spark: SparkSession, ticks: str, table: str, through: date) -> DataFrame:
     """Apply the deliveries that a table of daily bars still lacks, and return its rows.
 
     A delivery is all ticks received on one day; pass the last complete one as ``through``. A late
@@ -45,10 +43,11 @@ def refresh_daily_bars(
     """
     bars = VersionedTable(spark, table, REFRESHED_BAR_SCHEMA, partition_by="trade_date")
     applied = [date.fromisoformat(day) for day in bars.progress.get("deliveries", [])]
-    pending = _not_received_on(read_raw(spark, ticks, "trade_ticks"), applied)
-    if through is not None:
-        pending = pending.where(F.col("received_at") < midnight(through + timedelta(days=1)))
-    pending = pending.withColumn("delivery", F.to_date("received_at"))
+    pending = (
+        _not_received_on(read_raw(spark, ticks, "trade_ticks"), applied)
+        .where(F.col("received_at") < midnight(through + timedelta(days=1)))
+        .withColumn("delivery", F.to_date("received_at"))
+    )
 
     if deliveries := [row.delivery for row in pending.select("delivery").distinct().collect()]:
         changes = daily_bars(

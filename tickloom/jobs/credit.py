@@ -27,12 +27,16 @@ from tickloom.ml.training import (
     fit_neural_classifier,
     validation_errors,
 )
+from tickloom.session import small_table
 from tickloom.sources import filesystem
 from tickloom.sources.catalog import read_raw
 from tickloom.sources.files import store
 
 FEATURES = ("leverage", "liquidity", "margin", "growth", "firm_age")
 SPREAD = "spread_bp"
+TUNING_REPORT_SCHEMA = """
+    max_depth int, n_trees int, n_train bigint, n_valid bigint, baseline_rmse double,
+    valid_rmse double, chosen boolean, test_rmse double"""
 
 
 def split_reviews(reviews: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
@@ -139,7 +143,7 @@ def logistic_baseline(
         for fitted in fit_logistic(training, penalty).stages
         for term, weight in [*zip(FEATURES, fitted.coefficients), ("intercept", fitted.intercept)]
     ]
-    return spark.createDataFrame(terms, "term string, coefficient double, n_train bigint")
+    return small_table(spark, terms, "term string, coefficient double, n_train bigint")
 
 
 def train_spread_model(
@@ -202,20 +206,16 @@ def tune_spread_model(
         test_rmse[winner] = regression_metrics(refitted.transform(test), label=SPREAD).first().rmse
 
     report = [
-        {
-            "max_depth": candidate.max_depth,
-            "n_trees": candidate.n_trees,
-            "n_train": training.size,
-            "n_valid": n_valid,
-            "baseline_rmse": baseline_rmse,
-            "valid_rmse": valid_rmse.get(candidate),
-            "chosen": candidate in test_rmse,
-            "test_rmse": test_rmse.get(candidate),
-        }
+        (
+            candidate.max_depth,
+            candidate.n_trees,
+            training.size,
+            n_valid,
+            baseline_rmse,
+            valid_rmse.get(candidate),
+            candidate in test_rmse,
+            test_rmse.get(candidate),
+        )
         for candidate in candidates
     ]
-    return spark.createDataFrame(
-        report,
-        """max_depth int, n_trees int, n_train bigint, n_valid bigint, baseline_rmse double,
-        valid_rmse double, chosen boolean, test_rmse double""",
-    )
+    return small_table(spark, report, TUNING_REPORT_SCHEMA)

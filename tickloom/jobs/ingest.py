@@ -99,15 +99,21 @@ def convert_formats(
 ) -> DataFrame:
     """Copy a Parquet table to ``output/<format>`` in each format, and return the rows read back.
 
-    A folder name cannot tell empty text from null, so empty text in a partition column is refused.
+    A folder name cannot tell empty text from null. If a partition column has any, the files
+    therefore get an extra column ``<name>_is_empty``.
     """
     table = read_table(spark, source)
+    flags, restored = {}, {}
     for name in partition_by:
-        if not table.where(F.col(name).cast("string") == "").isEmpty():
-            raise ValueError(f"cannot partition by {name!r} without losing its empty values")
+        is_empty = F.col(name).cast("string") == ""
+        if not table.where(is_empty).isEmpty():
+            flags[f"{name}_is_empty"] = is_empty
+            restored[name] = F.when(F.col(f"{name}_is_empty"), "").otherwise(F.col(name))
+    flagged = table.withColumns(flags)
 
     def copy(file_format: str) -> DataFrame:
-        stored = store(table, f"{output}/{file_format}", file_format, partition_by, overwrite)
-        return stored.select(F.lit(file_format).alias("file_format"), "*")
+        stored = store(flagged, f"{output}/{file_format}", file_format, partition_by, overwrite)
+        label = F.lit(file_format).alias("file_format")
+        return stored.withColumns(restored).select(label, *table.columns)
 
     return reduce(DataFrame.union, map_concurrently(spark, copy, formats))

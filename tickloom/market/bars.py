@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,25 +59,28 @@ def bars_of_lengths(ticks: DataFrame, minutes: Sequence[int]) -> DataFrame:
 
     Only the shortest are made from ticks. The others, its multiples, are merged from those.
     """
-    shortest, *longer = sorted(set(minutes))
-    if any(length % shortest for length in longer):
+    lengths = sorted(set(minutes))
+    if any(length % lengths[0] for length in lengths):
         raise ValueError("every length must be a multiple of the shortest")
     traded = F.when(F.col("volume") > 0, F.col("volume"))
     weights = [F.sum(traded * F.col("price")).alias("turnover"), F.sum(traded).alias("traded")]
-    # The clock bounds a symbol's bars. Once they are together, all lengths share this one shuffle.
-    base = bars(ticks, timedelta(minutes=shortest), *weights).repartition("symbol")
-
-    def merged(length: int) -> DataFrame:
-        start = floor_time("ts", timedelta(minutes=length)).alias("start")
-        measures = merged_measures("ts", "ts", "n_ticks", "turnover", "traded")
-        longer_bars = base.groupBy("symbol", start).agg(*measures).withColumnRenamed("start", "ts")
-        return longer_bars.withColumn("bar_minutes", F.lit(length))
-
-    every_length = reduce(
-        DataFrame.unionByName, map(merged, longer), base.withColumn("bar_minutes", F.lit(shortest))
+    intervals = [
+        F.struct(
+            F.lit(length).alias("bar_minutes"),
+            floor_time("ts", timedelta(minutes=length)).alias("start"),
+        )
+        for length in lengths
+    ]
+    vwap = F.try_divide(F.sum("turnover"), F.sum("traded")).alias("vwap")
+    return (
+        bars(ticks, timedelta(minutes=lengths[0]), *weights)
+        # The clock bounds a symbol's bars. They are shuffled once, before they are repeated.
+        .repartition("symbol")
+        .select("*", F.inline(F.array(*intervals)))
+        .groupBy("bar_minutes", "symbol", "start")
+        .agg(*merged_measures("ts", "ts", "n_ticks"), vwap)
+        .withColumnRenamed("start", "ts")
     )
-    vwap = F.try_divide("turnover", "traded").alias("vwap")
-    return every_length.select("bar_minutes", "symbol", "ts", *OHLCV, "n_ticks", vwap)
 
 
 def volume_bars(ticks: DataFrame, per_day: int) -> DataFrame:

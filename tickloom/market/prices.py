@@ -80,11 +80,15 @@ def with_returns(closes: DataFrame, periods: Sequence[int] = (1,)) -> DataFrame:
     return closes.withColumns(returns)
 
 
-def with_market_return(returns: DataFrame) -> DataFrame:
-    """Add ``market_return``, the mean of all symbols' returns on the date."""
-    market = returns.groupBy("trade_date").agg(F.avg("daily_return").alias("market_return"))
-    # One row per date, however many symbols there are.
-    return returns.join(F.broadcast(market), "trade_date", "left")
+def with_market_return(returns: DataFrame, market: DataFrame | None = None) -> DataFrame:
+    """Add ``market_return``, the date's mean ``daily_return`` in ``market``.
+
+    That may be an index or any set of stocks; by default it is all of ``returns``.
+    """
+    dates = (returns if market is None else market).groupBy("trade_date")
+    means = dates.agg(F.avg("daily_return").alias("market_return"))
+    # One row per date, so the calendar bounds its size however many symbols there are.
+    return returns.join(F.broadcast(means), "trade_date", "left")
 
 
 def _share_events(actions: DataFrame) -> DataFrame:

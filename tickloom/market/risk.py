@@ -50,17 +50,18 @@ def risk_adjusted_returns(closes: DataFrame) -> DataFrame:
     )
 
 
-def beta(returns: DataFrame) -> DataFrame:
+def beta(returns: DataFrame, market: DataFrame | None = None) -> DataFrame:
     """Each symbol's least-squares slope (``beta``) and intercept (``alpha``) on the market return.
 
-    Both are null where the market return is constant over the symbol's ``n_days``.
+    Both are null where that is constant over the ``n_days`` that they share. For ``market``, see
+    :func:`with_market_return`.
     """
-    own, market = "daily_return", "market_return"
-    symbols = with_market_return(returns).groupBy("symbol")
+    x, y = "market_return", "daily_return"
+    symbols = with_market_return(returns, market).groupBy("symbol")
     return symbols.agg(
-        F.count("*").alias("n_days"),
-        F.when(varies(market), F.regr_slope(own, market)).alias("beta"),
-        F.when(varies(market), F.regr_intercept(own, market)).alias("alpha"),
+        F.count(x).alias("n_days"),
+        F.when(varies(x), F.regr_slope(y, x)).alias("beta"),
+        F.when(varies(x), F.regr_intercept(y, x)).alias("alpha"),
     )
 
 

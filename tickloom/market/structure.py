@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.matrices import to_matrix
 from tickloom.ml.clustering import k_means
 from tickloom.ml.scaling import scale
-from tickloom.session import materialize
+from tickloom.session import materialize, small_table
 
 # The date-by-date matrix is decomposed in one process. This many dates, some twenty years of
 # trading, make it 200 MB.
@@ -65,7 +65,7 @@ def principal_factors(returns: DataFrame, k: int = 3) -> DataFrame:
         signed = loadings * np.sign(loadings[largest])
         rows += [(component, *entry, share) for entry in zip(days.tolist(), signed.tolist())]
     schema = "component int, trade_date int, loading double, explained_share double"
-    factors = returns.sparkSession.createDataFrame(rows, schema)
+    factors = small_table(returns.sparkSession, rows, schema)
     return factors.withColumn("trade_date", F.date_from_unix_date("trade_date"))
 
 

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.numeric import sum_or_zero
-from tickloom.session import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS, materialize
+from tickloom.session import MIN_SLICE_ROWS, fits_broadcast, materialize
 
 MAX_HOT_KEYS = 10_000
 SAMPLES_PER_HOT_KEY = 16
@@ -32,8 +31,7 @@ class LookupTable:
         self._on = list(on)
         self._values = [name for name in table.columns if name not in on]
         self._table = materialize(table)
-        size = self._table.agg(sum_or_zero(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-        self._is_small = size <= MAX_BROADCAST_BYTES.get(table.sparkSession)
+        self._is_small = fits_broadcast(self._table)
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Each of ``rows`` with the table's other columns, which are null for an unknown key."""

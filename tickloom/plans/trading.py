@@ -31,12 +31,12 @@ def daily_bars_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_bars_nightly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily bars from a backfill of all deliveries but the last, and a nightly run for that."""
+    """Daily bars built in two runs, of which the second corrects the first for late ticks."""
     ticks, table = table_path(data_dir, "trade_ticks"), new_folder(spark, "nightly-bars")
-    day_before_last = F.date_sub(F.to_date(F.max("received_at")), 1)
-    backfill_through = load(spark, data_dir, "trade_ticks").agg(day_before_last).first()[0]
-    bar_tables.refresh_daily_bars(spark, ticks, table, through=backfill_through)
-    return bar_tables.refresh_daily_bars(spark, ticks, table)
+    ends = [F.coalesce(F.to_date(end("received_at")), F.current_date()) for end in (F.min, F.max)]
+    first, last = load(spark, data_dir, "trade_ticks").agg(*ends).first()
+    bar_tables.refresh_daily_bars(spark, ticks, table, through=first + (last - first) // 2)
+    return bar_tables.refresh_daily_bars(spark, ticks, table, through=last)
 
 
 def intraday_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tickloom.session import fits_broadcast, materialize
 from tickloom.sources import filesystem
 
 # RFC 4180 quoting with nothing trimmed or normalised, so that any text survives a round trip.
@@ -80,10 +81,19 @@ def write_table(
     partition_by: Sequence[str] = (),
     overwrite: bool = False,
 ) -> None:
-    """Write a table as a folder. Existing output is an error unless ``overwrite`` is set."""
-    mode = "overwrite" if overwrite else "errorifexists"
-    writer = _writer(df, file_format, partition_by).option("partitionOverwriteMode", "static")
-    writer.mode(mode).save(path)
+    """Write a table as a folder. Existing output is an error unless ``overwrite`` is set.
+
+    Even then nothing is deleted. The old output stays in place until the new one is complete, and
+    is then kept beside it as ``<path>.replaced-<id>``.
+    """
+    spark, writer = df.sparkSession, _writer(df, file_format, partition_by)
+    if not (overwrite and filesystem.exists(spark, path)):
+        writer.save(path)
+        return
+    path, run = path.rstrip("/"), uuid.uuid4().hex
+    writer.save(f"{path}.new-{run}")
+    filesystem.move(spark, path, f"{path}.replaced-{run}")
+    filesystem.move(spark, f"{path}.new-{run}", path)
 
 
 def store(
@@ -105,17 +115,24 @@ def touched_partitions(stored: DataFrame, incoming: DataFrame, partition_by: str
     return stored.where(partition.isin(values) | (partition.isNull() & F.lit(None in values)))
 
 
+def _not_stored(df: DataFrame, path: str, key: str, partition_by: str | None) -> DataFrame:
+    stored = read_table(df.sparkSession, path, schema=df.schema)
+    if partition_by:
+        stored = touched_partitions(stored, df, partition_by)
+    known, incoming = stored.select(key), df.select(key)
+    if fits_broadcast(incoming):
+        # A small batch then costs a scan of the stored keys rather than a shuffle of them.
+        known = known.join(F.broadcast(incoming), key, "left_semi")
+    return df.join(known, key, "left_anti").select(df.columns)
+
+
 def append_new(df: DataFrame, path: str, key: str, partition_by: str | None = None) -> None:
     """Add the rows whose ``key`` the Parquet folder lacks, so that repeating a call is harmless.
 
     ``key`` must be unique in ``df``, never null, and always fall in the same partition.
     """
-    spark = df.sparkSession
-    if filesystem.exists(spark, path):
-        stored = read_table(spark, path, schema=df.schema)
-        if partition_by:
-            stored = touched_partitions(stored, df, partition_by)
-        df = df.join(stored.select(key), key, "left_anti").select(df.columns)
+    if filesystem.exists(df.sparkSession, path):
+        df = _not_stored(materialize(df), path, key, partition_by)
     writer = _writer(df, "parquet", [partition_by] if partition_by else [])
     # Under a shared attempt number, Hadoop would also publish the tasks of a killed earlier write.
     writer = writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))

@@ -43,14 +43,23 @@ def read_json(spark: SparkSession, path: str) -> dict:
         stream.close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another path, which must be free."""
+    system, old = _locate(spark, source)
+    _, new = _locate(spark, target)
+    if system.exists(new):
+        raise FileExistsError(target)
+    if not system.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def publish_json(spark: SparkSession, path: str, content: dict) -> None:
     """Create a metadata file that readers see whole or not at all. It must not exist yet."""
-    system, target = _locate(spark, path)
-    _, draft = _locate(spark, f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
+    draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"
+    system, location = _locate(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(json.dumps(content, indent=2).encode())
     finally:
         stream.close()
-    if system.exists(target) or not system.rename(draft, target):
-        raise FileExistsError(path)
+    move(spark, draft, path)

@@ -29,19 +29,24 @@ def read_stream(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start a cluster's streams with RocksDB state, unless the session has chosen a store.
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """While a stream starts, fill in the settings for its state that the session leaves unset.
 
-    Spark's default keeps all state on the heap, which a large backlog of ticks would exhaust.
+    Spark's default keeps state on the heap, which a cluster's backlog of ticks would exhaust, and
+    in 200 parts that each write files in every batch, which is too many for one machine.
     """
-    if is_local(spark) or spark.conf.get(STATE_STORE, None):
+    if is_local(spark):
+        key, value = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    else:
+        key, value = STATE_STORE, ROCKSDB
+    if spark.conf.get(key, None):
         yield
         return
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(STATE_STORE)
+        spark.conf.unset(key)
 
 
 def _start(writer: DataStreamWriter, checkpoint: str, every: timedelta | None) -> StreamingQuery:
@@ -53,7 +58,7 @@ def append_to_folder(
     rows: DataFrame, output: str, checkpoint: str, every: timedelta | None
 ) -> StreamingQuery:
     """Append each row of a stream to a Parquet folder exactly once."""
-    with _state_on_disk(rows.sparkSession):
+    with _state_defaults(rows.sparkSession):
         return _start(rows.writeStream.format("parquet").option("path", output), checkpoint, every)
 
 
