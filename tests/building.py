@@ -6,12 +6,10 @@ from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from tickloom.session import small_table
 from tickloom.sources.catalog import SCHEMAS, table_path
 
 NAN, INF = float("nan"), float("inf")
@@ -43,14 +41,9 @@ def download(record_id, trade_date, close, symbol="A") -> tuple:
     return record_id, symbol, trade_date, close, close, close, close, 100
 
 
-def _arrow(rows: Sequence[tuple], schema: str) -> pa.Table:
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
-
-
 def frame(schema: str, rows: Sequence[tuple]) -> DataFrame:
     """A DataFrame of the given rows."""
-    return SparkSession.active().createDataFrame(_arrow(rows, schema), schema)
+    return small_table(SparkSession.active(), rows, schema)
 
 
 def deliver(folder: Path | str, table: str, rows: Sequence[tuple]) -> str:
@@ -58,7 +51,7 @@ def deliver(folder: Path | str, table: str, rows: Sequence[tuple]) -> str:
     Path(folder).mkdir(parents=True, exist_ok=True)
     # Hidden until it is complete, since a running stream may be watching the folder.
     draft = Path(folder, "_draft")
-    pq.write_table(_arrow(rows, SCHEMAS[table]), draft)
+    pq.write_table(frame(SCHEMAS[table], rows).toArrow(), draft)
     draft.rename(draft.with_name(f"{uuid.uuid4().hex}.parquet"))
     return str(folder)
 

@@ -15,7 +15,7 @@ from tests.building import INF, NAN, day
 SYMBOLS = ["HOT", "A", "a", " A", "", "FLAT", "GAPPY", "ONCE", "LATE", "Ａ", "\U0001f4c8"]
 BAD_NUMBERS = [None, NAN, INF, -INF]
 BAD_PRICES = [*BAD_NUMBERS, 0.0, -0.0, -1.0]
-ODD_TEXTS = [None, "", "NULL", " x ", 'a,"b"\\', "a\r\nb\n\r\t", "#\x00", "é", "é", "综合"]
+ODD_TEXTS = [None, "", "NULL", " x ", 'a,"b"\\', "a\r\nb\n\r\t", "#\x00", "\xe9", "e\u0301", "综合"]
 # The hour after this does not exist in New York, which is the time zone of the test session.
 NIGHT = datetime(2024, 3, 10, 2)
 

@@ -7,12 +7,15 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from tests.building import INF, NAN, deliver, frame
 from tests.comparing import assert_rows, run_sql
 from tests.odd_market import odd_tables
 from tickloom.jobs import credit, forecasts
+from tickloom.jobs.scoring import score_table
 from tickloom.ml.metrics import ranking_metrics
 from tickloom.ml.models import load_model, publish
 from tickloom.ml.scaling import FeaturePreparation, scale
@@ -28,7 +31,7 @@ from tickloom.ml.training import (
 )
 from tickloom.plans import CUTOFF, models
 from tickloom.plans.common_sql import CLOSES, RETURNS
-from tickloom.sources.catalog import load, table_path
+from tickloom.sources.catalog import table_path
 from tickloom.sources.files import read_table
 from tickloom.streaming.scoring import stream_score_reviews
 
@@ -182,7 +185,8 @@ def test_tuning_saves_and_tests_only_the_best_candidate(spark, odd_dir, tmp_path
 
 
 def test_streamed_scores_equal_batch_scores_across_a_restart(spark, odd_dir, tmp_path):
-    arriving, model, output, checkpoint = (f"{tmp_path}/{name}" for name in "amoc")
+    arriving, model = f"{tmp_path}/arriving", f"{tmp_path}/model"
+    output, checkpoint = f"{tmp_path}/output", f"{tmp_path}/checkpoint"
     stored = table_path(odd_dir, "credit_reviews")
     credit.train_spread_model(spark, stored, model, CUTOFF, FEW_TREES)
     reviews = odd_tables()["credit_reviews"]
@@ -190,8 +194,8 @@ def test_streamed_scores_equal_batch_scores_across_a_restart(spark, odd_dir, tmp
         deliver(arriving, "credit_reviews", delivery)
         stream_score_reviews(spark, arriving, model, output, checkpoint, CUTOFF).awaitTermination()
 
-    _, test = credit.split_reviews(load(spark, odd_dir, "credit_reviews"), CUTOFF)
-    batch = load_model(spark, model).transform(test).select("review_id", "spread_bp", "prediction")
+    _, test = credit.split_reviews(score_table(spark, stored, model, f"{tmp_path}/batch"), CUTOFF)
+    batch = test.select("review_id", "spread_bp", "prediction")
     assert_rows(read_table(spark, output), batch.collect())
     spreads, predictions = np.array(batch.collect(), dtype=float)[:, 1:].T
     known = np.isfinite(spreads)
@@ -238,11 +242,24 @@ def test_scaling_uses_training_statistics_only():
     assert_rows(scale(test, train, ["x"], "min_max"), [(3.0,), (None,)])
 
 
-def test_any_batch_function_can_score_and_sees_only_complete_rows():
+@pytest.fixture
+def odd_arrays():
+    arrays = [[2.0, 3.0], None, [], [1.0], [1.0, 2.0, 3.0], [None, 1.0], [INF, 1.0], [4.0, 5.0]]
+    return frame("id int, features array<double>", list(enumerate(arrays)))
+
+
+def test_any_batch_function_can_score_and_sees_only_complete_rows(odd_arrays):
     def product(cases):
         assert cases.shape[1] == 2 and np.isfinite(cases).all()
         return cases.prod(axis=1, keepdims=True)
 
-    arrays = [[2.0, 3.0], None, [], [1.0], [1.0, 2.0, 3.0], [None, 1.0], [INF, 1.0], [4.0, 5.0]]
-    scored = score(frame("id int, x array<double>", list(enumerate(arrays))), product, "x", 2)
+    scored = score(odd_arrays, product, "features", 2)
     assert_rows(scored.select("id", "prediction"), enumerate([6.0, *[None] * 6, 20.0]))
+
+
+def test_an_mllib_model_can_score_too(odd_arrays):
+    sums = frame("x array<double>, label double", [([0, 0], 0), ([1, 0], 1), ([0, 1], 1)])
+    model = LinearRegression().fit(sums.withColumn("features", array_to_vector(F.col("x"))))
+    scored = score(odd_arrays, model, "features", 2)
+    assert scored.dtypes == [*odd_arrays.dtypes, ("prediction", "double")]
+    assert_rows(scored.select("id", "prediction"), enumerate([5.0, *[None] * 6, 9.0]))

@@ -21,7 +21,8 @@ COUNTS = "key string, part date, n bigint"
 
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_any_text_and_time_survive_a_round_trip(tmp_path, file_format):
-    pieces = ["", '"', "\\", "\n", "\r", " ", ",", "\t", "NULL", "\x00", "#", "﻿", "\U0001f4c8"]
+    pieces = ["", '"', "\\", "\n", "\r", " ", ",", "\t", "NULL", "\x00", "#", "\ufeff"]
+    pieces.append("\N{CHART WITH UPWARDS TREND}")
     texts = [None, *map("".join, product(pieces, repeat=3))]
     moment = datetime(2024, 3, 10, 2, 30, 0, 123456)
     rows = [(text, number, moment, texts[-number]) for number, text in enumerate(texts)]

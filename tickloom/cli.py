@@ -3,9 +3,11 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
-from dataclasses import is_dataclass
+from dataclasses import asdict, is_dataclass
 from datetime import date, timedelta
+from functools import partial
 from types import UnionType
 from typing import get_args, get_origin
 
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.jobs import bar_tables, credit, forecasts, ingest, price_history
+from tickloom.jobs.scoring import score_table
 from tickloom.plans.registry import named_queries
 from tickloom.session import build_session
 from tickloom.sources.files import FORMATS, store
@@ -38,6 +41,7 @@ JOBS = (
     credit.train_spread_model,
     credit.explain_spreads,
     credit.tune_spread_model,
+    score_table,
     windows.stream_bars,
     windows.stream_sliding_stats,
     archive.stream_tick_archive,
@@ -60,6 +64,30 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("``", "").replace("%", "%%")
 
 
+def _seconds(text: str) -> timedelta:
+    try:
+        return timedelta(seconds=float(text))
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a number of seconds") from None
+
+
+def _settings(kind: type, text: str):
+    try:
+        return kind(**json.loads(text))
+    except (TypeError, ValueError):
+        example = json.dumps(asdict(kind()))
+        raise argparse.ArgumentTypeError(f"expected some of {example}") from None
+
+
+def _as_typed(default) -> str:
+    """A default value as it would be given on the command line."""
+    if isinstance(default, timedelta):
+        return f"{default.total_seconds():g}"
+    if isinstance(default, tuple):
+        return " ".join(map(str, default)) or "None"
+    return json.dumps(asdict(default)) if is_dataclass(default) else str(default)
+
+
 def _option(annotation) -> dict:
     """How ``argparse`` should read a parameter of this type."""
     if isinstance(annotation, UnionType):
@@ -69,9 +97,9 @@ def _option(annotation) -> dict:
     if annotation is date:
         return {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     if annotation is timedelta:
-        return {"type": lambda text: timedelta(seconds=float(text)), "metavar": "SECONDS"}
+        return {"type": _seconds, "metavar": "SECONDS"}
     if is_dataclass(annotation):
-        return {"type": lambda text: annotation(**json.loads(text)), "metavar": "JSON"}
+        return {"type": partial(_settings, annotation), "metavar": "JSON"}
     if get_origin(annotation) is Sequence:
         return {"type": get_args(annotation)[0], "nargs": "+"}
     return {"type": annotation}
@@ -85,7 +113,8 @@ def _add_job(commands, job: Callable) -> None:
         if parameter.default is parameter.empty:
             presence = {"required": True}
         else:
-            presence = {"default": parameter.default, "help": "default: %(default)s"}
+            shown = _as_typed(parameter.default)
+            presence = {"default": parameter.default, "help": f"default: {shown}"}
         flag = "--" + parameter.name.replace("_", "-")
         parser.add_argument(flag, **_option(parameter.annotation), **presence)
 
@@ -114,6 +143,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, wait for it if it streams, and show the first rows of its result."""
     arguments = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tickloom").setLevel(logging.INFO)
     result = arguments.pop("run")(build_session(), **arguments)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import double_literal
 from tickloom.functions.numeric import finite, is_finite
 from tickloom.ml.diagnostics import feature_importance
-from tickloom.ml.metrics import regression_metrics
+from tickloom.ml.metrics import rmse
 from tickloom.ml.models import Classifier, publish
 from tickloom.ml.scaling import FeaturePreparation, FeatureRule, fit_scales
 from tickloom.ml.training import (
@@ -165,8 +165,10 @@ def explain_spreads(
     means = {column.name: column.mean or 0.0 for column in fit_scales(train, FEATURES)}
     filled = {name: F.coalesce(finite(name), F.lit(mean)) for name, mean in means.items()}
     model = fit_boosted_regressor(_training_set(train.withColumns(filled), SPREAD), boosting)
-    importance = feature_importance(model, test.withColumns(filled), SPREAD, means)
-    return importance.withColumnRenamed("replacement", "train_mean")
+    importance = feature_importance(model, test.withColumns(filled), means, rmse(SPREAD))
+    return importance.withColumnsRenamed(
+        {"replacement": "train_mean", "base_error": "base_rmse", "replaced_error": "replaced_rmse"}
+    )
 
 
 def tune_spread_model(
@@ -188,9 +190,7 @@ def tune_spread_model(
     train, validation = split_reviews(known, validation_start)
     training = _training_set(train, SPREAD)
     mean_spread = double_literal(train.agg(F.avg(SPREAD)).first()[0])
-    n_valid, baseline_rmse = validation.agg(
-        F.count("*"), F.sqrt(F.avg((F.col(SPREAD) - mean_spread) ** 2))
-    ).first()
+    n_valid, baseline_rmse = validation.agg(F.count("*"), rmse(SPREAD, mean_spread)).first()
 
     # Simpler candidates come first and so win ties.
     candidates = [
@@ -203,7 +203,7 @@ def tune_spread_model(
         refitted = fit_boosted_regressor(_training_set(known, SPREAD), winner)
         refitted.save(spark, model)
         filesystem.publish_json(spark, f"{model}/settings.json", asdict(winner))
-        test_rmse[winner] = regression_metrics(refitted.transform(test), label=SPREAD).first().rmse
+        test_rmse[winner] = refitted.transform(test).agg(rmse(SPREAD)).first()[0]
 
     report = [
         (

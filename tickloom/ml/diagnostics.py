@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import ceil_quotient, is_finite
-from tickloom.ml.models import Regressor
+from tickloom.ml.models import Model
 from tickloom.ml.scaling import feature_cells
 from tickloom.operators.quantiles import order_statistics
 
@@ -16,11 +16,12 @@ BIN_SMOOTHING = 0.5
 
 
 def feature_importance(
-    model: Regressor, test: DataFrame, label: str, replacements: Mapping[str, float]
+    model: Model, test: DataFrame, replacements: Mapping[str, float], error: Column
 ) -> DataFrame:
     """Per ``feature``, how much the error on ``test`` grows when it is set to its replacement.
 
-    All variants of a row are scored in one pass, and nothing is refitted.
+    ``error`` is an aggregate over the scored rows. All variants of a row are scored in one pass,
+    and nothing is refitted.
     """
     replaced = F.col("_replaced")
     variants = test.withColumn("_replaced", F.explode(F.lit([None, *replacements]))).withColumns(
@@ -29,23 +30,20 @@ def feature_importance(
             for name, value in replacements.items()
         }
     )
-    errors = model.transform(variants).groupBy(replaced)
-    per_variant = errors.agg(
-        F.count("*").alias("n_test"),
-        F.sqrt(F.avg((F.col(label) - F.col("prediction")) ** 2)).alias("rmse"),
-    )
+    scored = model.transform(variants).groupBy(replaced)
+    per_variant = scored.agg(F.count("*").alias("n_test"), error.alias("error"))
 
-    def rmse(feature: str | None) -> Column:
-        return F.max(F.when(replaced.eqNullSafe(feature), F.col("rmse")))
+    def error_without(feature: str | None) -> Column:
+        return F.max(F.when(replaced.eqNullSafe(feature), F.col("error")))
 
     findings = [
         F.struct(
             F.lit(name).alias("feature"),
             F.lit(value).alias("replacement"),
             F.coalesce(F.max("n_test"), F.lit(0)).alias("n_test"),
-            rmse(None).alias("base_rmse"),
-            rmse(name).alias("replaced_rmse"),
-            (rmse(name) - rmse(None)).alias("importance"),
+            error_without(None).alias("base_error"),
+            error_without(name).alias("replaced_error"),
+            (error_without(name) - error_without(None)).alias("importance"),
         )
         for name, value in replacements.items()
     ]

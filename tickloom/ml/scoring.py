@@ -4,31 +4,51 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml import Transformer
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.numeric import is_finite
+
 # Takes a matrix with one row of finite features per case and gives one number per row.
 BatchModel = Callable[[np.ndarray], np.ndarray]
 
 
-def score(df: DataFrame, model: BatchModel, features: str, width: int) -> DataFrame:
-    """Add the ``prediction`` of ``model`` for the array column ``features``, batch by batch.
+def score(df: DataFrame, model: BatchModel | Transformer, features: str, width: int) -> DataFrame:
+    """Add the ``prediction`` of a NumPy function or an MLlib model for the array ``features``.
 
-    The model sees only arrays of exactly ``width`` finite numbers. Other rows get null.
+    The model sees only arrays of exactly ``width`` finite numbers. Other rows get null. An MLlib
+    model must read the vector column ``features`` and write ``prediction``, as they do by default.
     """
+    values = F.col(features).cast("array<double>")
+    if isinstance(model, Transformer):
+        return _score_vectors(df, model, values, width)
+    return _score_batches(df, model, values, width)
+
+
+def _score_vectors(df: DataFrame, model: Transformer, values: Column, width: int) -> DataFrame:
+    usable = (F.size(values) == width) & F.forall(values, is_finite)
+    case = F.when(usable, values).otherwise(F.array_repeat(F.lit(0.0), width))
+    vector = array_to_vector(case).alias("features")
+    cases = df.select(F.struct("*").alias("_row"), usable.alias("_usable"), vector)
+    prediction = F.when(F.col("_usable"), F.col("prediction"))
+    return model.transform(cases).select("_row.*", prediction.alias("prediction"))
+
 
+def _score_batches(df: DataFrame, model: BatchModel, values: Column, width: int) -> DataFrame:
     @F.arrow_udf("double")
     def predict(arrays: pa.Array) -> pa.Array:
         usable = arrays.value_lengths().fill_null(-1).to_numpy() == width
         cases = arrays.filter(usable).flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-        is_finite = np.isfinite(cases).all(axis=1)
-        usable[usable] = is_finite
+        is_complete = np.isfinite(cases).all(axis=1)
+        usable[usable] = is_complete
         predictions = np.zeros(len(arrays))
         if usable.any():
-            predictions[usable] = np.reshape(model(cases[is_finite]), usable.sum())
+            predictions[usable] = np.reshape(model(cases[is_complete]), usable.sum())
         return pa.array(predictions, mask=~usable)
 
-    return df.withColumn("prediction", predict(F.col(features).cast("array<double>")))
+    return df.withColumn("prediction", predict(values))
 
 
 def logistic_model(weights: Sequence[float], intercept: float) -> BatchModel:

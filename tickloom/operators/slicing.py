@@ -4,6 +4,7 @@ The cut points come from a sample, so they follow the data: a burst, a popular v
 key gets as many slices as it needs. They decide only where work runs, never what it returns.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,6 +15,8 @@ from tickloom.functions.columns import ColumnOrName, to_column
 from tickloom.operators.lookup import join_null_safe
 from tickloom.session import MIN_SLICE_ROWS, materialize
 
+logger = logging.getLogger(__name__)
+
 SLICE = "_slice"
 # Bounds the cut points of all groups together, and with them everything that is broadcast.
 MAX_CUTS = 100_000
@@ -80,6 +83,7 @@ def find_cuts(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -
         return UNCUT
 
     slice_rows = max(min_rows, n_rows / min(SLICES_PER_PARTITION * partitions, MAX_CUTS // 2))
+    logger.info("cutting groups of up to %.0f rows into slices of %.0f", largest, slice_rows)
     stride = int(min(SAMPLES_PER_SLICE, slice_rows))
     position = F.row_number().over(Window.partitionBy(*by).orderBy("_key"))
     sample = keys.sample(stride / slice_rows, seed=0).withColumn("_position", position)

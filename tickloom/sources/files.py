@@ -1,5 +1,6 @@
 """Parquet, CSV and JSON folders as tables."""
 
+import logging
 import secrets
 import uuid
 from collections.abc import Sequence
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 from tickloom.session import fits_broadcast, materialize
 from tickloom.sources import filesystem
 
+logger = logging.getLogger(__name__)
+
 # RFC 4180 quoting with nothing trimmed or normalised, so that any text survives a round trip.
 # Null is an empty field and empty text is a pair of quotes.
 CSV_DIALECT = {
@@ -94,6 +97,7 @@ def write_table(
     writer.save(f"{path}.new-{run}")
     filesystem.move(spark, path, f"{path}.replaced-{run}")
     filesystem.move(spark, f"{path}.new-{run}", path)
+    logger.info("the previous output is kept as %s.replaced-%s", path, run)
 
 
 def store(

@@ -9,6 +9,7 @@ a new folder and becomes visible through one small commit file::
 Nothing is ever deleted, so readers of an older commit are not disturbed. One writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Callable
 
@@ -19,6 +20,8 @@ from tickloom.session import materialize
 from tickloom.sources import filesystem
 from tickloom.sources.files import touched_partitions, write_table
 
+logger = logging.getLogger(__name__)
+
 
 class VersionedTable:
     """The table at ``path``, as of its latest commit when it was opened or changed."""
@@ -96,3 +99,4 @@ class VersionedTable:
         commit = {"number": number, "writes": writes, "progress": self.progress | (progress or {})}
         filesystem.publish_json(self._spark, f"{self._path}/commits/{number:010d}.json", commit)
         self._commit = commit
+        logger.info("commit %d of %s records %s", number, self._path, progress or "new rows")
