@@ -16,7 +16,7 @@ from tickloom.operators.components import connected_components
 from tickloom.operators.lookup import LookupTable
 from tickloom.operators.quantiles import exact_quantiles
 from tickloom.operators.ranking import rank_cross_section
-from tickloom.operators.running import Frame, maximum, running, total
+from tickloom.operators.running import Frame, maximum, minimum, running, total
 from tickloom.operators.slicing import SLICE, UNCUT, find_cuts
 from tickloom.operators.trailing import trailing_row_sums, trailing_sums
 
@@ -52,12 +52,13 @@ def test_running_measures_cover_their_frames(at_any_size, skewed, by):
     for covered in Frame:
         measures[f"total_{covered.name}"] = total("value", covered)
         measures[f"maximum_{covered.name}"] = maximum("value", covered)
+        measures[f"minimum_{covered.name}"] = minimum("value", covered)
 
     def expected(row):
         group = [other[2:] for other in skewed if not by or other[1] == row[1]]
         for covered in Frame:
             values = [v for step, v in group if v is not None and COVERS[covered](step, row[2])]
-            yield from (sum(values), max(values, default=None))
+            yield from (sum(values), max(values, default=None), min(values, default=None))
 
     result = running(frame(SKEWED_SCHEMA, skewed), by, ["step"], measures)
     assert_rows(result, [(*row, *expected(row)) for row in skewed])

@@ -47,7 +47,7 @@ def test_one_shuffle_removes_repeats_and_one_does_the_work(spark, small_dir, cap
     [
         trading.trades_with_quotes,
         trading.trailing_vwap,
-        trading.late_tick_audit,
+        trading.time_weighted_spreads,
         trading.volume_bars,
         reviews.ranking_metrics,
     ],
@@ -61,6 +61,10 @@ def test_large_groups_are_shuffled_by_slice_and_stay_in_the_jvm(
     assert not re.search("CartesianProduct|NestedLoop|Python", plan)
 
 
+def test_the_lateness_audit_never_sorts_the_ticks(spark, small_dir, capsys):
+    assert "Window" not in plan_of(trading.late_tick_audit(spark, small_dir), capsys)
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, small_dir, capsys):
     plan = plan_of(trading.hourly_top_movers(spark, small_dir), capsys)
     assert re.search("WindowGroupLimit.*Partial", plan)

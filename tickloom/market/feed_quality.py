@@ -1,19 +1,19 @@
 """Reports on how dirty and how late the tick feed is."""
 
+import math
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import floor_time, micros, to_micros
+from tickloom.functions.clock import floor_time, interval, micros
 from tickloom.functions.numeric import sum_or_zero
-from tickloom.market.ticks import BAD_PRICE, NO_KEY, clean_ticks, rejection_reason
+from tickloom.market.ticks import BAD_PRICE, NO_KEY, clean_ticks, rejection_reason, valid_ticks
 from tickloom.operators.lookup import LookupTable
 from tickloom.operators.quantiles import exact_quantiles
-from tickloom.operators.running import Frame, maximum, running
-from tickloom.operators.slicing import find_cuts
-from tickloom.session import materialize
+from tickloom.operators.running import Frame, minimum, running
+from tickloom.session import materialize, small_table
 
 
 def quality_report(raw_ticks: DataFrame, instruments: DataFrame) -> DataFrame:
@@ -61,46 +61,56 @@ def quality_report(raw_ticks: DataFrame, instruments: DataFrame) -> DataFrame:
     )
 
 
+def _deadlines(ticks: DataFrame, waits: Sequence[timedelta], bar: timedelta) -> DataFrame:
+    """Per ``bar_start`` and for each wait, when the first tick arrived that would close the bar."""
+    # Bars close only at multiples of this step, so finer differences in trade time do not matter.
+    step = timedelta(microseconds=math.gcd(*map(micros, [bar, *waits])))
+    steps = ticks.groupBy(floor_time("ts", step).alias("time"))
+    arrivals = materialize(steps.agg(F.min("received_at").alias("first_arrival")))
+    closings = (
+        arrivals.select(floor_time("time", bar).alias("bar_start"))
+        .distinct()
+        .withColumn("wait", F.explode(F.array(*map(interval, waits))))
+        .withColumn("time", F.col("bar_start") + interval(bar) + F.col("wait"))
+    )
+    timeline = arrivals.unionByName(closings, allowMissingColumns=True)
+    closed = running(timeline, [], ["time"], {"deadline": minimum("first_arrival", Frame.FROM)})
+    per_wait = [F.min(F.when(F.col("wait") == interval(wait), F.col("deadline"))) for wait in waits]
+    bars = closed.where(F.isnotnull("wait")).groupBy("bar_start")
+    return bars.agg(F.array(*per_wait).alias("deadlines"))
+
+
 def lateness_audit(
     raw_ticks: DataFrame, waits: Sequence[timedelta], bar: timedelta = timedelta(minutes=1)
 ) -> DataFrame:
     """For each of ``waits``, the clean ticks that a stream waiting that long would have lost.
 
-    A tick's front is the greatest trade time of any symbol that arrived strictly before it. The
-    tick is late if the front had passed the end of its bar by the wait or more.
+    A tick is late if a trade of any symbol, timed the wait or more after the end of its bar, had
+    arrived strictly before it. That gives each bar one deadline per wait, so the ticks are only
+    compared with a small table and never sorted by arrival.
     """
-    arrival = [to_micros("received_at")]
-    ticks = running(
-        clean_ticks(raw_ticks, "volume", "received_at"),
-        by=[],
-        order=arrival,
-        measures={"front": maximum("ts", Frame.BEFORE)},
-        cuts=find_cuts(raw_ticks, [], arrival),
-    ).withColumn("bar_start", floor_time("ts", bar))
-    overdue = to_micros("front") - to_micros("bar_start") - micros(bar)
-    timed = ticks.withColumn("overdue", overdue)
-
-    def is_late(wait: timedelta) -> Column:
-        return F.col("overdue") >= micros(wait)
-
-    # Punctual ticks, which are nearly all, share one null bar and collapse before the shuffle.
-    late_bar = F.when(is_late(min(waits)), F.struct("symbol", "bar_start"))
-    per_bar = timed.groupBy(late_bar).agg(
-        F.count("*").alias("n_ticks"),
-        F.array(*[F.count_if(is_late(wait)) for wait in waits]).alias("n_late"),
-        F.array(*[F.sum(F.when(is_late(wait), F.col("volume"))) for wait in waits]).alias("volume"),
-    )
-    outcomes = [
-        F.struct(
-            F.lit(wait // timedelta(seconds=1)).alias("wait_seconds"),
-            sum_or_zero("n_ticks").alias("n_ticks"),
-            sum_or_zero(F.col("n_late")[i]).alias("n_late"),
-            sum_or_zero(F.col("volume")[i]).alias("late_volume"),
-            F.count_if(F.col("n_late")[i] > 0).alias("n_bars"),
+    ticks = valid_ticks(raw_ticks)
+    deadlines = LookupTable(_deadlines(ticks, waits, bar), ["bar_start"])
+    seconds = [wait // timedelta(seconds=1) for wait in waits]
+    arrival = F.col("received_at")
+    missed = [F.when(arrival > F.col("deadlines")[i], wait) for i, wait in enumerate(seconds)]
+    losses = (
+        deadlines.attach(ticks.withColumn("bar_start", floor_time("ts", bar)))
+        .where(arrival > F.array_min("deadlines"))
+        .select("seq", "symbol", "bar_start", "volume", F.array(*missed).alias("missed"))
+        .distinct()
+        .withColumn("wait_seconds", F.explode(F.array_compact("missed")))
+        .groupBy("wait_seconds")
+        .agg(
+            F.count("*").alias("n_late"),
+            F.sum("volume").alias("late_volume"),
+            F.count_distinct("symbol", "bar_start").alias("n_bars"),
         )
-        for i, wait in enumerate(waits)
-    ]
-    return per_bar.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    )
+    n_ticks = ticks.select("seq").distinct().count()
+    rows = [(wait, n_ticks) for wait in seconds]
+    every_wait = small_table(ticks.sparkSession, rows, "wait_seconds int, n_ticks bigint")
+    return every_wait.join(losses, "wait_seconds", "left").fillna(0)
 
 
 def price_spikes(raw_ticks: DataFrame, factor: float = 3.0) -> DataFrame:

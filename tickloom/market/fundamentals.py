@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import change, finite
-from tickloom.market.prices import DAY, history, so_far, with_market_return
+from tickloom.market.prices import DAY, pack, so_far, with_market_return
 from tickloom.operators.asof import asof_join
 from tickloom.operators.cleaning import keep_latest
-from tickloom.operators.running import Frame
 from tickloom.operators.slicing import UNCUT
 
 PERIOD = ("symbol", "period_end")
@@ -93,33 +92,24 @@ def announcement_returns(
     ``excess_before`` covers the last ``n`` up to that day and ``excess_after`` the next ``n``. Each
     is null unless all lie within ``max_days`` calendar days of it.
     """
-    excess = F.sum(F.col("daily_return") - F.col("market_return"))
-    # Each return offers the sum of the n that end with it and of the n that start with it.
-    reaches = {"before": (1 - n, 0), "after": (0, n - 1)}
-    offers = with_market_return(returns).select(
-        *DAY,
-        *[
-            F.struct(
-                excess.over(history().rowsBetween(first, last)).alias("total"),
-                F.lead("trade_date", first + last).over(history()).alias("farthest"),
-            ).alias(side)
-            for side, (first, last) in reaches.items()
-        ],
-    )
+    excess = F.col("daily_return") - F.col("market_return")
+    histories = pack(with_market_return(returns).withColumn("excess", excess), "excess")
     announced = reports.where(F.isnotnull("announced_on")).groupBy(*PERIOD)
-    events = announced.agg(F.min("announced_on").alias("trade_date"))
+    events = announced.agg(F.min("announced_on").alias("announced_on"))
+    announced_on, n_known = F.col("announced_on"), F.col("n_known")
 
-    def nearest(side: str, frame: Frame) -> Column:
-        along = frame.window(["symbol"], ["trade_date", "is_event"])
-        offer = F.last(side, ignorenulls=True).over(along)
-        is_near = F.abs(F.datediff(offer["farthest"], "trade_date")) <= max_days
-        return F.when(is_near, offer["total"])
+    def total(indexes: list[Column]) -> Column:
+        """The sum at ``indexes``, of which the last is farthest from the announcement."""
+        distance = F.abs(F.datediff(F.get("trade_date", indexes[-1]), announced_on))
+        return F.when(distance <= max_days, sum(F.get("excess", index) for index in indexes))
 
     return (
-        offers.unionByName(events, allowMissingColumns=True)
-        .withColumn("is_event", F.isnotnull("period_end"))
-        .withColumn("excess_before", nearest("before", Frame.UP_TO))
-        .withColumn("excess_after", nearest("after", Frame.FROM))
-        .where("is_event")
-        .select(*PERIOD, F.col("trade_date").alias("announced_on"), "excess_before", "excess_after")
+        events.join(histories, "symbol", "left")
+        .withColumn("n_known", F.size(F.filter("trade_date", lambda day: day <= announced_on)))
+        .select(
+            *PERIOD,
+            announced_on,
+            total([n_known - 1 - i for i in range(n)]).alias("excess_before"),
+            total([n_known + i for i in range(n)]).alias("excess_after"),
+        )
     )

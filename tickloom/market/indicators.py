@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.smoothing import smooth
-from tickloom.market.prices import DAY, history, position, so_far, trailing
+from tickloom.market.prices import DAY, history, pack, position, so_far, trailing, unpack
 
 
 def rolling_stats(series: DataFrame, column: str, n: int) -> DataFrame:
@@ -64,29 +64,17 @@ def moving_average_crossings(closes: DataFrame, fast: int = 5, slow: int = 20) -
     )
 
 
-def _packed(series: DataFrame, *columns: str) -> DataFrame:
-    """One row per symbol, with ``trade_date`` and ``columns`` as arrays in date order."""
-    names = ("trade_date", *columns)
-    rows = F.sort_array(F.collect_list(F.struct(*names)))
-    packed = series.groupBy("symbol").agg(rows.alias("rows"))
-    return packed.select("symbol", *[F.col("rows")[name].alias(name) for name in names])
-
-
-def _unpacked(packed: DataFrame, *columns: str) -> DataFrame:
-    return packed.select("symbol", F.inline(F.arrays_zip("trade_date", *columns)))
-
-
 def macd(closes: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
     """Two exponential averages over the whole history, their gap (``macd``) and its average."""
     fast_name, slow_name = f"ema_{fast}", f"ema_{slow}"
     lines = (
-        _packed(closes, "close")
+        pack(closes, "close")
         .withColumn(fast_name, smooth("close", 2 / (fast + 1)))
         .withColumn(slow_name, smooth("close", 2 / (slow + 1)))
         .withColumn("macd", F.zip_with(fast_name, slow_name, lambda a, b: a - b))
         .withColumn("signal_line", smooth("macd", 2 / (signal + 1)))
     )
-    return _unpacked(lines, fast_name, slow_name, "macd", "signal_line")
+    return unpack(lines, fast_name, slow_name, "macd", "signal_line")
 
 
 def relative_strength(closes: DataFrame, n: int = 14) -> DataFrame:
@@ -104,9 +92,9 @@ def relative_strength(closes: DataFrame, n: int = 14) -> DataFrame:
         warm_up = F.array_repeat(F.lit(None).cast("double"), n)
         return F.slice(F.concat(warm_up, averages), 1, F.size(name))
 
-    packed = _packed(moves, "gain", "loss").withColumns(
+    packed = pack(moves, "gain", "loss").withColumns(
         {"avg_gain": smoothed("gain"), "avg_loss": smoothed("loss")}
     )
     gain, loss = F.col("avg_gain"), F.col("avg_loss")
     rsi = 100 * F.try_divide(gain, gain + loss)
-    return _unpacked(packed, "avg_gain", "avg_loss").withColumn("rsi", rsi)
+    return unpack(packed, "avg_gain", "avg_loss").withColumn("rsi", rsi)

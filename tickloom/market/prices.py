@@ -42,6 +42,22 @@ def next_return() -> Column:
     return change(F.lead("close").over(history()), "close")
 
 
+def pack(series: DataFrame, *columns: str) -> DataFrame:
+    """One row per symbol, with ``trade_date`` and ``columns`` as arrays in date order.
+
+    An array has one entry per date, so the calendar bounds its length.
+    """
+    names = ("trade_date", *columns)
+    rows = F.sort_array(F.collect_list(F.struct(*names)))
+    packed = series.groupBy("symbol").agg(rows.alias("rows"))
+    return packed.select("symbol", *[F.col("rows")[name].alias(name) for name in names])
+
+
+def unpack(packed: DataFrame, *columns: str) -> DataFrame:
+    """The inverse of :func:`pack`."""
+    return packed.select("symbol", F.inline(F.arrays_zip("trade_date", *columns)))
+
+
 def latest_downloads(daily_prices: DataFrame) -> DataFrame:
     """The last download of each symbol's day as an ``OHLCV`` bar, whatever its values."""
     return daily_prices.groupBy(*DAY).agg(

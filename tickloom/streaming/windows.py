@@ -1,7 +1,7 @@
 """Statistics per symbol and span of time, published once the span is over.
 
-A span is over when the latest trade of any symbol is ``wait`` past its end. Until then it is held
-in Spark's state store, as are the message numbers that expose replays.
+A span is over when the latest trade of any symbol is ``wait`` past its end. Until then its ticks
+are held in Spark's state store, where replays meet their originals.
 """
 
 from datetime import timedelta
@@ -25,15 +25,13 @@ SPAN_SCHEMA = """
 
 
 def _clean_ticks(raw: DataFrame, interval: timedelta, wait: timedelta) -> DataFrame:
-    """A stream's clean ticks, each with the ``span`` of length ``interval`` that holds it."""
+    """A stream's clean ticks, each released once its ``span`` of length ``interval`` is over."""
     timed = valid_ticks(raw).withColumn("event_time", to_instant("ts"))
-    # The span rather than the time carries the watermark on, so a late tick still counts for as
-    # long as its span is open.
-    return (
-        timed.withWatermark("event_time", interval_text(wait))
-        .select(*TICK_SCHEMA, F.window("event_time", interval_text(interval)).alias("span"))
-        .dropDuplicates(["seq", "span"])
-    )
+    span = F.window("event_time", interval_text(interval)).alias("span")
+    # A stream's dropDuplicates shuffles every copy of a row to one task. An aggregation merges
+    # them before the shuffle, so a storm of replays cannot stall it.
+    watermarked = timed.withWatermark("event_time", interval_text(wait))
+    return watermarked.groupBy(*TICK_SCHEMA, span).count()
 
 
 def _with_start(spans: DataFrame, name: str) -> DataFrame:
