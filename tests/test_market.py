@@ -4,6 +4,7 @@ from collections import defaultdict
 from datetime import datetime, timedelta
 
 import numpy as np
+import pytest
 
 from tests.building import NAN, day, download, frame
 from tests.comparing import assert_matches_sql, assert_rows, run_sql
@@ -113,7 +114,9 @@ def test_groups_are_the_same_when_an_industry_spans_many_tiles(spark, medium_dir
     assert_matches_sql(result, research_sql.COMOVEMENT_GROUPS, medium_dir)
 
 
-def test_principal_factors_equal_a_dense_decomposition(spark, odd_dir):
+@pytest.mark.parametrize("dense_dates", [structure.MAX_DENSE_DATES, 0], ids=["direct", "iterative"])
+def test_principal_factors_equal_a_dense_decomposition(spark, odd_dir, monkeypatch, dense_dates):
+    monkeypatch.setattr(structure, "MAX_DENSE_DATES", dense_dates)
     returns = returns_by_symbol(odd_dir)
     dates = sorted({trade_date for own in returns.values() for trade_date in own})
     matrix = np.array([[own.get(when, NAN) for when in dates] for own in returns.values()])

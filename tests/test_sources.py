@@ -13,6 +13,7 @@ from tests.building import day, frame
 from tests.comparing import assert_rows
 from tickloom import session
 from tickloom.sources import filesystem
+from tickloom.sources.catalog import load, read_raw
 from tickloom.sources.files import FORMATS, append_new, read_table, store, write_table
 from tickloom.sources.versioned import VersionedTable
 
@@ -46,6 +47,13 @@ def test_a_malformed_record_fails_the_read(spark, tmp_path, file_format, content
         read_table(spark, f"{tmp_path}/table", file_format, "id int, name string").collect()
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_raw_tables_may_be_text_files(spark, odd_dir, tmp_path, file_format):
+    ticks, path = load(spark, odd_dir, "trade_ticks"), f"{tmp_path}/ticks.{file_format}"
+    write_table(ticks, path, file_format)
+    assert_rows(read_raw(spark, path, "trade_ticks"), ticks.collect())
+
+
 def test_text_formats_need_a_schema(spark, tmp_path):
     with pytest.raises(ValueError, match="schema"):
         read_table(spark, str(tmp_path), "csv")

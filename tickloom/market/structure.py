@@ -4,7 +4,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.mllib.linalg import SparseVector
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.matrices import to_matrix
@@ -12,23 +14,36 @@ from tickloom.ml.clustering import k_means
 from tickloom.ml.scaling import scale
 from tickloom.session import materialize, small_table
 
-# The date-by-date matrix is decomposed in one process. This many dates, some twenty years of
-# trading, make it 200 MB.
-MAX_DATES = 5_000
+# Squared singular values with their right singular vectors, largest first.
+Decomposition = list[tuple[float, np.ndarray]]
+
+# Up to this many dates, eight years of trading, the date-by-date matrix takes 32 MB at most.
+MAX_DENSE_DATES = 2_000
 SIGN_TIE_TOLERANCE = 1e-10
 
 
-def _date_products(series: DataFrame, days: np.ndarray) -> np.ndarray:
-    """The upper half of ``X'X``, where ``X`` has each symbol's centred returns as a row."""
+def _centred_series(returns: DataFrame) -> DataFrame:
+    """One ``series`` per symbol: its returns less their mean (``value``) by day (``key``)."""
+    symbol, value = Window.partitionBy("symbol"), F.col("daily_return")
+    # The mean of equal values can miss them by a last digit, which must not count as variation.
+    varies = F.min(value).over(symbol) < F.max(value).over(symbol)
+    cells = returns.select(
+        "symbol",
+        F.unix_date("trade_date").alias("key"),
+        F.when(varies, value - F.avg(value).over(symbol)).otherwise(0.0).alias("value"),
+    )
+    packed = cells.groupBy("symbol").agg(F.collect_list(F.struct("key", "value")).alias("series"))
+    return packed.select("series")
+
+
+def _decompose_directly(series: DataFrame, days: np.ndarray, k: int) -> Decomposition:
+    """One pass, in which tasks reduce their symbols to a date-by-date matrix of products."""
 
     def partial_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         products = np.zeros((len(days), len(days)))
         for batch in batches:
-            values = to_matrix(batch["series"], days)
-            # Shifting first makes a constant series exactly zero, which its mean alone may not.
-            values -= np.nanmax(values, axis=1, keepdims=True)
-            centred = np.nan_to_num(values - np.nanmean(values, axis=1, keepdims=True))
-            products += centred.T @ centred
+            values = np.nan_to_num(to_matrix(batch["series"], days))
+            products += values.T @ values
         cells = np.flatnonzero(np.triu(products))
         yield pa.record_batch({"cell": cells, "product": products.flat[cells]})
 
@@ -36,31 +51,40 @@ def _date_products(series: DataFrame, days: np.ndarray) -> np.ndarray:
     sums = partials.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()
     products = np.zeros((len(days), len(days)))
     products.flat[sums["cell"].to_numpy()] = sums["product"].to_numpy()
-    return products
+    squares, vectors = np.linalg.eigh(products, UPLO="U")
+    return list(zip(squares, vectors.T))[::-1][:k]
+
+
+def _decompose_iteratively(series: DataFrame, days: np.ndarray, k: int) -> Decomposition:
+    """MLlib's Lanczos solver, which takes any number of dates."""
+
+    def to_vector(row: Row) -> SparseVector:
+        keys, values = zip(*sorted(row.series))
+        return SparseVector(len(days), np.searchsorted(days, keys), values)
+
+    found = RowMatrix(series.rdd.map(to_vector), numCols=len(days)).computeSVD(k)
+    return list(zip(found.s.toArray() ** 2, found.V.toArray().T))
 
 
 def principal_factors(returns: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` daily series that explain most of the variation in all stocks' returns.
 
     They are the leading right singular vectors of the symbol-by-date matrix of centred returns,
-    signed so that the largest ``loading`` is positive. Tasks reduce their symbols to a date-by-date
-    matrix, so only the calendar decides the size of what is gathered and decomposed.
+    signed so that the largest ``loading`` is positive. That matrix stays distributed; only the
+    calendar decides the size of what is gathered.
     """
-    cell = F.struct(F.unix_date("trade_date").alias("key"), F.col("daily_return").alias("value"))
-    series = materialize(
-        returns.groupBy("symbol").agg(F.collect_list(cell).alias("series")).select("series")
-    )
-    dates = series.select(F.explode("series.key")).distinct()
-    days = np.sort([row[0] for row in dates.collect()])
-    if len(days) > MAX_DATES:
-        raise ValueError(f"returns span over {MAX_DATES} dates; extract factors period by period")
-
-    variances, vectors = np.linalg.eigh(_date_products(series, days), UPLO="U")
-    noise = variances.max(initial=0) * len(days) * np.finfo(float).eps
-    leading = np.flatnonzero(variances > noise)[::-1][:k]
+    series = materialize(_centred_series(returns))
+    dates = series.select(F.inline("series")).groupBy("key")
+    variation = dict(dates.agg(F.sum(F.col("value") ** 2)).collect())
+    days, total = np.array(sorted(variation)), sum(variation.values())
+    decompose = _decompose_directly if len(days) <= MAX_DENSE_DATES else _decompose_iteratively
+    found = decompose(series, days, k) if total > 0 else []
+
     rows = []
-    for component, index in enumerate(leading, start=1):
-        loadings, share = vectors[:, index], float(variances[index] / variances.sum())
+    for component, (square, loadings) in enumerate(found, start=1):
+        share = float(square / total)
+        if share <= len(days) * np.finfo(float).eps:
+            break
         largest = np.argmax(np.abs(loadings) >= np.abs(loadings).max() - SIGN_TIE_TOLERANCE)
         signed = loadings * np.sign(loadings[largest])
         rows += [(component, *entry, share) for entry in zip(days.tolist(), signed.tolist())]

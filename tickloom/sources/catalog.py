@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.sources.files import read_table
+from tickloom.sources.files import FORMATS, read_table
 
 SCHEMAS = {
     "trade_ticks": """
@@ -45,8 +45,12 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_raw(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """The Parquet data at ``path`` under the schema of the named raw table."""
-    return read_table(spark, path, schema=SCHEMAS[table])
+    """The data at ``path`` under the schema of the named raw table.
+
+    It is read as Parquet unless the path ends in ``.csv`` or ``.json``.
+    """
+    ending = path.rstrip("/").rpartition(".")[2]
+    return read_table(spark, path, ending if ending in FORMATS else "parquet", SCHEMAS[table])
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
