@@ -45,13 +45,18 @@ def valid_ticks(raw: DataFrame) -> DataFrame:
     return raw.where(_has_key() & is_positive("price"))
 
 
-def clean_ticks(raw: DataFrame, *extra: str) -> DataFrame:
-    """Each valid tick once, as ``seq``, ``symbol``, ``ts``, ``price`` and the ``extra`` columns.
+def each_trade(raw: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """Each valid tick once, as its ``seq`` and ``columns``; only those are shuffled.
 
     A replay equals its original in every column. Comparing whole rows therefore equals comparing
     ``seq``, and lets Spark use a hash aggregate that is spread evenly whatever symbol dominates.
     """
-    return valid_ticks(raw).select("seq", "symbol", "ts", "price", *extra).distinct()
+    return valid_ticks(raw).select("seq", *columns).distinct()
+
+
+def clean_ticks(raw: DataFrame, *extra: str) -> DataFrame:
+    """Each valid tick once, as ``seq``, ``symbol``, ``ts``, ``price`` and the ``extra`` columns."""
+    return each_trade(raw, "symbol", "ts", "price", *extra)
 
 
 def valid_quotes(raw: DataFrame) -> DataFrame:

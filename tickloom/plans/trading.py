@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.numeric import sum_or_zero
 from tickloom.jobs import bar_tables
 from tickloom.market import bars, execution, feed_quality
-from tickloom.market.ticks import JsonField, clean_ticks, to_ticks, trade_value
+from tickloom.market.ticks import JsonField, clean_ticks, each_trade, to_ticks, trade_value
 from tickloom.operators.cleaning import clip_outliers, impute
 from tickloom.operators.profiling import profile
 from tickloom.operators.summaries import histogram, pivot_table, summarize
@@ -130,19 +130,21 @@ def pivot_volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades by value in steps of 5,000 up to 200,000, with underflow and overflow."""
-    counts = histogram(_trades(spark, data_dir), trade_value(), low=0, high=200_000, bins=40)
+    values = each_trade(load(spark, data_dir, "trade_ticks"), trade_value().alias("trade_value"))
+    counts = histogram(values, "trade_value", low=0, high=200_000, bins=40)
     return counts.withColumnRenamed("n_rows", "n_ticks")
 
 
 def clip_trade_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trade's volume clamped to the exact 1% and 99% quantiles of its symbol."""
-    sizes = materialize(_trades(spark, data_dir).select("seq", "symbol", "volume"))
+    sizes = materialize(each_trade(load(spark, data_dir, "trade_ticks"), "symbol", "volume"))
     return clip_outliers(sizes, "volume", by=["symbol"]).drop("lower_bound", "upper_bound")
 
 
 def approx_clip_trade_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trade's value clamped to sketched 1% and 99% quantiles of its symbol."""
-    values = _trades(spark, data_dir).select("seq", "symbol", trade_value().alias("trade_value"))
+    ticks = load(spark, data_dir, "trade_ticks")
+    values = each_trade(ticks, "symbol", trade_value().alias("trade_value"))
     return clip_outliers(materialize(values), "trade_value", by=["symbol"], exact=False)
 
 
