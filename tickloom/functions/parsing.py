@@ -6,6 +6,7 @@ Spark's own casts are too forgiving for raw exports: they take ``1e3``, ``NaN``
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import ColumnOrName, to_column
 from tickloom.functions.numeric import finite
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -43,15 +44,33 @@ def parse_number(text: Column) -> Column:
     return _if_matches(text, pattern, finite(text.try_cast("double")))
 
 
+def _is_one_element(text: Column) -> Column:
+    """Whether the text, put in brackets, opens an array of exactly one value."""
+    return F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+
+
+def parse_json(text: ColumnOrName) -> Column:
+    """A variant from text that is exactly one well-formed JSON value without repeated keys.
+
+    Spark's parsers ignore whatever follows a whole value. Nothing but white space can follow one
+    both inside an array of one element and inside an object, so the text is tried in both.
+    """
+    text = to_column(text)
+    fits_object = F.json_object_keys(F.concat(F.lit('{"body":'), text, F.lit("}"))).isNotNull()
+    return F.when(_is_one_element(text) & fits_object, F.try_parse_json(text))
+
+
 def parse_json_object(text: Column, fields: str) -> Column:
     """A struct of ``fields`` (in DDL) from text that is exactly one well-formed JSON object.
 
     ``from_json`` keeps the start of a cut-off document and ignores whatever follows a whole one.
-    The text is therefore nested in an envelope whose last field is reached only if all is well.
+    The text is therefore nested in an envelope whose last field is reached only if all is well,
+    and is counted as an array element, which shows members that it would add to the envelope.
     """
     envelope = F.from_json(
         F.concat(F.lit('[{"body":'), text, F.lit(',"whole":true}]')),
         f"array<struct<body: struct<{fields}>, whole: boolean>>",
         STRICT_JSON,
     )
-    return F.get(F.filter(envelope, lambda entry: entry["whole"]), 0)["body"]
+    body = F.get(F.filter(envelope, lambda entry: entry["whole"]), 0)["body"]
+    return F.when(_is_one_element(text), body)
