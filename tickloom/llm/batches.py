@@ -102,3 +102,13 @@ def match_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     other = unused_name()
     listed = sized(ids.select(F.col("doc_id").alias(other)))
     return docs.join(listed, F.col("doc_id") == F.col(other), how)
+
+
+def keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Let ``step`` drop rows and change ``text``, while all other columns come back untouched.
+
+    The step sees only ``doc_id`` and ``text``, so the columns that it adds can clash with none.
+    """
+    row = unused_name()
+    result = step(docs.select("doc_id", "text", F.struct("*").alias(row)))
+    return result.select(F.col(row).withField("text", F.col("text")).alias(row)).select(f"{row}.*")

@@ -2,7 +2,9 @@
 
 One dictionary is built from good text and one from bad. A text is compressed in blocks, each on
 its own: in one piece a long text would soon refer only to itself, and the dictionaries would stop
-mattering. The difference of the two sizes over their sum is calibrated to a probability.
+mattering. The difference of the two sizes per byte of text is calibrated to a probability. The
+curve also allows for how well the text compresses at all, since no dictionary can do much for one
+word repeated a thousand times.
 """
 
 from collections.abc import Sequence
@@ -11,93 +13,93 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import Columns, add_columns, once_per_worker, whole_text
 from tickloom.llm.training import Calibration, labelled_sample
 
-BLOCK_BYTES = 512
+BLOCK_BYTES = 1024
 LEVEL = 3
-# One sampled document in this many calibrates the score and stays out of the dictionaries.
-CALIBRATION_SHARE = 2
+MEASURES = ("size_difference", "compression_ratio")
 
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """The two dictionaries, and the curve from their size difference to a probability."""
+    """The two dictionaries, and the curve from their measures to a probability."""
 
     good: bytes
     bad: bytes
     calibration: Calibration
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add each whole text's ``size_difference`` and its ``score``, the chance that it is good.
+        """Add the ``MEASURES`` of each whole text and its ``score``, the chance that it is good.
 
         Every row is scored on its own, without a shuffle, so repeated rows and ties score alike.
-        A null or empty text has a difference of 0. Columns of the same names are replaced.
+        A null or empty text measures 0. Columns of the same names are replaced.
         """
-        measured = _with_size_difference(docs, self.good, self.bad)
-        return measured.withColumn("score", self.calibration.probability(F.col("size_difference")))
+        score = self.calibration.probability(*map(F.col, MEASURES))
+        return _with_measures(docs, self.good, self.bad).withColumn("score", score)
 
 
 def fit_compression_classifier(
     docs: DataFrame,
     labels: DataFrame,
     dictionary_bytes: int = 64 * 1024,
-    max_documents: int = 8_000,
-    max_bytes: int = 32 * 1024 * 1024,
+    max_documents: int = 5_000,
+    max_bytes: int = 16 * 1024 * 1024,
 ) -> CompressionClassifier:
     """Learn from the documents whose ``label`` in ``labels`` is 1 (good) or 0 (bad).
 
-    It fits on a sample of at most ``max_documents`` whole texts and ``max_bytes`` in all. A class
-    without text gets an empty dictionary, and without any label every score is 0.5.
+    It fits on a sample of at most ``max_documents`` whole texts and ``max_bytes`` in all. For the
+    calibration, each half of it is measured with dictionaries of the other half. A class without
+    text gets an empty dictionary, and without any label every score is 0.5.
     """
+    # Halving by the text keeps all copies of one on the same side.
+    half = F.pmod(F.xxhash64("text"), F.lit(2)).alias("half")
     sample = labelled_sample(docs, labels, max_documents, max_bytes)
-    # Splitting on the text keeps all copies of one on the same side.
-    calibrates = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_SHARE)) == 0
-    examples = sample.where(~calibrates).select(F.xxhash64("text"), "label", "text").distinct()
-    rows = sorted(examples.collect())
-    good, bad = (
-        _dictionary([text.encode() for _, label, text in rows if label == wanted], dictionary_bytes)
-        for wanted in (1, 0)
-    )
-    measured = _with_size_difference(sample.where(calibrates), good, bad)
-    points = np.array(sorted(measured.select("size_difference", "label").collect())).reshape(-1, 2)
-    return CompressionClassifier(good, bad, Calibration.fit(*points.T))
+    rows = sorted(set(sample.select(F.xxhash64("text"), half, "label", "text").collect()))
+    points = []
+    for side in (0, 1):
+        others = _dictionaries([row for row in rows if row.half != side], dictionary_bytes)
+        measured = _with_measures(sample.where(half == side), *others)
+        points += measured.select("label", *MEASURES).collect()
+    calibration = Calibration.fit(*np.array(sorted(points)).reshape(-1, 1 + len(MEASURES)).T)
+    return CompressionClassifier(*_dictionaries(rows, dictionary_bytes), calibration)
 
 
 def _blocks(text: bytes) -> list[bytes]:
     return [text[start : start + BLOCK_BYTES] for start in range(0, len(text), BLOCK_BYTES)]
 
 
-def _dictionary(texts: Sequence[bytes], size: int) -> bytes:
-    """A trained dictionary, or the texts themselves where they are too few to train one."""
-    blocks = [block for text in texts for block in _blocks(text)]
-    try:
-        return zstandard.train_dictionary(size, blocks, k=200, d=8, level=LEVEL).as_bytes()
-    except zstandard.ZstdError:
-        return b"".join(blocks)[-size:]
+def _dictionaries(rows: Sequence[Row], size: int) -> list[bytes]:
+    """The good and the bad dictionary. Texts that are too few to train one serve as it."""
+    dictionaries = []
+    for label in (1, 0):
+        blocks = [b for row in rows if row.label == label for b in _blocks(row.text.encode())]
+        try:
+            content = zstandard.train_dictionary(size, blocks, k=200, d=8, level=LEVEL).as_bytes()
+        except zstandard.ZstdError:
+            content = b"".join(blocks)[-size:]
+        dictionaries.append(content)
+    return dictionaries
 
 
 def _compressors(*dictionaries: bytes) -> list[zstandard.ZstdCompressor]:
-    return [
-        zstandard.ZstdCompressor(
-            LEVEL, zstandard.ZstdCompressionDict(content), write_dict_id=False
-        )
-        for content in dictionaries
-    ]
+    prepared = map(zstandard.ZstdCompressionDict, dictionaries)
+    return [zstandard.ZstdCompressor(LEVEL, content, write_dict_id=False) for content in prepared]
 
 
-def _with_size_difference(docs: DataFrame, good: bytes, bad: bytes) -> DataFrame:
+def _with_measures(docs: DataFrame, good: bytes, bad: bytes) -> DataFrame:
     compressors = once_per_worker(docs.sparkSession, _compressors, good, bad)
 
     def measure(texts: pa.Array) -> Columns:
         blocked = [_blocks(text) for text in texts.cast(pa.large_binary()).to_pylist()]
+        raw = np.maximum([sum(map(len, blocks)) for blocks in blocked], 1)
         with_good, with_bad = (
-            np.array([sum(map(len, map(compressor.compress, blocks))) for blocks in blocked])
+            np.array([sum(map(len, map(compressor.compress, blocks))) for blocks in blocked]) / raw
             for compressor in compressors()
         )
-        return [(with_bad - with_good) / np.maximum(with_bad + with_good, 1)]
+        return [with_bad - with_good, (with_bad + with_good) / 2]
 
-    return add_columns(docs, measure, [whole_text()], "size_difference double")
+    return add_columns(docs, measure, [whole_text()], ", ".join(f"{m} double" for m in MEASURES))

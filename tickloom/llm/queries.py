@@ -5,9 +5,16 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.byte_bpe import ByteBpe
 from tickloom.llm.compression_classifier import fit_compression_classifier
+from tickloom.llm.minmax_hash import Similarity
+from tickloom.llm.near_duplicates import near_duplicate_classes
+from tickloom.llm.neighbours import nearest_neighbours
+from tickloom.llm.packing import pack_documents
 from tickloom.llm.quality_rules import apply_quality_rules, fit_line_labeller
 from tickloom.llm.sharding import SlotMap, assign_shards, plan_shards, with_positions
+from tickloom.llm.substring_dedup import remove_repeated_passages
 from tickloom.llm.tables import load, load_training_labels, vocabulary_path
+from tickloom.llm.tokenizing import with_token_ids
+from tickloom.llm.toxicity import fit_toxicity_classifier
 from tickloom.llm.training import is_held_out
 from tickloom.session import materialize, new_folder
 
@@ -77,3 +84,38 @@ def line_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
         "kept",
         "content_share",
     )
+
+
+def nnls_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of all documents in sequences of 2,048 tokens, with a checksum of their ids."""
+    docs, path = load(spark, data_dir, "documents"), vocabulary_path("word_bpe_49k.json")
+    pieces = pack_documents(with_token_ids(docs, path, end_id=1, by_word=True))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def minmax_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, at 85% similarity of three-word shingles."""
+    return near_duplicate_classes(load(spark, data_dir, "documents"), Similarity(3, 85))
+
+
+def kneser_ney_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, from language models of toxic and ordinary text."""
+    docs = load(spark, data_dir, "documents")
+    classifier = fit_toxicity_classifier(docs, load_training_labels(spark, data_dir, "toxic"))
+    return _verdicts(classifier.score(docs), 0.5, "ordinary_log_likelihood", "toxic_log_likelihood")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses with all repeats of 35 words; a digest of the rest."""
+    cut = remove_repeated_passages(load(spark, data_dir, "documents").select("doc_id", "text"))
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\x09-\x0D]", " "))
+    return cut.select("doc_id", "n_words", "n_removed", _sha256(kept).alias("kept_sha256"))
+
+
+def multiprobe_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings by cosine, for each one whose id is divisible by 50."""
+    vectors = load(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)

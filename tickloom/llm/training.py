@@ -55,38 +55,39 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Calibration:
-    """Platt's logistic curve from a raw margin to the probability of label 1."""
+    """Platt's logistic curve from raw margins to the probability of label 1, and its mean loss."""
 
-    slope: float
+    slopes: tuple[float, ...]
     intercept: float
-    loss: float
+    loss: float = 0.0
 
     @classmethod
-    def fit(cls, margins: np.ndarray, labels: np.ndarray) -> "Calibration":
+    def fit(cls, labels: np.ndarray, *margins: np.ndarray) -> "Calibration":
         """Fit by damped Newton steps. Softened targets keep it finite on separable classes."""
         if not len(labels):
-            return cls(0.0, 0.0, 0.0)
-        ones = labels.sum()
+            return cls((0.0,) * len(margins), 0.0)
+        ones, raw = labels.sum(), np.column_stack(margins)
         targets = np.where(labels == 1, (ones + 1) / (ones + 2), 1 / (len(labels) - ones + 2))
-        centre, spread = margins.mean(), margins.std() if np.ptp(margins) else 1.0
-        inputs = np.column_stack([(margins - centre) / spread, np.ones(len(margins))])
+        centres, spreads = raw.mean(axis=0), np.where(np.ptp(raw, axis=0), raw.std(axis=0), 1)
+        inputs = np.column_stack([(raw - centres) / spreads, np.ones(len(raw))])
 
         def loss(weights: np.ndarray) -> float:
             logits = inputs @ weights
             return float(np.mean(np.logaddexp(0, logits) - targets * logits))
 
-        weights = np.zeros(2)
+        weights = np.zeros(inputs.shape[1])
         for _ in range(NEWTON_STEPS):
             fitted = _sigmoid(inputs @ weights)
-            curvature = (inputs.T * (fitted * (1 - fitted))) @ inputs + 1e-9 * np.eye(2)
+            curvature = (inputs.T * (fitted * (1 - fitted))) @ inputs + 1e-9 * np.eye(len(weights))
             step = np.linalg.solve(curvature, inputs.T @ (targets - fitted))
             while loss(weights + step) > loss(weights):
                 step /= 2
             weights += step
             if np.abs(step).max() < 1e-9:
                 break
-        slope = weights[0] / spread
-        return cls(float(slope), float(weights[1] - slope * centre), loss(weights))
+        slopes = weights[:-1] / spreads
+        return cls(tuple(slopes.tolist()), float(weights[-1] - slopes @ centres), loss(weights))
 
-    def probability(self, margin: Column) -> Column:
-        return 1 / (1 + F.exp(-(margin * self.slope + self.intercept)))
+    def probability(self, *margins: Column) -> Column:
+        terms = [margin * slope for margin, slope in zip(margins, self.slopes, strict=True)]
+        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
