@@ -66,7 +66,7 @@ def map_batches(df: DataFrame, function: Callable[..., Columns], schema: str) ->
 def map_groups(
     df: DataFrame, by: Sequence[str], function: Callable[..., Columns], schema: str
 ) -> DataFrame:
-    """Like :func:`map_batches` for whole groups without their keys. The caller bounds the groups."""
+    """Like :func:`map_batches` for whole groups, without keys. The caller bounds their size."""
     assemble = _assembler(schema)
 
     def apply(group: pa.Table) -> pa.Table:

@@ -118,12 +118,15 @@ class _TextEncoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         data, offsets = raw_bytes(texts)
         is_cut = _sure_cuts(data)
+        # What follows the last byte of a text belongs to another.
+        is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = from_raw_bytes(data, cuts).dictionary_encode()
         distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
         packed = pa.array(list(map(self._chunks.__getitem__, distinct)), pa.large_binary())
-        ids, ends = raw_bytes(concatenate_by(packed, chunks.indices, np.searchsorted(cuts, offsets)))
+        bounds = np.searchsorted(cuts, offsets)
+        ids, ends = raw_bytes(concatenate_by(packed, chunks.indices, bounds))
         return pa.ListArray.from_arrays(ends // 4, ids.view(np.int32))
 
     def _encode_chunk(self, chunk: bytes) -> bytes:

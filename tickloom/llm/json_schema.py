@@ -1,4 +1,4 @@
-"""Checking JSON values against a JSON Schema, and writing them canonically, in column expressions."""
+"""Column expressions that check JSON values against a JSON Schema and write them canonically."""
 
 import json
 from collections.abc import Iterator, Mapping
@@ -27,8 +27,13 @@ KEYWORDS = {
 
 
 def canonical_json(value: Column) -> Column:
-    """A parsed value as text without white space, with sorted keys and one spelling per string."""
-    return F.to_json(value)
+    """A parsed value, or a struct of them, as JSON without white space and with nulls spelled out.
+
+    Parsed objects have sorted keys, strings have one escaping and numbers no trailing zeros. A
+    number written with an exponent keeps one below 0.001 and from ten million.
+    """
+    text = F.to_json(value, {"ignoreNullFields": "false"})
+    return F.regexp_replace(text, r'("(?:[^"\\]++|\\.)*+")|\.0(?!\d)', "$1")
 
 
 def violations(value: Column, schema: Mapping, path: str = "$") -> Column:

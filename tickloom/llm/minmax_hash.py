@@ -106,4 +106,6 @@ def exact_links(texts: pa.Array, similarity: Similarity) -> np.ndarray:
         holds = np.zeros((size, columns[part][-1] - first + 1), np.float32)
         holds[owners[part], columns[part] - first] = 1
         common += (holds @ holds.T).astype(np.int64)
-    return 100 * common >= similarity.min_percent * (set_sizes[:, None] + set_sizes - common)
+    np.fill_diagonal(common, set_sizes)
+    union = np.maximum(set_sizes[:, None] + set_sizes - common, 1)
+    return 100 * common >= similarity.min_percent * union

@@ -12,7 +12,6 @@ count once, other columns are ignored, and empty tables give an empty result.
 
 import logging
 from bisect import bisect_left
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import ceil_quotient, is_finite
-from tickloom.llm.batches import Columns, map_batches, map_groups
+from tickloom.llm.batches import Columns, add_columns, map_groups
 from tickloom.llm.multiprobe import HashTables
 from tickloom.llm.words import offsets_of, ranges
 from tickloom.operators.lookup import LookupTable
@@ -63,33 +62,30 @@ def nearest_neighbours(
     """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     The score is the cosine in double precision, and ties go to the lesser id. A vector with the
-    query's own id is not its neighbour.
+    query's own id is not its neighbour. A query whose probes meet fewer than ``k`` vectors is
+    compared with all of them.
     """
-    spark, (dimension, n_rows) = vectors.sparkSession, _commonest_length(vectors)
+    dimension, n_rows = _commonest_length(vectors)
     if not n_rows:
-        return small_table(spark, [], NEIGHBOURS)
+        return small_table(vectors.sparkSession, [], NEIGHBOURS)
+    asking = _usable(queries, dimension)
     indexed = materialize(_first_copies(_usable(vectors, dimension), k + 1))
     tables = tune_tables(indexed, dimension, k, search)
-    tile_values = TILE_VALUES.get(spark)
     # Segments are half a tile on average, so that only the crowded ones are cut.
-    n_segments = -(-2 * n_rows * dimension // tile_values)
-    entries = _entries(indexed, tables, n_segments, is_query=False).union(
-        _entries(_usable(queries, dimension), tables, n_segments, is_query=True)
-    )
-    tiles = _tiles(entries, tile_values)
-    found = map_groups(tiles, ["segment", "tile"], lambda *tile: _search_tile(*tile, k), PAIRS)
-    return _ranked(found, k)
+    n_segments = -(-2 * n_rows * dimension // TILE_VALUES.get(vectors.sparkSession))
+    found = materialize(_search(asking, indexed, tables, k, n_segments))
+    served = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    lonely = materialize(asking.join(served, "vec_id", "anti"))
+    if lonely.isEmpty():
+        return found
+    return _ranked(found.union(_search(lonely, indexed, _one_bucket(dimension), k)), k)
 
 
-def exact_neighbours(
-    queries: DataFrame, vectors: DataFrame, k: int = 5, max_queries: int = 10_000
-) -> DataFrame:
-    """The same result by brute force, to measure recall. It refuses more than ``max_queries``."""
+def exact_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 5) -> DataFrame:
+    """The same result from comparing blocks of the queries with all vectors, to measure recall."""
     dimension, _ = _commonest_length(vectors)
-    asked = _usable(queries, dimension).limit(max_queries + 1).toArrow()
-    if len(asked) > max_queries:
-        raise ValueError(f"brute force is for up to {max_queries} queries at a time")
-    return _brute_force(asked, _usable(vectors, dimension).distinct(), k)
+    asking, stored = _usable(queries, dimension), _usable(vectors, dimension)
+    return _search(asking, stored, _one_bucket(dimension), k)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -101,14 +97,13 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
 
 def tune_tables(vectors: DataFrame, dimension: int, k: int, search: Search) -> HashTables:
     """The tables that :class:`Search` describes, for usable vectors of one dimension."""
-    sample = vectors.orderBy(F.xxhash64("vec_id")).limit(search.tuning_rows).toArrow()
-    truth = materialize(_brute_force(sample, vectors, k))
-    pairs = vectors.join(F.broadcast(truth), "vec_id").dropDuplicates(["query_id", "vec_id"])
-    pairs = pairs.toArrow()
+    sample = materialize(vectors.orderBy(F.xxhash64("vec_id")).limit(search.tuning_rows))
+    truth = _search(sample, vectors, _one_bucket(dimension), k)
+    asked = materialize(truth.join(F.broadcast(sample.toDF("query_id", "query")), "query_id"))
+    pairs = vectors.join(F.broadcast(asked), "vec_id").limit(k * search.tuning_rows).toArrow()
     if not len(pairs):
-        return HashTables(dimension, 1, 1, np.inf, 1)
-    asking = sample.take(pc.index_in(pairs["query_id"], sample["vec_id"]))
-    ours, theirs = (_units(_matrix(table["embedding"])) for table in (asking, pairs))
+        return _one_bucket(dimension)
+    ours, theirs = (_units(_matrix(pairs[side])) for side in ("query", "embedding"))
     distance = np.quantile(np.linalg.norm(ours - theirs, axis=1), 0.9)
     width = CELL_PER_DISTANCE * max(distance, MIN_DISTANCE)
 
@@ -126,6 +121,19 @@ def tune_tables(vectors: DataFrame, dimension: int, k: int, search: Search) -> H
     return tables_of(n_projections)
 
 
+def _one_bucket(dimension: int) -> HashTables:
+    return HashTables(dimension, n_tables=1, n_projections=1, width=np.inf, n_probes=1)
+
+
+def _search(
+    queries: DataFrame, vectors: DataFrame, tables: HashTables, k: int, n_segments: int = 1
+) -> DataFrame:
+    stored = _entries(vectors, tables, n_segments, is_query=False)
+    tiles = _tiles(stored.union(_entries(queries, tables, n_segments, is_query=True)))
+    found = map_groups(tiles, ["segment", "tile"], lambda *tile: _search_tile(*tile, k), PAIRS)
+    return _ranked(found, k)
+
+
 def _is_valid() -> Column:
     has_direction = F.forall("embedding", is_finite) & F.exists("embedding", lambda x: x != 0)
     return F.col("vec_id").isNotNull() & has_direction
@@ -139,13 +147,14 @@ def _commonest_length(vectors: DataFrame) -> tuple[int, int]:
 
 def _usable(vectors: DataFrame, dimension: int) -> DataFrame:
     valid = vectors.where(_is_valid() & (F.size("embedding") == dimension))
-    return valid.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    typed = valid.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+    return typed.distinct()
 
 
 def _first_copies(vectors: DataFrame, n: int) -> DataFrame:
     """Equal vectors tie for every query, so only the ``n`` least of their ids can be returned."""
     number = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    return vectors.distinct().withColumn("copy", number).where(F.col("copy") <= n).drop("copy")
+    return vectors.withColumn("copy", number).where(F.col("copy") <= n).drop("copy")
 
 
 def _ranked(pairs: DataFrame, k: int) -> DataFrame:
@@ -159,12 +168,13 @@ def _entries(vectors: DataFrame, tables: HashTables, n_segments: int, is_query:
     find_keys = tables.probes if is_query else tables.buckets
 
     def visits(units: np.ndarray) -> pa.Array:
-        found = [find_keys(units, table).reshape(len(units), -1) for table in range(tables.n_tables)]
-        segments = np.hstack([n * n_segments + keys % n_segments for n, keys in enumerate(found)])
-        order = np.argsort(segments, axis=1, kind="stable")
-        segments, keys = (np.take_along_axis(x, order, axis=1) for x in (segments, np.hstack(found)))
-        is_first = np.diff(segments, axis=1, prepend=-1) > 0
-        lists = pa.ListArray.from_arrays(np.append(np.flatnonzero(is_first), keys.size), keys.ravel())
+        numbers = np.arange(tables.n_tables)
+        keys = np.column_stack([find_keys(units, table) for table in numbers.tolist()])
+        segments = keys % n_segments + n_segments * numbers.repeat(keys.shape[1] // len(numbers))
+        keys = np.take_along_axis(keys, np.argsort(segments, kind="stable"), axis=1).ravel()
+        segments.sort()
+        is_first = np.diff(segments, prepend=-1) > 0
+        lists = pa.ListArray.from_arrays(np.append(np.flatnonzero(is_first), len(keys)), keys)
         pairs = pa.StructArray.from_arrays([segments[is_first], lists], ["segment", "keys"])
         return pa.ListArray.from_arrays(offsets_of(is_first.sum(axis=1)), pairs)
 
@@ -178,10 +188,10 @@ def _entries(vectors: DataFrame, tables: HashTables, n_segments: int, is_query:
     )
 
 
-def _tiles(entries: DataFrame, tile_values: int) -> DataFrame:
+def _tiles(entries: DataFrame) -> DataFrame:
     """Cut the vectors and the queries of crowded segments into blocks, and let all blocks meet."""
     values = F.size("embedding") + F.size("keys")
-    is_query = F.col("is_query")
+    is_query, tile_values = F.col("is_query"), TILE_VALUES.get(entries.sparkSession)
     blocks = entries.groupBy("segment").agg(
         ceil_quotient(F.sum(F.when(is_query, values)), tile_values).alias("query_blocks"),
         ceil_quotient(F.sum(F.when(~is_query, values)), tile_values).alias("vector_blocks"),
@@ -219,7 +229,8 @@ class _Candidates:
         """The ``k`` best as ``PAIRS``."""
         among = among[self._ids[among] != query_id]
         lengths = self._norms[among] * _norms(query[None])
-        rough = self._rows[among] @ query / lengths
+        is_most = 4 * len(among) > len(self._rows)
+        rough = ((self._rows @ query)[among] if is_most else self._rows[among] @ query) / lengths
         close = rough >= np.sort(rough)[-k:].min(initial=np.inf) - ROUNDING_MARGIN
         # A matrix product rounds a row by its position. Summed alone, equal vectors tie exactly.
         scores = (self._rows[among[close]] * query).sum(axis=1) / lengths[close]
@@ -228,11 +239,6 @@ class _Candidates:
         return [np.full(len(best), query_id), ids[best], scores[best]]
 
 
-def _stacked(parts: Iterator[Columns]) -> Columns:
-    empty = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
-    return [np.concatenate(column) for column in zip(empty, *parts, strict=True)]
-
-
 def _search_tile(
     is_query: pa.Array, ids: pa.Array, embeddings: pa.Array, keys: pa.Array, k: int
 ) -> Columns:
@@ -246,16 +252,5 @@ def _search_tile(
         starts, stops = (np.searchsorted(buckets, probes, side) for side in ("left", "right"))
         return candidates.nearest(ids[query], rows[query], ranges(starts, stops - starts), k)
 
-    return _stacked(map(answer, np.flatnonzero(asks)))
-
-
-def _brute_force(queries: pa.Table, vectors: DataFrame, k: int) -> DataFrame:
-    if not len(queries):
-        return small_table(vectors.sparkSession, [], NEIGHBOURS)
-    asked = list(zip(queries["vec_id"].to_numpy(), _matrix(queries["embedding"]), strict=True))
-
-    def scan(ids: pa.Array, embeddings: pa.Array) -> Columns:
-        candidates, every = _Candidates(ids.to_numpy(), _matrix(embeddings)), np.arange(len(ids))
-        return _stacked(candidates.nearest(*query, every, k) for query in asked)
-
-    return _ranked(map_batches(vectors, scan, PAIRS), k)
+    nothing = [ids[:0], ids[:0], np.zeros(0)]
+    return [np.concatenate(column) for column in zip(nothing, *map(answer, np.flatnonzero(asks)))]

@@ -19,7 +19,9 @@ PIECE = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "id
 SLOTS = ", ".join(f"{name} long" for name in Slot._fields)
 
 
-def pack_documents(tokenized: DataFrame, window: int = 2048, max_padding: float = 0.01) -> DataFrame:
+def pack_documents(
+    tokenized: DataFrame, window: int = 2048, max_padding: float = 0.01
+) -> DataFrame:
     """Cut the binary ``ids`` of each ``doc_id`` into pieces and place them in sequences.
 
     Each piece has its ``start`` among the ``doc_tokens`` of its document, its ``length``, its
@@ -56,7 +58,8 @@ def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("parts", F.lit(b""), lambda ids, part: F.concat(ids, part["ids"]))
     padding = F.lit(pad_id.to_bytes(ID_BYTES, "little"))
-    return pieces.groupBy("sequence_id").agg(parts.alias("parts")).select(
+    sequences = pieces.groupBy("sequence_id").agg(parts.alias("parts"))
+    return sequences.select(
         "sequence_id",
         F.rpad(joined, window * ID_BYTES, padding).alias("ids"),
         F.col("parts.doc_id").alias("doc_ids"),

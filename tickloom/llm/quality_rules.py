@@ -34,7 +34,7 @@ RULE_WEIGHTS = {
     "constant": 0.0,
     "log_words": 0.7,
     "ends_sentence": 1.0,
-    "symbols_per_word": -6.0,
+    "symbols_per_word": -12.0,
     "exclamations_per_word": -4.0,
     "capital_share": -5.0,
     "digit_share": -5.0,

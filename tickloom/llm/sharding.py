@@ -136,7 +136,7 @@ def _loads(owners: Sequence[int | None], sizes: Sequence[int], n_shards: int) ->
 
 
 def _place_homeless(owners: Sequence[int | None], sizes: Sequence[int], n_shards: int) -> list[int]:
-    """Give each slot without a shard one. Empty slots are dealt in turn, to share future records."""
+    """Give every slot a shard. Empty slots are dealt in turn, to spread future records."""
     placed = list(owners)
     lightest = sorted((load, shard) for shard, load in enumerate(_loads(owners, sizes, n_shards)))
     homeless = [slot for slot, shard in enumerate(owners) if shard is None]

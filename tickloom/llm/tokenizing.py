@@ -33,8 +33,8 @@ def with_token_ids(
     kind = _WordTokenizer if by_word else _TextTokenizer
     tokenizer = once_per_worker(docs.sparkSession, kind, _whole_text_settings(path))
     ending = np.array([] if end_id is None else [end_id], ID_TYPE).tobytes()
-    tokenized = add_columns(docs, lambda texts: [tokenizer().ids(texts)], [whole_text()], "ids binary")
-    return tokenized.withColumn("ids", F.concat("ids", F.lit(ending)))
+    bare = add_columns(docs, lambda texts: [tokenizer().ids(texts)], [whole_text()], "ids binary")
+    return bare.withColumn("ids", F.concat("ids", F.lit(ending)))
 
 
 def _whole_text_settings(path: str) -> str:

@@ -33,8 +33,8 @@ def link_tool_calls(log: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
 
     Faulty events stay, marked ``missing_id``, ``duplicate_id``, ``unknown_tool``,
     ``malformed_arguments``, with a broken rule of the schema, ``cyclic_dependency``,
-    ``unmet_dependency`` or ``no_result``. Only an id's first call and first result are linked; other
-    results stay where they arrived, as ``orphan_result`` or ``duplicate_result``.
+    ``unmet_dependency`` or ``no_result``. Only an id's first call and first result are linked;
+    other results stay where they arrived, as ``orphan_result`` or ``duplicate_result``.
 
     Repeated rows count once. Null turns come first, tied turns are ordered by a hash of their
     content, and rows without ``conv_id`` are one conversation. Other nulls are written as JSON
@@ -68,8 +68,8 @@ def transcripts(events: DataFrame, max_events: int = 1000) -> DataFrame:
 
 
 def _distinct_messages(log: DataFrame) -> DataFrame:
-    absent = {name: F.lit(None) for name in ("tool_calls", "tool_call_id") if name not in log.columns}
-    messages = log.withColumns(absent).select(
+    absent = {"tool_calls", "tool_call_id"} - set(log.columns)
+    messages = log.withColumns(dict.fromkeys(absent, F.lit(None))).select(
         "conv_id",
         "turn",
         "role",
@@ -103,10 +103,11 @@ def _topological_order(calls: Column) -> Column:
         )
 
     def release(state: Column, _: Column) -> Column:
+        released = state["released"]
         waiting = F.transform(
-            state["waiting"], lambda x: entry(x["call"], F.array_except(x["awaited"], state["released"]))
+            state["waiting"], lambda x: entry(x["call"], F.array_except(x["awaited"], released))
         )
-        return F.when(F.size(state["released"]) > 0, progress(state["done"], waiting)).otherwise(state)
+        return F.when(F.size(released) > 0, progress(state["done"], waiting)).otherwise(state)
 
     entries = F.transform(calls, lambda x: entry(x, F.array_intersect(x["depends_on"], local_ids)))
     start = progress(F.slice(entries, 1, 0), entries)
@@ -116,23 +117,25 @@ def _topological_order(calls: Column) -> Column:
 def _ordered_calls(messages: DataFrame) -> DataFrame:
     ordered = F.posexplode(_topological_order(F.col("tool_calls"))).alias("step", "entry")
     calling = messages.where(F.size("tool_calls") > 0).select("conv_id", "turn", "message", ordered)
+    needs = F.sort_array(F.array_distinct(F.array_compact("entry.call.depends_on")))
     return calling.withColumn("is_result", F.lit(False)).select(
         "conv_id",
         *PLACE,
         F.col("entry.call.id").alias("call_id"),
         "entry.call.name",
         "entry.call.arguments",
-        F.sort_array(F.array_distinct(F.array_compact("entry.call.depends_on"))).alias("depends_on"),
+        needs.alias("depends_on"),
         (F.size("entry.awaited") > 0).alias("is_cyclic"),
     )
 
 
 def _first_per_id(rows: DataFrame, name: str) -> DataFrame:
-    return rows.dropna(subset="call_id").groupBy(_link_key()).agg(F.min(F.struct(*PLACE)).alias(name))
+    ids = rows.dropna(subset="call_id").groupBy(_link_key())
+    return ids.agg(F.min(F.struct(*PLACE)).alias(name))
 
 
 def _link_key() -> Column:
-    """What a call and its result have in common. As a struct it also matches on a null ``conv_id``."""
+    """What a call and its result share. As a struct it also matches on a null ``conv_id``."""
     return F.struct("conv_id", "call_id").alias("link")
 
 
@@ -163,7 +166,7 @@ def _events(rows: DataFrame, kind: str, problems: Column, **members: ColumnOrNam
         *PLACE,
         F.lit(kind).alias("kind"),
         "call_id",
-        F.to_json(record, {"ignoreNullFields": "false"}).alias("json"),
+        canonical_json(record).alias("json"),
         problems.alias("problems"),
     )
 
@@ -173,8 +176,8 @@ def _message_events(messages: DataFrame) -> DataFrame:
 
 
 def _call_events(calls: DataFrame, links: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    rows, parsed = _linked(calls, links).withColumn("parsed", parse_json("arguments")), F.col("parsed")
-    is_first = F.col("first_call") == F.struct(*PLACE)
+    rows = _linked(calls, links).withColumn("parsed", parse_json("arguments"))
+    parsed, is_first = F.col("parsed"), F.col("first_call") == F.struct(*PLACE)
     faults = _labels(
         missing_id=F.col("call_id").isNull(),
         duplicate_id=~is_first,

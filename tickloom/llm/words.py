@@ -85,7 +85,10 @@ def is_space(data: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``i`` is ``data[starts[i]:ends[i]]``; text ``t`` has words ``bounds[t]:bounds[t + 1]``."""
+    """Word ``i`` is ``data[starts[i]:ends[i]]``.
+
+    Text ``t`` begins with byte ``offsets[t]`` and with word ``bounds[t]``.
+    """
 
     data: np.ndarray
     offsets: np.ndarray
