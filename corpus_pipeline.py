@@ -86,7 +86,8 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Each stage is stored as Parquet in the shared folder, and read from there by the next.
     """
-    docs, folder = spark.read.parquet(table_path(data_dir, "documents")), new_folder(spark, "corpus")
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    folder = new_folder(spark, "corpus")
     for name, stage in STAGES:
         stage(spark, docs, data_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
