@@ -4,6 +4,7 @@ import json
 import math
 from collections import defaultdict
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pytest
@@ -16,16 +17,16 @@ from tests.comparing import assert_rows, run_sql
 from tests.odd_market import odd_tables
 from tickloom.jobs import credit, forecasts
 from tickloom.jobs.scoring import score_table
-from tickloom.ml.metrics import ranking_metrics
+from tickloom.ml.metrics import ranking_metrics, rmse
 from tickloom.ml.models import load_model, publish
 from tickloom.ml.scaling import FeaturePreparation, scale
 from tickloom.ml.scoring import score
 from tickloom.ml.training import (
-    LABEL,
-    WEIGHT,
     Boosting,
+    Network,
     TrainingSet,
     fit_boosted_classifier,
+    fit_boosted_regressor,
     fit_neural_classifier,
     fit_neural_regressor,
 )
@@ -110,6 +111,39 @@ def test_picked_stocks_are_each_days_best_tenth_and_do_better(spark, medium_dir,
     stored = read_table(spark, f"{tmp_path}/picks").select("symbol", "trade_date")
     assert_rows(stored, [row[:2] for row in best])
     assert mean_label(best) >= mean_label(rows) + 0.003
+    assert len({row.score for row in rows}) > len(rows) / 2
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        partial(forecasts.forecast_with_trees, cutoff=CUTOFF, boosting=FEW_TREES),
+        partial(forecasts.forecast_with_network, cutoff=CUTOFF, network=Network(iterations=3)),
+        partial(forecasts.walk_forward, boosting=FEW_TREES),
+        partial(forecasts.select_stocks, cutoff=CUTOFF, boosting=FEW_TREES),
+    ],
+    ids=lambda job: job.func.__name__,
+)
+def test_later_prices_never_change_a_return_forecast(spark, odd_dir, tmp_path, job):
+    def is_changed(row) -> bool:
+        return row[2] > CUTOFF or (row[2] == CUTOFF and row[1] not in ("HOT", "A"))
+
+    prices = odd_tables()["daily_prices"]
+    wild = [(*row[:6], 1.0 + row[0] % 97, row[7]) if is_changed(row) else row for row in prices]
+    reports = {"reports": table_path(odd_dir, "financial_reports")}
+    plain, with_wild = (
+        job(
+            spark,
+            prices=deliver(tmp_path / name, "daily_prices", rows),
+            output=f"{tmp_path}/{name}-output",
+            **(reports if job.func is forecasts.select_stocks else {}),
+        )
+        .where((F.col("trade_date") == CUTOFF) & F.col("symbol").isin("HOT", "A"))
+        .drop("label", "picked")
+        for name, rows in [("plain", prices), ("wild", wild)]
+    )
+    assert plain.dropna().count() > 0
+    assert_rows(with_wild, plain.collect())
 
 
 def test_defaults_are_ranked_well(spark, medium_dir):
@@ -126,6 +160,9 @@ def test_most_grades_are_predicted_correctly(spark, medium_dir, query):
     assert sorted(row[:2] for row in rows) == sorted(held_out(medium_dir, "grade"))
     assert {row.prediction for row in rows} <= set("ABCDE")
     assert np.mean([row.grade == row.prediction for row in rows if row.grade]) >= 0.55
+    if query is models.neural_grade_classifier:
+        assert all(1 / 5 <= row.confidence <= 1 for row in rows)
+        assert len({row.confidence for row in rows}) > len(rows) / 2
 
 
 def test_other_test_rows_and_row_order_never_change_a_prediction(spark, tmp_path):
@@ -184,6 +221,13 @@ def test_tuning_saves_and_tests_only_the_best_candidate(spark, odd_dir, tmp_path
     assert load_model(spark, str(tmp_path)).stages[0].getNumTrees == best.n_trees
 
 
+def test_the_usual_tuning_grid_beats_the_mean(spark, medium_dir):
+    report = models.tune_boosted_trees(spark, medium_dir).collect()
+    assert sorted(row[:2] for row in report) == [(2, 10), (2, 30), (5, 10), (5, 30)]
+    (chosen,) = [row for row in report if row.chosen]
+    assert chosen.valid_rmse == min(row.valid_rmse for row in report) <= 0.6 * chosen.baseline_rmse
+
+
 def test_streamed_scores_equal_batch_scores_across_a_restart(spark, odd_dir, tmp_path):
     arriving, model = f"{tmp_path}/arriving", f"{tmp_path}/model"
     output, checkpoint = f"{tmp_path}/output", f"{tmp_path}/checkpoint"
@@ -223,12 +267,23 @@ def test_classifiers_cope_with_one_class_or_none(spark, tmp_path, fit, label, co
         model.save(spark, str(tmp_path))
 
 
-def test_cells_account_for_every_row_and_do_not_grow_with_the_rows(spark):
-    rows = spark.range(50_000).selectExpr("id", "sin(id) AS a", "cos(3 * id) AS b", "id % 7 AS y")
-    cells = TrainingSet.build(rows, ["a", "b"], "y", ["id"]).cells(step=0.5)
-    totals = cells.agg(F.count("*"), F.sum(WEIGHT), F.sum(F.col(WEIGHT) * F.col(LABEL))).first()
-    assert totals[0] <= 7 * 7
-    assert totals[1:] == pytest.approx((50_000, sum(number % 7 for number in range(50_000))))
+def test_trees_find_a_planted_step(spark):
+    rows = spark.range(4_000).selectExpr("id", "id / 4000 AS x", "double(id > 2000) AS y")
+    model = fit_boosted_regressor(TrainingSet.build(rows, ["x"], "y", ["id"]), FEW_TREES)
+    assert model.transform(rows).agg(rmse("y")).first()[0] < 0.1
+
+
+def test_a_network_predicts_over_the_whole_range_of_its_label(spark):
+    rows = spark.range(2_000).selectExpr("id", "id / 2000 AS x", "id / 20 AS y")
+    scored = fit_neural_regressor(TrainingSet.build(rows, ["x"], "y", ["id"])).transform(rows)
+    low, high, error = scored.agg(F.min("prediction"), F.max("prediction"), rmse("y")).first()
+    assert low < 5 and high > 95 and error < 2
+
+
+def test_a_label_with_too_many_classes_is_refused(spark):
+    rows = spark.range(5).selectExpr("id", "double(id) AS x")
+    with pytest.raises(ValueError, match="over 3 classes"):
+        fit_boosted_classifier(TrainingSet.build(rows, ["x"], "id", ["id"], max_classes=3))
 
 
 def test_a_network_learns_a_constant_label_from_constant_features():
