@@ -6,12 +6,12 @@ import pytest
 
 from tests.building import configured, write_tables
 from tests.odd_market import odd_tables
-from tickloom.session import MAX_BROADCAST_BYTES, MIN_SLICE_ROWS, build_session
+from tickloom.session import CHECKPOINT_DIR, MAX_BROADCAST_BYTES, MIN_SLICE_ROWS, build_session
 from tickloom.sources.catalog import SCHEMAS
 
 
 @pytest.fixture(scope="session", autouse=True)
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
@@ -21,6 +21,7 @@ def spark():
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.driver.memory": "4g",
+            CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -42,14 +43,20 @@ def at_any_size(request):
         request.getfixturevalue("as_if_huge")
 
 
+def _sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -9,12 +9,13 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.building import day, frame
+from tests.building import at, configured, day, frame, tick
 from tests.comparing import assert_rows
 from tickloom import session
 from tickloom.sources import filesystem
-from tickloom.sources.catalog import load, read_raw
-from tickloom.sources.files import FORMATS, append_new, read_table, store, write_table
+from tickloom.sources.catalog import SCHEMAS, load, read_raw
+from tickloom.sources.commits import KEPT_VERSIONS
+from tickloom.sources.files import FORMATS, append_new, not_stored, read_table, store, write_table
 from tickloom.sources.versioned import VersionedTable
 
 COUNTS = "key string, part date, n bigint"
@@ -54,6 +55,15 @@ def test_raw_tables_may_be_text_files(spark, odd_dir, tmp_path, file_format):
     assert_rows(read_raw(spark, path, "trade_ticks"), ticks.collect())
 
 
+def test_a_csv_file_without_free_text_is_split_over_tasks(spark, tmp_path):
+    rows, path = [tick(n, at(), 1.0) for n in range(200)], f"{tmp_path}/ticks.csv"
+    write_table(frame(SCHEMAS["trade_ticks"], rows).coalesce(1), path, "csv")
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        ticks = read_raw(spark, path, "trade_ticks")
+        assert ticks.select(F.spark_partition_id()).distinct().count() > 2
+        assert_rows(ticks, rows)
+
+
 def test_text_formats_need_a_schema(spark, tmp_path):
     with pytest.raises(ValueError, match="schema"):
         read_table(spark, str(tmp_path), "csv")
@@ -76,6 +86,16 @@ def test_appending_again_adds_only_new_keys(spark, tmp_path):
     assert_rows(read_table(spark, path).select("key", "part", "n"), rows)
 
 
+def test_looking_for_stored_keys_opens_only_their_partitions_and_range(spark, tmp_path, capsys):
+    path, rows = f"{tmp_path}/out", [("a", day(n), n) for n in range(3)]
+    write_table(frame(COUNTS, rows), path, partition_by=["part"])
+    new = not_stored(frame(COUNTS, [rows[1], ("b", day(1), 7)]), path, ["n"], "part")
+    assert {Path(file).parent.name for file in new.inputFiles()} == {f"part={day(1)}"}
+    new.explain("formatted")
+    assert "GreaterThanOrEqual(n,1), LessThanOrEqual(n,7)" in capsys.readouterr().out
+    assert_rows(new, [("b", day(1), 7)])
+
+
 def test_appending_ignores_what_a_killed_write_left_behind(spark, tmp_path):
     rows = [("a", day(0), 1)]
     write_table(frame(COUNTS, rows), f"{tmp_path}/task")
@@ -103,6 +123,23 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert earlier_reader.agg(F.sum("n")).first()[0] == 3
 
 
+def test_a_writer_expires_only_its_own_old_versions(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path), COUNTS, "part").replace(frame(COUNTS, [("a", day(0), 1)]))
+    found = set(tmp_path.glob("*/[!.]*"))
+    table = VersionedTable(spark, str(tmp_path), COUNTS, "part")
+    with configured(spark, {KEPT_VERSIONS.key: "2"}):
+        table.upsert(frame(COUNTS, [("quiet", day(1), 1)]), add_up)
+        stale = VersionedTable(spark, str(tmp_path), COUNTS, "part")
+        for _ in range(4):
+            table.upsert(frame(COUNTS, [("a", day(0), 1)]), add_up)
+    assert_rows(table.read(), [("a", day(0), 5), ("quiet", day(1), 1)])
+    left = set(tmp_path.glob("*/[!.]*"))
+    assert found < left
+    assert sorted(path.parent.name for path in left - found) == ["commits"] * 2 + ["data"] * 3
+    with pytest.raises(FileExistsError):
+        stale.replace(frame(COUNTS, []))
+
+
 def test_a_second_writer_cannot_undo_the_first(spark, tmp_path):
     first, second = (VersionedTable(spark, str(tmp_path), COUNTS) for _ in range(2))
     first.replace(frame(COUNTS, [("a", day(0), 1)]))
@@ -118,9 +155,19 @@ def test_intermediate_data_goes_to_the_sessions_checkpoint_folder(spark, tmp_pat
     assert not filesystem.exists(spark, first)
 
 
-def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
-    monkeypatch.setattr(spark.conf, "get", {}.get)
-    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+@pytest.mark.parametrize(
+    ("master", "warehouse", "is_shared"),
+    [("local[2]", "file:/w", True), ("yarn", "hdfs://host/w", True), ("yarn", "file:/w", False)],
+)
+def test_only_a_shared_warehouse_stands_in_for_that_folder(
+    spark, monkeypatch, master, warehouse, is_shared
+):
+    monkeypatch.setattr(spark.conf, "get", {session.WAREHOUSE_DIR: warehouse}.get)
+    monkeypatch.setattr(spark.sparkContext, "master", master)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    with pytest.raises(RuntimeError, match=session.CHECKPOINT_DIR):
-        session.shared_folder(spark)
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", lambda _: None)
+    if is_shared:
+        assert session.shared_folder(spark).startswith(f"{warehouse}/")
+    else:
+        with pytest.raises(RuntimeError, match=session.CHECKPOINT_DIR):
+            session.shared_folder(spark)

@@ -3,12 +3,15 @@
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.dataset as ds
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from tests.building import at, day, deliver, download, quote, tick
+from tests.building import at, configured, day, deliver, download, quote, tick
 from tests.comparing import assert_rows
+from tickloom.sources.commits import KEPT_VERSIONS, CommitLog
 from tickloom.sources.files import read_table
-from tickloom.streaming import archive, live_tables, runner, surveillance, windows
+from tickloom.streaming import archive, live_tables, surveillance, windows
 
 
 class Folders:
@@ -56,8 +59,7 @@ def test_bars_wait_for_late_ticks_and_go_out_once(spark, folders):
     assert_rows(bars_after(), expected)
 
 
-def test_sliding_spans_continue_after_a_restart_on_a_cluster(spark, folders, monkeypatch):
-    monkeypatch.setattr(runner, "is_local", lambda _: False)
+def test_sliding_spans_continue_after_a_restart(spark, folders):
     first = tick(1, at(), 10.0)
     later = [first, tick(2, at(minutes=10), 14.0), tick(3, at(minutes=80), 1.0, symbol="B")]
     for ticks in ([first], later):
@@ -71,8 +73,73 @@ def test_sliding_spans_continue_after_a_restart_on_a_cluster(spark, folders, mon
         ("A", at(minutes=-10), 2, 200, 12.0, 10.0, 14.0, 8**0.5),
     ]
     assert_rows(read_table(spark, folders.output), expected)
-    assert runner.ROCKSDB in Path(folders.checkpoint, "offsets/0").read_text()
-    assert spark.conf.get(runner.STATE_STORE, None) is None
+
+
+def test_a_late_tick_counts_once_in_the_spans_that_are_still_open(spark, folders):
+    first, late = tick(1, at(minutes=1), 10.0), tick(2, at(minutes=5), 12.0)
+    for minutes, ticks in [(71, [first]), (200, [late, late, first])]:
+        folders.receive([*ticks, tick(minutes, at(minutes=minutes), 1.0, symbol="B")])
+        windows.stream_sliding_stats(
+            spark, folders.ticks, folders.output, folders.checkpoint
+        ).awaitTermination()
+    spans = read_table(spark, folders.output).where("symbol = 'A'").select("span_start", "n_ticks")
+    assert_rows(spans, [(at(minutes=-20), 1), (at(minutes=-10), 2), (at(), 2)])
+
+
+def test_a_stop_between_publishing_and_committing_doubles_no_bar(spark, folders, monkeypatch):
+    def run():
+        query = windows.stream_bars(spark, folders.ticks, folders.output, folders.checkpoint)
+        query.awaitTermination()
+
+    folders.receive([tick(1, at(), 10.0), tick(2, at(hours=2), 11.0)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.delattr(CommitLog, "publish")
+        run()
+    assert read_table(spark, folders.output).count() == 1
+    run()
+    assert read_table(spark, folders.output).count() == 1
+
+
+def test_only_the_open_hour_waits_and_a_batch_writes_only_what_it_brings(spark, folders):
+    def each_minute(first: int, stop: int):
+        return [tick(minute, at(minutes=minute), 10.0) for minute in range(first, stop)]
+
+    waiting, written = Path(folders.checkpoint, "waiting"), {}
+    folders.receive(each_minute(-5_000, 0))
+    with configured(spark, {KEPT_VERSIONS.key: "2"}):
+        query = windows.stream_bars(
+            spark, folders.ticks, folders.output, folders.checkpoint, every=timedelta(seconds=0.01)
+        )
+        try:
+            for first in range(0, 20 * 15, 15):
+                query.processAllAvailable()
+                kept = {path: ds.dataset(path).count_rows() for path in waiting.glob("data/*")}
+                assert len(kept) <= 6 and len(list(waiting.glob("commits/*.json"))) <= 2
+                written |= kept
+                folders.receive(each_minute(first, first + 15))
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert sorted(written.values()) == [15] * 19 + [61]
+    bars = read_table(spark, folders.output).select("ts", "n_ticks")
+    assert_rows(bars, [(at(minutes=minute), 1) for minute in range(-5_000, 239)])
+
+
+def test_late_ticks_extend_and_join_bursts_of_any_length(spark, folders):
+    def bursts_after(clock: int, *seconds: int):
+        ticks = [tick(second, at(seconds=second), 1.0 + second) for second in seconds]
+        folders.receive([*ticks, tick(-clock, at(hours=1, seconds=clock), 1.0, symbol="B")])
+        windows.stream_trade_bursts(
+            spark, folders.ticks, folders.output, folders.checkpoint
+        ).awaitTermination()
+        return read_table(spark, folders.output, schema=windows.BURST_SCHEMA)
+
+    alone = ("A", at(), at(), 1.0, 1.0, 1, 100)
+    assert_rows(bursts_after(130, 0, 61, 121, 241), [alone])
+    assert_rows(bursts_after(300, 30, 121, 181, 241), [alone])
+    folders.forget_last_commit()
+    joined = ("A", at(seconds=61), at(seconds=301), 62.0, 302.0, 5, 500)
+    assert_rows(bursts_after(361, 301, 362), [alone, joined])
 
 
 def test_archive_takes_any_late_tick_but_no_replay(spark, folders, tmp_path):
@@ -152,3 +219,5 @@ def test_a_trade_is_judged_only_when_both_feeds_are_an_hour_past_it(spark, folde
     folders.forget_last_commit()
     final = reports_after(trades, [quote(4, at(hours=2), 9.0, 11.0)])
     assert final == [(1, 2, "above"), (2, 2, "below")]
+    assert reports_after([tick(9, at(seconds=20), 99.0)]) == final
+    assert_rows(read_table(spark, f"{folders.output}-late").select("seq"), [(1,), (9,)])

@@ -6,8 +6,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import floor_time
-from tickloom.functions.numeric import change, quotient, sum_or_zero
+from tickloom.functions.clock import floor_time, interval_text
+from tickloom.functions.numeric import change, deviation, quotient, sum_or_zero
 from tickloom.market.ticks import tick_order
 from tickloom.operators.ranking import top_k
 from tickloom.operators.running import Frame, running, total
@@ -48,6 +48,19 @@ def bars(ticks: DataFrame, interval: timedelta, *extra: Column) -> DataFrame:
     return intervals.agg(*tick_measures(), *extra).withColumnRenamed("start", "ts")
 
 
+def sliding_stats(ticks: DataFrame, length: timedelta, step: timedelta) -> DataFrame:
+    """Statistics of clean ticks per symbol and span of ``length``; one starts at every ``step``."""
+    span = F.window("ts", interval_text(length), interval_text(step))["start"].alias("span_start")
+    return ticks.groupBy("symbol", span).agg(
+        F.count("*").alias("n_ticks"),
+        sum_or_zero("volume").alias("volume"),
+        F.avg("price").alias("mean_price"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.when(F.count("*") > 1, deviation("price")).alias("stddev_price"),
+    )
+
+
 def daily_bars(ticks: DataFrame, *extra: Column) -> DataFrame:
     """One bar per symbol and ``trade_date`` that has clean ticks, with any ``extra`` aggregates."""
     days = ticks.groupBy("symbol", F.to_date("ts").alias("trade_date"))

@@ -31,6 +31,14 @@ def stream_sliding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, output, schema=windows.SPAN_SCHEMA)
 
 
+def stream_trade_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's bursts of trading, as far as over a minute of silence has ended them."""
+    ticks = table_path(data_dir, "trade_ticks")
+    output, checkpoint = _output_and_checkpoint(spark, "trade-bursts")
+    windows.stream_trade_bursts(spark, ticks, output, checkpoint).awaitTermination()
+    return read_table(spark, output, schema=windows.BURST_SCHEMA)
+
+
 def stream_tick_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of clean ticks."""
     ticks, quarantine = table_path(data_dir, "trade_ticks"), new_folder(spark, "tick-quarantine")

@@ -57,3 +57,20 @@ WHERE price NOT BETWEEN bid AND ask
     AND ts + INTERVAL 1 HOUR < (SELECT max(ts) FROM ticks)
     AND ts + INTERVAL 1 HOUR < (SELECT max(ts) FROM quotes)
 """
+
+FINISHED_BURSTS = f"""
+WITH {TICKS},
+marked AS (
+    SELECT *, ts - lag(ts) OVER (PARTITION BY symbol ORDER BY ts, seq) > INTERVAL 1 MINUTE AS is_new
+    FROM ticks
+),
+numbered AS (
+    SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY symbol ORDER BY ts, seq) AS number
+    FROM marked
+)
+SELECT symbol, min(ts) AS first_ts, max(ts) AS last_ts,
+    first(price ORDER BY ts, seq) AS first_price, last(price ORDER BY ts, seq) AS last_price,
+    count(*) AS n_ticks, coalesce(sum(volume), 0)::BIGINT AS volume
+FROM numbered GROUP BY symbol, number
+HAVING max(ts) + INTERVAL 61 MINUTE <= (SELECT max(ts) FROM ticks)
+"""

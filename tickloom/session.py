@@ -1,6 +1,5 @@
 """The Spark session, the library's settings and the shared folder for intermediate data."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -18,6 +17,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+WAREHOUSE_DIR = "spark.sql.warehouse.dir"
 MAX_CONCURRENT_JOBS = 6
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -53,22 +53,18 @@ def build_session(
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all of the session runs on this one machine."""
-    return spark.sparkContext.master.startswith("local")
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Where that is unset, a folder in the session's warehouse stands in. A cluster's warehouse must
+    then not be a local one.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if not is_local(spark):
+        folder = f"{spark.conf.get(WAREHOUSE_DIR).rstrip('/')}/tickloom-intermediate"
+        if folder.startswith("file:") and not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tickloom-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -37,6 +37,8 @@ SCHEMAS = {
         event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double,
         props string""",
 }
+# Their CSV records may span lines, so each file takes one task. The others' files are split.
+WITH_FREE_TEXT = {"export_lines", "saved_responses", "instruments", "credit_reviews", "events"}
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -50,7 +52,9 @@ def read_raw(spark: SparkSession, path: str, table: str) -> DataFrame:
     It is read as Parquet unless the path ends in ``.csv`` or ``.json``.
     """
     ending = path.rstrip("/").rpartition(".")[2]
-    return read_table(spark, path, ending if ending in FORMATS else "parquet", SCHEMAS[table])
+    file_format = ending if ending in FORMATS else "parquet"
+    options = {"multiLine": str(table in WITH_FREE_TEXT).lower()} if file_format == "csv" else {}
+    return read_table(spark, path, file_format, SCHEMAS[table], **options)
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.session import fits_broadcast, materialize
+from tickloom.session import MAX_BROADCAST_BYTES, materialize
 from tickloom.sources import filesystem
 
 logger = logging.getLogger(__name__)
@@ -44,6 +44,8 @@ READ_OPTIONS = {
     "json": {"mode": "FAILFAST"},
 }
 FORMATS = tuple(READ_OPTIONS)
+# The folder in which Spark puts the rows whose partition value is null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def _check_format(file_format: str) -> None:
@@ -58,7 +60,12 @@ def read_table(
     schema: StructType | str | None = None,
     **options: str,
 ) -> DataFrame:
-    """Load a file or folder. CSV and JSON need a schema, and a malformed record fails the read."""
+    """Load a file or folder. CSV and JSON need a schema.
+
+    A malformed record fails the read, though Spark converts, and so checks, only the values that a
+    query uses. CSV fields may hold line breaks; pass ``multiLine="false"`` where none does, so that
+    large files are split over tasks.
+    """
     _check_format(file_format)
     reader = spark.read.format(file_format).options(**(READ_OPTIONS[file_format] | options))
     if schema is not None:
@@ -119,15 +126,44 @@ def touched_partitions(stored: DataFrame, incoming: DataFrame, partition_by: str
     return stored.where(partition.isin(values) | (partition.isNull() & F.lit(None in values)))
 
 
-def _not_stored(df: DataFrame, path: str, key: str, partition_by: str | None) -> DataFrame:
-    stored = read_table(df.sparkSession, path, schema=df.schema)
-    if partition_by:
-        stored = touched_partitions(stored, df, partition_by)
-    known, incoming = stored.select(key), df.select(key)
-    if fits_broadcast(incoming):
+def not_stored(
+    df: DataFrame, path: str, key: Sequence[str], partition_by: str | None = None
+) -> DataFrame:
+    """The rows whose ``key`` a Parquet folder lacks. Partitions must be dates or whole numbers.
+
+    Only the partitions that the rows fall in are listed, and within them only row groups that
+    overlap the rows' range of the first key column are read.
+    """
+    spark = df.sparkSession
+    if not filesystem.exists(spark, path):
+        return df
+    df, leading = materialize(df), F.col(key[0])
+    value = F.coalesce(F.col(partition_by or key[0]).cast("string"), F.lit(NULL_PARTITION))
+    folder = F.concat(F.lit(f"{path}/{partition_by}="), value) if partition_by else F.lit(path)
+    folders, low, high, key_bytes = df.agg(
+        F.collect_set(folder),
+        F.min(leading).cast("string"),
+        F.max(leading).cast("string"),
+        F.sum(F.octet_length(F.concat_ws(",", *key)) + 8),
+    ).first()
+    touched = [folder for folder in folders if filesystem.exists(spark, folder)]
+    if not touched:
+        return df
+    incoming, key_type = df.select(*key), df.schema[key[0]].dataType
+    in_range = leading.between(F.lit(low).cast(key_type), F.lit(high).cast(key_type))
+    known = spark.read.schema(incoming.schema).parquet(*touched).where(in_range)
+    if key_bytes <= MAX_BROADCAST_BYTES.get(spark):
         # A small batch then costs a scan of the stored keys rather than a shuffle of them.
-        known = known.join(F.broadcast(incoming), key, "left_semi")
-    return df.join(known, key, "left_anti").select(df.columns)
+        known = known.join(F.broadcast(incoming), list(key), "left_semi")
+    return df.join(known, list(key), "left_anti").select(df.columns)
+
+
+def append(df: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Add rows to a Parquet folder."""
+    writer = _writer(df, "parquet", [partition_by] if partition_by else [])
+    # Under a shared attempt number, Hadoop would also publish the tasks of a killed earlier write.
+    writer = writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
+    writer.mode("append").save(path)
 
 
 def append_new(df: DataFrame, path: str, key: str, partition_by: str | None = None) -> None:
@@ -135,9 +171,4 @@ def append_new(df: DataFrame, path: str, key: str, partition_by: str | None = No
 
     ``key`` must be unique in ``df``, never null, and always fall in the same partition.
     """
-    if filesystem.exists(df.sparkSession, path):
-        df = _not_stored(materialize(df), path, key, partition_by)
-    writer = _writer(df, "parquet", [partition_by] if partition_by else [])
-    # Under a shared attempt number, Hadoop would also publish the tasks of a killed earlier write.
-    writer = writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**30))
-    writer.mode("append").save(path)
+    append(not_stored(df, path, [key], partition_by), path, partition_by)

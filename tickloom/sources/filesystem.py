@@ -63,3 +63,9 @@ def publish_json(spark: SparkSession, path: str, content: dict) -> None:
     finally:
         stream.close()
     move(spark, draft, path)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder. Only for what the caller itself made in this run."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)

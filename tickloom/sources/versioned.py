@@ -6,11 +6,9 @@ a new folder and becomes visible through one small commit file::
     data/write=<id>/trade_date=2024-07-01/part-*.parquet
     commits/0000000002.json      the current folder of each partition, and the job's progress
 
-Nothing is ever deleted, so readers of an older commit are not disturbed. One writer at a time.
+One writer at a time. See :class:`~tickloom.sources.commits.CommitLog` for when old versions expire.
 """
 
-import logging
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +16,9 @@ from pyspark.sql.types import StructType
 
 from tickloom.session import materialize
 from tickloom.sources import filesystem
+from tickloom.sources.commits import CommitLog
 from tickloom.sources.files import touched_partitions, write_table
 
-logger = logging.getLogger(__name__)
-
 
 class VersionedTable:
     """The table at ``path``, as of its latest commit when it was opened or changed."""
@@ -30,39 +27,36 @@ class VersionedTable:
         self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None
     ):
         self._spark = spark
-        self._path = path.rstrip("/")
         self._schema = StructType.fromDDL(schema)
         self._partition_by = partition_by
-        self._commit = {"number": 0, "writes": {}, "progress": {}}
-        if commits := filesystem.list_names(spark, f"{self._path}/commits"):
-            self._commit = filesystem.read_json(spark, f"{self._path}/commits/{commits[-1]}")
+        self._log = CommitLog(spark, path)
 
     @property
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return self._commit["number"] > 0
+        return self._log.number > 0
 
     @property
     def progress(self) -> dict:
         """What the writing job recorded together with the current rows."""
-        return self._commit["progress"]
+        return self._log.progress
 
     @property
     def folders(self) -> list[str]:
         """The folders of the current rows. Others under ``data`` may be expired at leisure."""
-        writes = self._commit["writes"].items()
-        return [f"{self._path}/data/{write}/{partition}" for partition, write in writes]
+        writes = self._log.writes.items()
+        return [f"{self._log.data}/{write}/{partition}" for partition, write in writes]
 
     def read(self) -> DataFrame:
         """The current rows."""
         reader = self._spark.read.schema(self._schema)
         if self.folders:
-            reader = reader.option("basePath", f"{self._path}/data")
+            reader = reader.option("basePath", self._log.data)
         return reader.parquet(*self.folders).select(self._schema.names)
 
     def replace(self, rows: DataFrame, progress: dict | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._publish(self._write(rows), progress)
+        self._log.publish(self._write(rows), progress)
 
     def upsert(
         self,
@@ -77,26 +71,21 @@ class VersionedTable:
         """
         if self.folders:
             changes = materialize(changes)
+            if not progress and changes.isEmpty():
+                return
             stored = self.read()
             if self._partition_by:
                 stored = touched_partitions(stored, changes, self._partition_by)
             changes = merge(stored.unionByName(changes))
-        self._publish(self._commit["writes"] | self._write(changes), progress)
+        self._log.publish(self._log.writes | self._write(changes), progress)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write to a new folder and map the partitions in it to that folder's name."""
-        write = f"write=w{uuid.uuid4().hex}"
-        folder = f"{self._path}/data/{write}"
+        write = self._log.new_write()
+        folder = f"{self._log.data}/{write}"
         rows = rows.select(self._schema.names)
         if not self._partition_by:
             write_table(rows, folder)
             return {"": write}
         write_table(rows, folder, partition_by=[self._partition_by])
         return dict.fromkeys(filesystem.list_names(self._spark, folder), write)
-
-    def _publish(self, writes: dict[str, str], progress: dict | None) -> None:
-        number = self._commit["number"] + 1
-        commit = {"number": number, "writes": writes, "progress": self.progress | (progress or {})}
-        filesystem.publish_json(self._spark, f"{self._path}/commits/{number:010d}.json", commit)
-        self._commit = commit
-        logger.info("commit %d of %s records %s", number, self._path, progress or "new rows")

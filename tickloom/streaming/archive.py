@@ -25,10 +25,11 @@ def stream_tick_archive(
     """Archive each clean tick once by trading day, and quarantine the others with a ``reason``.
 
     A tick or its replay may come any time later, which no watermark could wait for. Each batch is
-    instead checked against the archived days that it touches, so the stream keeps no state.
+    instead checked against its own range of message numbers in the archived days that it touches,
+    so the stream keeps no state.
     """
 
-    def land(batch: DataFrame) -> None:
+    def land(batch: DataFrame, _: int) -> None:
         clean = clean_ticks(batch, "volume").withColumn("trade_date", F.to_date("ts"))
         append_new(clean, archive, "seq", partition_by="trade_date")
         judged = batch.withColumns(

@@ -40,10 +40,10 @@ def stream_latest_quotes(
     spark: SparkSession, quotes: str, table: str, checkpoint: str, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep each symbol's latest valid quote in a table. Quiet symbols never expire."""
+    current = latest_quotes_table(spark, table)
 
-    def upsert(batch: DataFrame) -> None:
-        changes = _latest_quotes(valid_quotes(batch))
-        latest_quotes_table(batch.sparkSession, table).upsert(changes, _latest_quotes)
+    def upsert(batch: DataFrame, _: int) -> None:
+        current.upsert(_latest_quotes(valid_quotes(batch)), _latest_quotes)
 
     return for_each_batch(read_stream(spark, quotes, "book_quotes"), upsert, checkpoint, every)
 
@@ -76,8 +76,9 @@ def stream_price_alerts(
     closes = daily_closes(read_raw(spark, prices, "daily_prices"))
     last_close = F.max_by("close", "trade_date").alias("reference_close")
     last_closes = LookupTable(closes.groupBy("symbol").agg(last_close), ["symbol"])
+    alerts = alerts_table(spark, table)
 
-    def upsert(batch: DataFrame) -> None:
+    def upsert(batch: DataFrame, _: int) -> None:
         ratio = F.col("price") / F.col("reference_close")
         trades = last_closes.attach(valid_ticks(batch)).select(
             "symbol",
@@ -87,7 +88,6 @@ def stream_price_alerts(
             *[F.col(name).alias(f"first_{name}") for name in ("ts", "seq", "price")],
             F.col("price").alias("extreme_price"),
         )
-        changes = _merge_alerts(trades.where(F.isnotnull("direction")))
-        alerts_table(batch.sparkSession, table).upsert(changes, _merge_alerts)
+        alerts.upsert(_merge_alerts(trades.where(F.isnotnull("direction"))), _merge_alerts)
 
     return for_each_batch(read_stream(spark, ticks, "trade_ticks"), upsert, checkpoint, every)

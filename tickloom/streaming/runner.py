@@ -1,21 +1,16 @@
 """The source, the sinks and the trigger that all streaming jobs share."""
 
 import re
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom.functions.clock import interval_text
-from tickloom.session import is_local
 from tickloom.sources import filesystem
 from tickloom.sources.catalog import SCHEMAS
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def read_stream(spark: SparkSession, path: str, table: str) -> DataFrame:
     """The Parquet files at ``path`` as a stream with the schema of the named raw table.
@@ -28,27 +23,6 @@ def read_stream(spark: SparkSession, path: str, table: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[table]).parquet(path)
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """While a stream starts, fill in the settings for its state that the session leaves unset.
-
-    Spark's default keeps state on the heap, which a cluster's backlog of ticks would exhaust, and
-    in 200 parts that each write files in every batch, which is too many for one machine.
-    """
-    if is_local(spark):
-        key, value = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
-    else:
-        key, value = STATE_STORE, ROCKSDB
-    if spark.conf.get(key, None):
-        yield
-        return
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(key)
-
-
 def _start(writer: DataStreamWriter, checkpoint: str, every: timedelta | None) -> StreamingQuery:
     trigger = {"availableNow": True} if every is None else {"processingTime": interval_text(every)}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
@@ -58,13 +32,14 @@ def append_to_folder(
     rows: DataFrame, output: str, checkpoint: str, every: timedelta | None
 ) -> StreamingQuery:
     """Append each row of a stream to a Parquet folder exactly once."""
-    with _state_defaults(rows.sparkSession):
-        return _start(rows.writeStream.format("parquet").option("path", output), checkpoint, every)
+    return _start(rows.writeStream.format("parquet").option("path", output), checkpoint, every)
 
 
 def for_each_batch(
-    rows: DataFrame, handle: Callable[[DataFrame], None], checkpoint: str, every: timedelta | None
+    rows: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    every: timedelta | None,
 ) -> StreamingQuery:
-    """Pass each batch of a stream to ``handle``, which after a stop may see the last one again."""
-    writer = rows.writeStream.foreachBatch(lambda batch, _: handle(batch))
-    return _start(writer, checkpoint, every)
+    """Pass each batch and its number to ``handle``, which after a stop may see the last again."""
+    return _start(rows.writeStream.foreachBatch(handle), checkpoint, every)

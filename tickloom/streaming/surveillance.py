@@ -15,17 +15,12 @@ from tickloom.functions.clock import micros, to_micros
 from tickloom.market.execution import trades_outside_quote
 from tickloom.market.ticks import valid_quotes, valid_ticks
 from tickloom.sources.files import append_new
-from tickloom.sources.versioned import VersionedTable
-from tickloom.streaming.runner import for_each_batch, read_stream
+from tickloom.streaming.horizon import HorizonJob, Outcome
+from tickloom.streaming.runner import read_stream
 
 REPORT_SCHEMA = """
     seq bigint, symbol string, ts timestamp_ntz, price double, quote_id bigint, bid double,
     ask double, breach string, trade_date date"""
-WAITING_SCHEMA = """
-    feed string, symbol string, ts timestamp_ntz, seq bigint, price double, quote_id bigint,
-    bid double, ask double"""
-# Earlier than any time, in microseconds: how far a feed has come that has sent nothing yet.
-NOT_STARTED = -(2**62)
 
 
 def stream_trades_outside_quote(
@@ -37,11 +32,13 @@ def stream_trades_outside_quote(
     max_age: timedelta = timedelta(minutes=1),
     wait: timedelta = timedelta(hours=1),
     every: timedelta | None = None,
+    quarantine: str | None = None,
 ) -> StreamingQuery:
     """Report each trade priced outside the quote in force, once both feeds are ``wait`` past it.
 
-    A quote is in force for ``max_age`` at most. A trade that arrives behind the horizon is dropped,
-    as a watermark would drop it, because its quotes are no longer kept.
+    A quote is in force for ``max_age`` at most. A trade or replay that arrives behind the horizon
+    cannot be judged, because its quotes are no longer kept. It goes to ``quarantine``, by default
+    the folder ``<output>-late``.
     """
     trades = valid_ticks(read_stream(spark, ticks, "trade_ticks")).select(
         F.lit("trades").alias("feed"), "symbol", "ts", "seq", "price"
@@ -50,21 +47,25 @@ def stream_trades_outside_quote(
         F.lit("quotes").alias("feed"), "symbol", "ts", "quote_id", "bid", "ask"
     )
 
-    def advance(batch: DataFrame) -> None:
-        waiting = VersionedTable(batch.sparkSession, f"{checkpoint}/waiting", WAITING_SCHEMA)
-        time, is_trade = to_micros("ts"), F.col("feed") == "trades"
-        before = {"trades": NOT_STARTED, "quotes": NOT_STARTED} | waiting.progress
-        arrived = dict(batch.groupBy("feed").agg(F.max(time)).collect())
-        reached = {feed: max(front, arrived.get(feed, front)) for feed, front in before.items()}
-        passed, horizon = (min(fronts.values()) - micros(wait) for fronts in (before, reached))
+    is_trade = F.col("feed") == "trades"
 
-        rows = batch.unionByName(waiting.read())
-        due = rows.where(is_trade & (time >= passed) & (time < horizon))
+    def judge(rows: DataFrame, passed: int, horizon: int) -> Outcome:
+        due = rows.where(is_trade & to_micros("ts").between(passed, horizon - 1))
         reports = trades_outside_quote(due, rows.where(~is_trade), max_age)
-        # Reports go out before the horizon moves. A stop in between repeats them, without effect.
-        append_new(reports.withColumn("trade_date", F.to_date("ts")), output, "seq", "trade_date")
-        needed_from = F.when(is_trade, horizon).otherwise(horizon - micros(max_age))
-        waiting.replace(rows.where(time >= needed_from).distinct(), progress=reached)
+        return Outcome(reports.withColumn("trade_date", F.to_date("ts")))
 
+    def set_aside(late: DataFrame) -> None:
+        unjudged = late.where(is_trade).select("seq", "symbol", "ts", "price").distinct()
+        dated = unjudged.withColumn("trade_date", F.to_date("ts"))
+        append_new(dated, quarantine or f"{output.rstrip('/')}-late", "seq", "trade_date")
+
+    job = HorizonJob(
+        finish=judge,
+        needed_from=lambda horizon: horizon - micros(max_age),
+        key=["seq"],
+        partition_by="trade_date",
+        feeds=[is_trade, ~is_trade],
+        on_late=set_aside,
+    )
     both = trades.unionByName(offers, allowMissingColumns=True)
-    return for_each_batch(both, advance, checkpoint, every)
+    return job.start(both, wait, output, checkpoint, every)

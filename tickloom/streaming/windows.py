@@ -1,20 +1,23 @@
 """Statistics per symbol and span of time, published once the span is over.
 
 A span is over when the latest trade of any symbol is ``wait`` past its end. Until then its ticks
-are held in Spark's state store, where replays meet their originals.
+wait beside the checkpoint, and the batch operators compute it from them.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import from_instant, interval_text, to_instant
-from tickloom.functions.numeric import deviation, sum_or_zero
-from tickloom.market.bars import tick_measures
+from tickloom.functions.clock import from_micros, micros, to_micros
+from tickloom.market.bars import bars, sliding_stats
+from tickloom.market.bursts import merge_bursts, single_tick_bursts
 from tickloom.market.ticks import TICK_SCHEMA, valid_ticks
-from tickloom.streaming.runner import append_to_folder, read_stream
+from tickloom.session import materialize
+from tickloom.streaming.horizon import HorizonJob, Outcome
+from tickloom.streaming.runner import read_stream
 
 BAR_SCHEMA = """
     symbol string, ts timestamp_ntz, open double, high double, low double, close double,
@@ -22,48 +25,28 @@ BAR_SCHEMA = """
 SPAN_SCHEMA = """
     symbol string, span_start timestamp_ntz, n_ticks bigint, volume bigint, mean_price double,
     min_price double, max_price double, stddev_price double"""
+BURST_SCHEMA = """
+    symbol string, first_ts timestamp_ntz, last_ts timestamp_ntz, first_price double,
+    last_price double, n_ticks bigint, volume bigint"""
 
 
-def _clean_ticks(raw: DataFrame, interval: timedelta, wait: timedelta) -> DataFrame:
-    """A stream's clean ticks, each released once its ``span`` of length ``interval`` is over."""
-    timed = valid_ticks(raw).withColumn("event_time", to_instant("ts"))
-    span = F.window("event_time", interval_text(interval)).alias("span")
-    # A stream's dropDuplicates shuffles every copy of a row to one task. An aggregation merges
-    # them before the shuffle, so a storm of replays cannot stall it.
-    watermarked = timed.withWatermark("event_time", interval_text(wait))
-    return watermarked.groupBy(*TICK_SCHEMA, span).count()
+def _read_ticks(spark: SparkSession, path: str) -> DataFrame:
+    return valid_ticks(read_stream(spark, path, "trade_ticks")).select(*TICK_SCHEMA)
 
 
-def _with_start(spans: DataFrame, name: str) -> DataFrame:
-    return spans.withColumn("span", from_instant("span.start")).withColumnRenamed("span", name)
+def _span_job(
+    summarise: Callable[[DataFrame], DataFrame], start: str, length: timedelta, step: timedelta
+) -> HorizonJob:
+    """Publish the spans of ``length`` that ``summarise`` makes, with a ``start`` every ``step``."""
 
+    def first_open(horizon: int) -> int:
+        return ((horizon - micros(length)) // micros(step) + 1) * micros(step)
 
-def finished_bars(raw_ticks: DataFrame, interval: timedelta, wait: timedelta) -> DataFrame:
-    """The bars of a raw tick stream. Ticks that arrive after their bar went out are dropped."""
-    spans = _clean_ticks(raw_ticks, interval, wait).groupBy("symbol", "span")
-    return _with_start(spans.agg(*tick_measures()), "ts")
+    def finish(ticks: DataFrame, passed: int, horizon: int) -> Outcome:
+        is_due = to_micros(start).between(first_open(passed), first_open(horizon) - 1)
+        return Outcome(summarise(ticks.distinct()).where(is_due))
 
-
-def finished_spans(
-    raw_ticks: DataFrame, length: timedelta, step: timedelta, wait: timedelta
-) -> DataFrame:
-    """Price statistics of a raw tick stream over overlapping spans that start every ``step``.
-
-    A tick counts in all of its spans or, if the first of them has gone out already, in none.
-    """
-    if length % step:
-        raise ValueError("length must be a multiple of step")
-    sliding = F.window("span", interval_text(length), interval_text(step)).alias("span")
-    spans = _clean_ticks(raw_ticks, step, wait).groupBy("symbol", sliding)
-    statistics = spans.agg(
-        F.count("*").alias("n_ticks"),
-        sum_or_zero("volume").alias("volume"),
-        F.avg("price").alias("mean_price"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
-        F.when(F.count("*") > 1, deviation("price")).alias("stddev_price"),
-    )
-    return _with_start(statistics, "span_start")
+    return HorizonJob(finish, needed_from=first_open, key=[start, "symbol"])
 
 
 def stream_bars(
@@ -75,9 +58,12 @@ def stream_bars(
     wait: timedelta = timedelta(hours=1),
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Append each finished bar of a tick stream to a folder."""
-    bars = finished_bars(read_stream(spark, ticks, "trade_ticks"), interval, wait)
-    return append_to_folder(bars, output, checkpoint, every)
+    """Append each finished bar of a tick stream to a folder.
+
+    Ticks that arrive after their bar went out are dropped.
+    """
+    job = _span_job(lambda clean: bars(clean, interval), "ts", interval, interval)
+    return job.start(_read_ticks(spark, ticks), wait, output, checkpoint, every)
 
 
 def stream_sliding_stats(
@@ -90,6 +76,35 @@ def stream_sliding_stats(
     wait: timedelta = timedelta(hours=1),
     every: timedelta | None = None,
 ) -> StreamingQuery:
-    """Append each symbol's price statistics over sliding spans of a tick stream to a folder."""
-    spans = finished_spans(read_stream(spark, ticks, "trade_ticks"), length, step, wait)
-    return append_to_folder(spans, output, checkpoint, every)
+    """Append each symbol's price statistics over sliding spans of a tick stream to a folder.
+
+    A late tick counts in those of its spans that have not gone out yet.
+    """
+    job = _span_job(lambda clean: sliding_stats(clean, length, step), "span_start", length, step)
+    return job.start(_read_ticks(spark, ticks), wait, output, checkpoint, every)
+
+
+def stream_trade_bursts(
+    spark: SparkSession,
+    ticks: str,
+    output: str,
+    checkpoint: str,
+    gap: timedelta = timedelta(minutes=1),
+    wait: timedelta = timedelta(hours=1),
+    every: timedelta | None = None,
+) -> StreamingQuery:
+    """Append each burst of a symbol's trades to a folder, once a silence over ``gap`` has ended it.
+
+    Ticks that are less than ``wait`` late may still extend or join bursts; later ones are dropped.
+    The settled part of an open burst is carried as one row, however long it has lasted.
+    """
+
+    def finish(rows: DataFrame, _: int, horizon: int) -> Outcome:
+        bursts = materialize(merge_bursts(rows.drop("ts").distinct(), gap))
+        is_over = to_micros("last_ts") + micros(gap) <= horizon
+        carried = bursts.where(~is_over).withColumn("ts", from_micros(F.lit(horizon + 1)))
+        return Outcome(bursts.where(is_over).drop("first_seq", "last_seq"), carried)
+
+    job = HorizonJob(finish, needed_from=lambda horizon: horizon + 1, key=["last_ts", "symbol"])
+    rows = single_tick_bursts(_read_ticks(spark, ticks)).withColumn("ts", F.col("last_ts"))
+    return job.start(rows, wait, output, checkpoint, every)
