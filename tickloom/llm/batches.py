@@ -19,6 +19,7 @@ Columns = Sequence[np.ndarray | pa.Array]
 
 # Spark's default of 64 MB would need gigabytes of working memory once it is split into words.
 BATCH_BYTES = Setting("spark.tickloom.textBatchBytes", 2 * 1024 * 1024)
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def whole_text() -> Column:
@@ -91,9 +92,25 @@ def once_per_worker(
     return get
 
 
+def settle(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` and have Spark free its shuffle files at once, since nothing rereads them.
+
+    Otherwise they stay until the next garbage collection, and the steps of a job add up on disk.
+    """
+    settings = df.sparkSession.conf
+    before = settings.get(FREE_SHUFFLES)
+    settings.set(FREE_SHUFFLES, True)
+    try:
+        # Spark reads the setting when it makes a DataFrame.
+        freeing = df.select("*")
+    finally:
+        settings.set(FREE_SHUFFLES, before)
+    return materialize(freeing)
+
+
 def sized(table: DataFrame) -> DataFrame:
     """Compute a side of a join once, and have it broadcast if it measures small."""
-    table = materialize(table)
+    table = settle(table)
     return F.broadcast(table) if fits_broadcast(table) else table
 
 

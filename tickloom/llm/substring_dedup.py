@@ -19,11 +19,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import Columns, add_columns, map_batches, sized, whole_text
+from tickloom.functions.numeric import quotient
+from tickloom.llm.batches import Columns, add_columns, map_batches, settle, sized, whole_text
 from tickloom.llm.recompression import MAX_WINDOW, anchors
 from tickloom.llm.words import Words, from_raw_bytes, offsets_of, ranges
 from tickloom.operators.lookup import LookupTable
-from tickloom.session import materialize
 
 # The hash of the text tells apart rows whose ids are null or repeated.
 ROW = ("id", "text_hash")
@@ -76,9 +76,7 @@ def _distinct_stretches(texts: DataFrame, window: int) -> DataFrame:
     schema = f"{FINGERPRINT}, symbol long"
     rows = map_batches(texts, lambda *batch: _stretches(*batch, window), schema)
     is_repeated = (F.count("*") > 1).alias("is_repeated")
-    distinct = materialize(
-        rows.groupBy("symbol", *DIGEST).agg(is_repeated, *_any_place()).drop(*DIGEST)
-    )
+    distinct = settle(rows.groupBy("symbol", *DIGEST).agg(is_repeated, *_any_place()).drop(*DIGEST))
     is_open = ((F.count("*") > 1) & ~F.bool_and("is_repeated")).alias("is_open")
     shared = distinct.groupBy("symbol").agg(is_open).where("is_open")
     is_open, is_repeated = F.col("is_open").isNotNull(), F.col("is_repeated")
@@ -89,7 +87,7 @@ def _distinct_stretches(texts: DataFrame, window: int) -> DataFrame:
     }
     marked = LookupTable(shared, ["symbol"]).attach(distinct).drop("symbol").repartition(*ROW)
     lists = [F.collect_list(F.when(kinds[name], F.col("span"))).alias(name) for name in kinds]
-    return materialize(marked.groupBy(*ROW).agg(*lists))
+    return settle(_unique_as_edges(marked.groupBy(*ROW).agg(*lists)))
 
 
 def _unique_windows(open_stretches: DataFrame, window: int) -> DataFrame:
@@ -99,18 +97,34 @@ def _unique_windows(open_stretches: DataFrame, window: int) -> DataFrame:
     is_unique = ((F.count("*") == 1) & ~F.bool_or("is_repeated")).alias("is_unique")
     unique = rows.groupBy(*DIGEST).agg(is_unique, *_any_place()).where("is_unique")
     by_row = unique.select(*ROW, "span").repartition(*ROW).groupBy(*ROW)
-    return by_row.agg(F.collect_list("span").alias("unique"))
+    return _unique_as_edges(by_row.agg(F.collect_list("span").alias("unique")))
+
+
+def _unique_as_edges(rows: DataFrame) -> DataFrame:
+    """Replace the ``unique`` spans by the windows where a run of them begins or ends.
+
+    Most texts are one such run, however long they are.
+    """
+    starts = F.transform("unique", lambda span: quotient(span, SPAN_BASE))
+    stops = F.transform("unique", lambda span: quotient(span, SPAN_BASE) + span % SPAN_BASE)
+    edges = F.concat(F.array_except("starts", "stops"), F.array_except("stops", "starts"))
+    bounded = rows.withColumns({"starts": starts, "stops": stops})
+    return bounded.withColumn("unique", edges).select(rows.columns)
 
 
 def _window_starts(words: Words, window: int) -> np.ndarray:
     return ranges(words.bounds[:-1], np.maximum(words.counts - window + 1, 0))
 
 
+def _first_words(lists: pa.Array, words: Words) -> np.ndarray:
+    """For each element of one list per text, the number of that text's first word."""
+    return np.repeat(words.bounds[:-1], lists.value_lengths().fill_null(0).to_numpy())
+
+
 def _listed_windows(spans: pa.Array, words: Words) -> np.ndarray:
     """The first words, counted through the batch, of the windows in each text's list of spans."""
-    n_spans = spans.value_lengths().fill_null(0).to_numpy()
     starts, counts = np.divmod(spans.flatten().to_numpy(), SPAN_BASE)
-    return ranges(starts + np.repeat(words.bounds[:-1], n_spans), counts)
+    return ranges(starts + _first_words(spans, words), counts)
 
 
 def _digests(hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -163,10 +177,10 @@ def _windows(
 def _cut(texts: pa.Array, unique: pa.Array, window: int) -> Columns:
     """Remove the words of all windows but the ``unique`` ones, with the white space after them."""
     words = Words.of(texts)
-    is_repeated = np.zeros(len(words), bool)
-    is_repeated[_window_starts(words, window)] = True
-    is_repeated[_listed_windows(unique, words)] = False
-    repeated = np.flatnonzero(is_repeated)
+    edges = unique.flatten().to_numpy() + _first_words(unique, words)
+    edges_passed = np.cumsum(np.bincount(edges, minlength=len(words)))
+    windows = _window_starts(words, window)
+    repeated = windows[edges_passed[windows] % 2 == 0]
     owners = np.searchsorted(words.bounds, repeated, "right") - 1
     is_edge = np.ones(len(repeated) + 1, bool)
     is_edge[1:-1] = (np.diff(repeated) > window) | (np.diff(owners) > 0)
