@@ -8,8 +8,9 @@ from pyspark.errors import AnalysisException
 from tests.building import at, day, deliver, download, frame, tick
 from tests.comparing import assert_rows
 from tickloom import cli
-from tickloom.jobs import bar_tables, ingest, price_history
+from tickloom.jobs import bar_tables, ingest, memberships, price_history
 from tickloom.sources import filesystem
+from tickloom.sources.catalog import table_path
 from tickloom.sources.files import FORMATS, read_table, write_table
 
 FIRST_DAY, SECOND_DAY = at().date(), at(days=1).date()
@@ -135,3 +136,36 @@ def test_command_line_runs_a_job(tmp_path, capsys):
 def test_command_line_stores_a_query(spark, small_dir, tmp_path):
     cli.main(["query", "trade_value_histogram", small_dir, "--output", f"{tmp_path}/out"])
     assert read_table(spark, f"{tmp_path}/out").count() == 42
+
+
+def test_checked_prices_are_published_or_quarantined_once(spark, odd_dir, tmp_path):
+    tables = ("daily_prices", "instruments", "trade_calendar", "corporate_actions")
+    inputs = [table_path(odd_dir, table) for table in tables]
+    for _ in range(2):
+        verdicts = price_history.publish_checked_prices(spark, *inputs, str(tmp_path))
+    published = read_table(spark, f"{tmp_path}/published")
+    good = read_table(spark, inputs[0]).join(verdicts.where("published"), "record_id", "semi")
+    assert_rows(published, good.collect())
+    faulty = verdicts.where("NOT published").drop("published")
+    quarantined = read_table(spark, f"{tmp_path}/quarantine")
+    assert_rows(quarantined.select(faulty.columns), faulty.collect())
+
+
+def test_index_stays_are_opened_extended_and_closed_list_by_list(spark, tmp_path):
+    def apply(number: int, *symbols: str):
+        rows = [("IX", day(number), symbol, float(number)) for symbol in symbols]
+        weights = deliver(tmp_path / "weights", "index_weights", rows)
+        stays = memberships.update_memberships(spark, weights, f"{tmp_path}/stays")
+        return stays.drop("index_code")
+
+    apply(0, "A", "B")
+    apply(10, "A")
+    expected = [
+        ("A", day(0), None, 3, 20.0),
+        ("B", day(0), day(10), 1, None),
+        ("B", day(20), None, 1, 20.0),
+    ]
+    for _ in range(2):
+        assert_rows(apply(20, "A", "B"), expected)
+    with pytest.raises(ValueError, match="came after"):
+        apply(15, "C")

@@ -6,16 +6,20 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
-from tests.building import NAN, day, download, frame
+from tests.building import NAN, at, day, download, frame, quote, tick
 from tests.comparing import assert_matches_sql, assert_rows, run_sql
 from tickloom.functions.clock import floor_time, from_instant, to_instant
 from tickloom.functions.matrices import masked_correlations
-from tickloom.market import indicators, peers, prices, risk, structure
+from tickloom.market import bars, execution, factors, indicators, peers, prices, risk, structure
+from tickloom.market.calendar import tradable_prices
+from tickloom.market.feed_quality import price_spikes
+from tickloom.market.ticks import JsonField
 from tickloom.ml.clustering import k_means
 from tickloom.plans import research, research_sql
 from tickloom.plans.common_sql import RETURNS
 from tickloom.plans.inputs import load_closes, load_returns
 from tickloom.sources.catalog import SCHEMAS, load
+from tickloom.sources.responses import parse_responses
 
 
 def series(column: str, **values_of_symbol):
@@ -70,6 +74,13 @@ def test_indicators_of_a_flat_series_are_exactly_flat():
     assert indicators.moving_average_crossings(flat).isEmpty()
 
 
+@pytest.mark.parametrize("spike", [1e22, 1e31, 1.7e308])
+def test_an_enormous_close_counts_in_both_averages(spike):
+    closes = series("close", A=[10] * 25 + [spike] + [10] * 30)
+    expected = [(day(25), "up", spike / 5, spike / 20), (day(30), "down", 10.0, spike / 20)]
+    assert_rows(indicators.moving_average_crossings(closes).drop("symbol"), expected)
+
+
 def test_drawdown_keeps_the_first_day_of_a_repeated_peak():
     result = risk.drawdown(series("close", A=[10, 5, 10, 20])).drop("symbol", "close", "peak")
     expected = [
@@ -94,6 +105,76 @@ def test_rolling_beta_recognises_constant_returns_that_are_not_zero():
     assert_rows(together, [("A", day(2), 0.0, None), ("B", day(2), 2.0, 1.0)])
 
 
+@pytest.mark.parametrize("wobble", [1e-9, 1e-10, 1e-15])
+def test_rolling_beta_keeps_its_digits_on_nearly_constant_returns(wobble):
+    random = np.random.default_rng(0)
+    moves = random.normal(0, 0.02, 130)
+    steady = 0.001 + wobble * (moves / 0.02 + random.normal(size=130))
+    market = (moves + steady) / 2
+    found = risk.rolling_beta(series("daily_return", A=steady, B=moves)).where("symbol = 'A'")
+    windows = {day(end - 1): slice(end - 60, end) for end in range(60, 131)}
+    expected = [(d, np.corrcoef(market[w], steady[w] - 0.001)[0, 1]) for d, w in windows.items()]
+    assert_rows(found.select("trade_date", "r"), expected)
+
+
+def test_the_backtest_skips_closed_days_sits_out_halts_and_ignores_bonus_issues():
+    # Days 5 and 6 are a weekend. A doubles its shares on day 4, and B is halted on day 7.
+    quoted = {"A": {2: 10, 3: 11, 4: 6.6, 5: 99, 7: 6.6, 8: 9.9}, "B": {2: 10, 3: 10, 4: 9, 8: 18}}
+    rows = [(name, day(n), close) for name in quoted for n, close in quoted[name].items()]
+    closes = frame("symbol string, trade_date date, close double", rows)
+    actions = frame(SCHEMAS["corporate_actions"], [(1, "A", "done", day(4), None, 1.0)])
+    calendar = frame(SCHEMAS["trade_calendar"], [(day(n), n not in (5, 6)) for n in range(12)])
+    held = factors.return_bucket_holdings(tradable_prices(closes, actions, calendar), calendar, 2)
+    expected = [
+        (1, day(3), 1, 0.2, 1.0, 0.19, 1.19),
+        (1, day(4), 1, 0.0, 0.0, 0.0, 1.19),
+        (1, day(7), 1, 0.5, 0.0, 0.5, 1.785),
+        (2, day(3), 1, -0.1, 1.0, -0.11, 0.89),
+        (2, day(4), 1, 0.0, 0.0, 0.0, 0.89),
+        (2, day(7), 1, 1.0, 0.0, 1.0, 1.78),
+    ]
+    assert_rows(factors.backtest(held, "bucket", cost=0.01), expected)
+
+
+def test_risk_adjusted_returns_of_a_short_series():
+    result = risk.risk_adjusted_returns(series("close", A=[10, 14, 7, 9.8]))
+    volatility, downside = (252 * 0.27) ** 0.5, (252 * 0.25 / 3) ** 0.5
+    assert_rows(result, [("A", 3, 25.2, volatility, 25.2 / volatility, 25.2 / downside, -0.5)])
+
+
+def test_a_thin_day_is_judged_by_the_symbols_other_days():
+    usual = [tick(n, at(days=1), price) for n, price in enumerate([10.0, 10.0, 1.0, 10.0, 10.0])]
+    thin = [tick(7, at(), 10.0), tick(8, at(), 100.0)]
+    undecidable = [tick(9, at(), 10.0, symbol="B"), tick(10, at(), 100.0, symbol="B")]
+    spikes = price_spikes(frame(SCHEMAS["trade_ticks"], usual + thin + undecidable))
+    assert_rows(spikes.select("seq", "median_price"), [(2, 10.0), (8, 10.0)])
+
+
+def test_a_large_trade_is_not_split_between_volume_bars():
+    ticks = [tick(n, at(seconds=n), 1.0 + n, size) for n, size in enumerate([10, 60, 0, 10, 20])]
+    result = bars.volume_bars(frame(SCHEMAS["trade_ticks"], ticks), per_day=4)
+    expected = [(1, 1.0, 2.0, 70), (3, 4.0, 4.0, 10), (4, 5.0, 5.0, 20)]
+    assert_rows(result.select("bar", "open", "close", "volume"), expected)
+
+
+def test_a_spread_counts_for_as_long_as_it_stood():
+    rows = [quote(1, at(), 99.0, 101.0), quote(2, at(seconds=20), 98.0, 102.0)]
+    quotes = frame(SCHEMAS["book_quotes"], rows)
+    result = execution.time_weighted_spreads(quotes, max_age=timedelta(minutes=1))
+    assert_rows(result, [("A", at().date(), 2, 80.0, (20 * 200 + 60 * 400) / 80)])
+
+
+def test_json_with_anything_after_its_object_is_malformed():
+    # The endings corrupt the JSON on purpose.
+    endings = [" ", ',"x":1', ',"body":{"k":8}', ',"whole":true},{"body":{}', "]", "}"]
+    props = frame("props string", [('{"k":7}' + ending,) for ending in endings])
+    assert_rows(props.select(JsonField("props", "k").read("bigint")), [(7,)] + [(None,)] * 5)
+    good = '{"code":0,"data":{"fields":[],"items":[]}}'
+    answers = [(number, at(), good + ending) for number, ending in enumerate(endings)]
+    parsed = parse_responses(frame(SCHEMAS["saved_responses"], answers))
+    assert_rows(parsed.where("problem IS NULL").select("response_id"), [(0,)])
+
+
 def test_masked_correlations_see_a_series_that_is_constant_only_where_it_overlaps():
     left = np.array([[0.1, 0.1, 0.1, 5.0], [1e6 + 1e-3, 1e6 + 2e-3, 1e6 + 3e-3, NAN]])
     right = np.array([[3.0, 2.0, 1.0, NAN], [NAN, NAN, 1.0, 2.0]])

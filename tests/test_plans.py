@@ -61,6 +61,10 @@ def test_large_groups_are_shuffled_by_slice_and_stay_in_the_jvm(
     assert not re.search("CartesianProduct|NestedLoop|Python", plan)
 
 
+def test_returns_are_computed_once_for_the_stocks_and_the_market(spark, small_dir, capsys):
+    assert not re.search("FileScan|Window", plan_of(series.market_beta(spark, small_dir), capsys))
+
+
 def test_the_lateness_audit_never_sorts_the_ticks(spark, small_dir, capsys):
     assert "Window" not in plan_of(trading.late_tick_audit(spark, small_dir), capsys)
 

@@ -74,6 +74,8 @@ STATEMENTS = {
     loading.load_saved_responses: loading_sql.RESPONSE_CLOSES,
     loading.merge_price_history: loading_sql.MERGED_PRICE_HISTORY,
     loading.convert_table_formats: loading_sql.INSTRUMENTS_PER_FORMAT,
+    loading.publish_checked_prices: loading_sql.CHECKED_PRICES,
+    loading.index_membership_history: loading_sql.INDEX_STAYS,
     reviews.profile_columns: reviews_sql.COLUMN_PROFILE,
     reviews.column_correlations: reviews_sql.COLUMN_CORRELATIONS,
     reviews.review_summary_cube: reviews_sql.SUMMARY_CUBE,
@@ -87,6 +89,7 @@ STATEMENTS = {
     reviews.ranking_metrics: reviews_sql.LEVERAGE_RANKING_METRICS,
     streams.stream_bars_job: streams_sql.FINISHED_MINUTE_BARS,
     streams.stream_sliding_stats: streams_sql.FINISHED_SLIDING_STATS,
+    streams.stream_trade_bursts: streams_sql.FINISHED_BURSTS,
     streams.stream_tick_archive: streams_sql.TICK_ARCHIVE,
     streams.stream_latest_quotes: streams_sql.LATEST_QUOTES,
     streams.stream_price_alerts: streams_sql.PRICE_ALERTS,

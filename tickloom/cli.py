@@ -14,7 +14,15 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.jobs import bar_tables, credit, forecasts, ingest, price_history
+from tickloom.jobs import (
+    bar_tables,
+    credit,
+    forecasts,
+    ingest,
+    memberships,
+    price_history,
+    stock_models,
+)
 from tickloom.jobs.scoring import score_table
 from tickloom.plans.registry import named_queries
 from tickloom.session import build_session
@@ -27,12 +35,16 @@ JOBS = (
     ingest.load_responses,
     ingest.convert_formats,
     price_history.merge_price_history,
+    price_history.publish_checked_prices,
+    memberships.update_memberships,
     bar_tables.build_daily_bars,
     bar_tables.refresh_daily_bars,
     forecasts.forecast_with_trees,
     forecasts.forecast_with_network,
     forecasts.walk_forward,
     forecasts.select_stocks,
+    stock_models.forecast_each_stock,
+    stock_models.build_factor_model,
     credit.prepare_training_set,
     credit.classify_defaults,
     credit.grade_with_trees,
@@ -40,10 +52,14 @@ JOBS = (
     credit.logistic_baseline,
     credit.train_spread_model,
     credit.explain_spreads,
+    credit.explain_predictions,
+    credit.calibrate_scores,
+    credit.comparable_reviews,
     credit.tune_spread_model,
     score_table,
     windows.stream_bars,
     windows.stream_sliding_stats,
+    windows.stream_trade_bursts,
     archive.stream_tick_archive,
     live_tables.stream_latest_quotes,
     live_tables.stream_price_alerts,

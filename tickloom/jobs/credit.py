@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import double_literal
 from tickloom.functions.numeric import finite, is_finite
+from tickloom.ml.calibration import Curve
 from tickloom.ml.diagnostics import feature_importance
+from tickloom.ml.explanations import shapley_values, with_baselines
 from tickloom.ml.metrics import rmse
-from tickloom.ml.models import Classifier, publish
+from tickloom.ml.models import Classifier, Regressor, publish
+from tickloom.ml.nearest import nearest_points
 from tickloom.ml.scaling import FeaturePreparation, FeatureRule, fit_scales
 from tickloom.ml.training import (
     Boosting,
@@ -27,10 +30,11 @@ from tickloom.ml.training import (
     fit_neural_classifier,
     validation_errors,
 )
-from tickloom.session import small_table
+from tickloom.operators.lookup import LookupTable
+from tickloom.session import materialize, small_table
 from tickloom.sources import filesystem
 from tickloom.sources.catalog import read_raw
-from tickloom.sources.files import store
+from tickloom.sources.files import read_table, store
 
 FEATURES = ("leverage", "liquidity", "margin", "growth", "firm_age")
 SPREAD = "spread_bp"
@@ -154,6 +158,13 @@ def train_spread_model(
     fit_boosted_regressor(_training_set(train, SPREAD), boosting).save(spark, model)
 
 
+def _fit_with_means(train: DataFrame, boosting: Boosting) -> tuple[Regressor, dict[str, float]]:
+    """A model of the spread, and the features' means that stood in for missing values."""
+    means = {column.name: column.mean or 0.0 for column in fit_scales(train, FEATURES)}
+    training = _training_set(with_baselines(train, means), SPREAD)
+    return fit_boosted_regressor(training, boosting), means
+
+
 def explain_spreads(
     spark: SparkSession, reviews: str, cutoff: date, boosting: Boosting = Boosting()
 ) -> DataFrame:
@@ -162,15 +173,56 @@ def explain_spreads(
     That ``train_mean`` also stands in for missing values.
     """
     train, test = split_reviews(_with_spread(_read(spark, reviews)), cutoff)
-    means = {column.name: column.mean or 0.0 for column in fit_scales(train, FEATURES)}
-    filled = {name: F.coalesce(finite(name), F.lit(mean)) for name, mean in means.items()}
-    model = fit_boosted_regressor(_training_set(train.withColumns(filled), SPREAD), boosting)
-    importance = feature_importance(model, test.withColumns(filled), means, rmse(SPREAD))
+    model, means = _fit_with_means(train, boosting)
+    importance = feature_importance(model, with_baselines(test, means), means, rmse(SPREAD))
     return importance.withColumnsRenamed(
         {"replacement": "train_mean", "base_error": "base_rmse", "replaced_error": "replaced_rmse"}
     )
 
 
+def explain_predictions(
+    spark: SparkSession, reviews: str, output: str, cutoff: date, boosting: Boosting = Boosting()
+) -> DataFrame:
+    """Predict each later review's spread, and say how much every feature raised or lowered it.
+
+    Features are measured from their training means. ``output`` gets the ``model`` with those
+    baselines, and the ``contributions``; there are none if nothing trains.
+    """
+    train, test = split_reviews(_read(spark, reviews), cutoff)
+    fitted, means = _fit_with_means(_with_spread(train), boosting)
+    model, path = publish(spark, fitted, f"{output}/model"), f"{output}/model/baselines.json"
+    filesystem.publish_json(spark, path, means)
+    explained = shapley_values(model, test, "review_id", filesystem.read_json(spark, path))
+    return store(explained.dropna(subset="prediction"), f"{output}/contributions")
+
+
+def calibrate_scores(
+    spark: SparkSession, reviews: str, curve: str, cutoff: date, score: str = "leverage"
+) -> DataFrame:
+    """Save a rising ``curve`` from a risk score to the chance of default; apply it to later rows.
+
+    ``reviews`` is a Parquet table of reviews in which ``score`` may be any model's output.
+    """
+    train, test = split_reviews(read_table(spark, reviews), cutoff)
+    Curve.fit(_with_outcome(train), score, "defaulted").save(spark, curve)
+    scores = test.select("review_id", "defaulted", finite(score).cast("double").alias("score"))
+    return Curve.load(spark, curve).transform(scores, "score")
+
+
+def comparable_reviews(spark: SparkSession, reviews: str, cutoff: date, k: int = 5) -> DataFrame:
+    """Give each review from ``cutoff`` on the ``k`` earlier ones whose features are most alike.
+
+    Features are standardised by the earlier reviews, and a missing one counts as average.
+    """
+    past, new = split_reviews(_read(spark, reviews), cutoff)
+    scores = [F.coalesce(column.z_score(), F.lit(0.0)) for column in fit_scales(past, FEATURES)]
+    point = [F.col("review_id").alias("id"), F.array(*scores).alias("point")]
+    nearest = materialize(nearest_points(new.select(point), past.select(point), k))
+    grades = LookupTable(past.selectExpr("review_id AS neighbour", "grade"), ["neighbour"])
+    found = grades.attach(nearest).select("id", "place", "neighbour", "distance", "grade")
+    return found.toDF("review_id", "place", "neighbour_id", "distance", "neighbour_grade")
+
+
 def tune_spread_model(
     spark: SparkSession,
     reviews: str,

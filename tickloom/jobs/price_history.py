@@ -1,13 +1,16 @@
-"""The stored history of daily bars, kept current with newly exported ones."""
+"""The stored history of daily bars, kept current with newly exported ones and checked."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.jobs.ingest import checked_export_lines
 from tickloom.market.bars import OHLCV
+from tickloom.market.price_checks import FLAGS, check_prices
 from tickloom.market.prices import DAY, latest_downloads
+from tickloom.session import materialize
 from tickloom.sources.catalog import read_raw
 from tickloom.sources.exports import is_valid
+from tickloom.sources.files import write_table
 from tickloom.sources.versioned import VersionedTable
 
 # line_id names the export line that last set a bar, so that an older one cannot undo a newer.
@@ -48,3 +51,25 @@ def _newest_bars(versions: DataFrame) -> DataFrame:
         *[F.max_by(name, recency).alias(name) for name in (*OHLCV, "line_id")],
         origin.alias("origin"),
     )
+
+
+def publish_checked_prices(
+    spark: SparkSession, prices: str, instruments: str, calendar: str, actions: str, output: str
+) -> DataFrame:
+    """Publish the daily bars that agree with listings, calendar and actions; return all verdicts.
+
+    They go to ``output/published`` unchanged, and the others to ``output/quarantine`` with a flag
+    for every reason. A rerun replaces both, since a new download can change any verdict.
+    """
+    checked = materialize(
+        check_prices(
+            read_raw(spark, prices, "daily_prices"),
+            read_raw(spark, instruments, "instruments"),
+            read_raw(spark, calendar, "trade_calendar"),
+            read_raw(spark, actions, "corporate_actions"),
+        )
+    )
+    sound, faulty = checked.where("published").drop(*FLAGS), checked.where("NOT published")
+    write_table(sound.drop("published"), f"{output}/published", overwrite=True)
+    write_table(faulty.drop("published"), f"{output}/quarantine", overwrite=True)
+    return checked.select(*DAY, "record_id", *FLAGS, "published")

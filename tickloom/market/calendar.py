@@ -4,18 +4,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.market.bars import PRICES
-from tickloom.market.prices import history, next_return
+from tickloom.market.prices import DAY, adjust_closes, history, next_return
+
+
+def open_days(calendar: DataFrame) -> DataFrame:
+    """Each open ``trade_date`` with its ``day_number``, ready to be broadcast.
+
+    A calendar has one row per date, so it does not grow with the data.
+    """
+    dates = calendar.where("is_open").agg(F.sort_array(F.collect_set("cal_date")).alias("dates"))
+    return F.broadcast(dates.select(F.posexplode("dates").alias("day_number", "trade_date")))
+
+
+def tradable_prices(closes: DataFrame, actions: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The ``close`` of each open day, that day's ``day_number``, and the adjusted ``price``."""
+    adjusted = adjust_closes(closes, actions).join(open_days(calendar), "trade_date")
+    return adjusted.select(*DAY, "close", "day_number", F.col("adj_close").alias("price"))
 
 
 def _days_until_next(series: DataFrame, calendar: DataFrame) -> DataFrame:
     """Repeat each row for its own ``day`` and for each open day ``missed`` before the next row."""
-    open_days = calendar.where("is_open").select(F.col("cal_date").alias("day"), "is_open")
+    days = calendar.where("is_open").select(F.col("cal_date").alias("day"), "is_open")
     last_day = F.coalesce(F.date_sub("next_date", 1), "trade_date")
     return (
         series.withColumn("next_date", F.lead("trade_date").over(history()))
         .withColumn("day", F.explode(F.sequence("trade_date", last_day)))
-        # A calendar has one row per date, so it does not grow with the data.
-        .join(F.broadcast(open_days), "day", "left")
+        .join(F.broadcast(days), "day", "left")
         .withColumn("missed", F.col("day") > F.col("trade_date"))
         .where(~F.col("missed") | F.col("is_open"))
     )

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import change, sum_or_zero
+from tickloom.market.calendar import open_days
 from tickloom.market.indexes import with_sector
-from tickloom.market.prices import DAY, next_return, past_return
+from tickloom.market.prices import DAY, history, next_return, past_return
 from tickloom.operators.cleaning import clip_outliers, standardize
 from tickloom.operators.ranking import rank_correlation, rank_cross_section
 from tickloom.session import materialize
@@ -68,10 +69,34 @@ def sector_neutral_momentum(
     return scored.select(*DAY, "sector", "momentum", "clipped", "score")
 
 
+def return_bucket_holdings(prices: DataFrame, calendar: DataFrame, buckets: int) -> DataFrame:
+    """What is held over each open day by buying every ``bucket`` of that day's returns.
+
+    ``prices`` are :func:`~tickloom.market.calendar.tradable_prices`, and ``label`` is a holding's
+    return up to the next open day. A halted stock cannot be sold: it stays in its bucket and earns
+    nothing until the day it resumes. One that never trades again is given up at its last price.
+    Nothing is bought on the last date, since it would never be held.
+    """
+    number, resumed = F.col("day_number"), F.col("resumed")
+    moves = prices.select(
+        "symbol",
+        number,
+        change("price", F.lag("price").over(history())).alias("move"),
+        change(F.lead("price").over(history()), "price").alias("outcome"),
+        F.coalesce(F.lead(number).over(history()), number + 1).alias("resumed"),
+    ).dropna(subset="move")
+    ranked = rank_cross_section(moves, "move", ["day_number"], buckets=buckets)
+    last_day = ranked.agg(F.max(number)).first()[0]
+    held = ranked.withColumn("day_number", F.explode(F.sequence(number, resumed - 1)))
+    label = F.when(number == resumed - 1, F.col("outcome")).alias("label")
+    days = held.where(number < F.lit(last_day)).join(open_days(calendar), "day_number")
+    return days.select(*DAY, "bucket", label)
+
+
 def backtest(picks: DataFrame, portfolio: str, cost: float) -> DataFrame:
     """Hold each ``portfolio``'s daily picks in equal parts, and pay ``cost`` on the value traded.
 
-    A pick earns its ``label``, the return to its next close, and nothing without one. ``turnover``
+    A pick earns its ``label``, the return up to the next day, or nothing without one. ``turnover``
     is the total change in target weights, and ``equity`` compounds the net returns from 1.
     """
     previous_pick = F.lag("trade_date").over(

@@ -113,14 +113,25 @@ def lateness_audit(
     return every_wait.join(losses, "wait_seconds", "left").fillna(0)
 
 
-def price_spikes(raw_ticks: DataFrame, factor: float = 3.0) -> DataFrame:
+def price_spikes(raw_ticks: DataFrame, factor: float = 3.0, min_ticks: int = 5) -> DataFrame:
     """The clean ticks priced ``factor`` times above or below their symbol's median of the day.
 
     A misplaced decimal point passes every check of a single row, but ruins a bar's high or low.
+    Fewer than ``min_ticks`` trades cannot outvote one, so such a day takes the median of all the
+    symbol's days, and a symbol that has no more even then is not judged.
     """
-    day = ["symbol", "trade_date"]
     trades = materialize(clean_ticks(raw_ticks)).withColumn("trade_date", F.to_date("ts"))
-    medians = LookupTable(exact_quantiles(trades, "price", {"median_price": 0.5}, day), day)
+
+    def medians(rows: DataFrame, by: list[str], name: str) -> LookupTable:
+        enough = rows.groupBy(by).count().where(F.col("count") >= min_ticks)
+        found = exact_quantiles(rows, "price", {name: 0.5}, by)
+        return LookupTable(found.join(enough, by, "semi"), by)
+
+    daily = medians(trades, ["symbol", "trade_date"], "of_day").attach(trades)
+    judged = medians(trades, ["symbol"], "overall").attach(daily)
     prices = ("price", "median_price")
-    is_spike = F.greatest(*prices) >= factor * F.least(*prices)
-    return medians.attach(trades).where(is_spike).select("seq", "symbol", "ts", *prices)
+    return (
+        judged.withColumn("median_price", F.coalesce("of_day", "overall"))
+        .where(F.greatest(*prices) >= factor * F.least(*prices))
+        .select("seq", "symbol", "ts", *prices)
+    )

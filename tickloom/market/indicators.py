@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tickloom.functions.smoothing import smooth
 from tickloom.market.prices import DAY, history, pack, position, so_far, trailing, unpack
 
+EXCESS_UNIT = 2.0**32
+
 
 def rolling_stats(series: DataFrame, column: str, n: int) -> DataFrame:
     """Add ``mean_<n>``, sample ``stddev_<n>``, ``min_<n>`` and ``max_<n>`` of the last ``n`` rows.
@@ -40,26 +42,36 @@ def truncated_ewma(series: DataFrame, column: str, decay: float, n: int) -> Data
 def moving_average_crossings(closes: DataFrame, fast: int = 5, slow: int = 20) -> DataFrame:
     """The days on which the ``fast`` average close goes above (``up``) the ``slow`` one or back.
 
-    Closes are taken to the cent and summed as decimals, so that equal averages compare equal.
+    Closes are taken to the cent and summed as decimals, so that equal averages compare equal. Those
+    from 1e30 up fit no decimal and are summed as doubles beside the others.
     """
-    cumulative, above = F.col("cumulative"), F.col("above")
+    cents, above = F.col("close").try_cast("decimal(32,2)"), F.col("above")
+    # Dividing by a power of two is exact, and keeps the sums of the largest doubles finite.
+    excess = F.when(cents.isNull(), F.col("close") / EXCESS_UNIT).otherwise(0.0)
+    sums = {}
+    for name, n in (("fast", fast), ("slow", slow)):
+        sums[name] = F.col("cumulative") - F.lag("cumulative", n, 0).over(history())
+        sums[f"{name}_excess"] = F.sum("excess").over(trailing(n))
+
+    def lead(part: str) -> Column:
+        return F.col(f"fast{part}") * slow - F.col(f"slow{part}") * fast
 
-    def last_sum(n: int) -> Column:
-        return cumulative - F.lag(cumulative, n, 0).over(history())
+    def mean(name: str, n: int) -> Column:
+        return F.col(name).cast("double") / n + F.col(f"{name}_excess") / n * EXCESS_UNIT
 
-    cents = F.col("close").try_cast("decimal(24,2)")
     return (
-        closes.withColumns({"cumulative": F.sum(cents).over(so_far()), "position": position()})
-        .withColumns({"fast": last_sum(fast), "slow": last_sum(slow)})
+        closes.withColumn("excess", excess)
+        .withColumns({"cumulative": F.sum(cents).over(so_far()), "position": position()})
+        .withColumns(sums)
         .where(F.col("position") >= slow)
-        .withColumn("above", F.col("fast") * slow > F.col("slow") * fast)
+        .withColumn("above", lead("").cast("double") / EXCESS_UNIT + lead("_excess") > 0)
         .withColumn("crossed", above != F.lag(above).over(history()))
         .where("crossed")
         .select(
             *DAY,
             F.when(above, "up").otherwise("down").alias("direction"),
-            (F.col("fast").cast("double") / fast).alias("fast"),
-            (F.col("slow").cast("double") / slow).alias("slow"),
+            mean("fast", fast).alias("fast"),
+            mean("slow", slow).alias("slow"),
         )
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import change, is_finite, is_positive
 from tickloom.market.bars import OHLCV, PRICES
+from tickloom.session import materialize
 
 DAY = ("symbol", "trade_date")
 DOWNLOADED_AS = {name: f"{name}_px" for name in PRICES} | {"volume": "volume"}
@@ -101,8 +102,9 @@ def with_market_return(returns: DataFrame, market: DataFrame | None = None) -> D
 
     That may be an index or any set of stocks; by default it is all of ``returns``.
     """
-    dates = (returns if market is None else market).groupBy("trade_date")
-    means = dates.agg(F.avg("daily_return").alias("market_return"))
+    if market is None:
+        returns = market = materialize(returns)
+    means = market.groupBy("trade_date").agg(F.avg("daily_return").alias("market_return"))
     # One row per date, so the calendar bounds its size however many symbols there are.
     return returns.join(F.broadcast(means), "trade_date", "left")
 

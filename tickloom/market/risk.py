@@ -1,7 +1,5 @@
 """Measures of how much a stock can lose and how closely it follows the market."""
 
-import sys
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,21 +67,16 @@ def rolling_beta(returns: DataFrame, n: int = 60) -> DataFrame:
     """The slope (``beta``) on the market and correlation (``r``) over the last ``n`` returns."""
     x, y = F.col("market_return"), F.col("daily_return")
     sums = {"x": x, "y": y, "xx": x * x, "yy": y * y, "xy": x * y}
-    spans = trailing_row_sums(with_market_return(returns), ["symbol"], "trade_date", n, sums)
+    pairs, sides = with_market_return(returns), ["market_return", "daily_return"]
+    spans = trailing_row_sums(pairs, ["symbol"], "trade_date", n, sums, centred=sides)
 
-    def centred(a: str, b: str) -> Column:
+    def moment(a: str, b: str) -> Column:
+        """Exactly zero if the values of either side are all equal."""
         return F.col(a + b) - F.col(a) * F.col(b) / n
 
-    def spread(a: str) -> Column:
-        """Null if no more than the error of the sums is left, as it is for equal values."""
-        error = F.col(a + a) * (4 * n * sys.float_info.epsilon)
-        return F.when(centred(a, a) > error, centred(a, a))
-
-    covariation = F.when(spread("y").isNotNull(), centred("x", "y")).otherwise(0.0)
-    r = covariation / (F.sqrt(spread("x")) * F.sqrt(spread("y")))
-    return spans.select(
-        *DAY, (covariation / spread("x")).alias("beta"), clamp(r, F.lit(-1), F.lit(1)).alias("r")
-    )
+    slope = F.try_divide(moment("x", "y"), moment("x", "x"))
+    r = F.try_divide(moment("x", "y"), F.sqrt(moment("x", "x")) * F.sqrt(moment("y", "y")))
+    return spans.select(*DAY, slope.alias("beta"), clamp(r, F.lit(-1), F.lit(1)).alias("r"))
 
 
 def value_at_risk(returns: DataFrame, n: int = 100, tail: int = 5) -> DataFrame:

@@ -4,9 +4,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.mllib.linalg import SparseVector
+from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.mllib.util import MLUtils
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.matrices import to_matrix
@@ -19,6 +20,7 @@ Decomposition = list[tuple[float, np.ndarray]]
 
 # Up to this many dates, eight years of trading, the date-by-date matrix takes 32 MB at most.
 MAX_DENSE_DATES = 2_000
+DENSE_ROWS_PER_BATCH = 256
 SIGN_TIE_TOLERANCE = 1e-10
 
 
@@ -58,11 +60,15 @@ def _decompose_directly(series: DataFrame, days: np.ndarray, k: int) -> Decompos
 def _decompose_iteratively(series: DataFrame, days: np.ndarray, k: int) -> Decomposition:
     """MLlib's Lanczos solver, which takes any number of dates."""
 
-    def to_vector(row: Row) -> SparseVector:
-        keys, values = zip(*sorted(row.series))
-        return SparseVector(len(days), np.searchsorted(days, keys), values)
+    def dense_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), DENSE_ROWS_PER_BATCH):
+                values = to_matrix(batch["series"].slice(first, DENSE_ROWS_PER_BATCH), days)
+                yield pa.record_batch({"row": list(np.nan_to_num(values))})
 
-    found = RowMatrix(series.rdd.map(to_vector), numCols=len(days)).computeSVD(k)
+    rows = series.mapInArrow(dense_rows, "row array<double>")
+    vectors = MLUtils.convertVectorColumnsFromML(rows.select(array_to_vector("row").alias("row")))
+    found = RowMatrix(materialize(vectors), numCols=len(days)).computeSVD(k)
     return list(zip(found.s.toArray() ** 2, found.V.toArray().T))
 
 

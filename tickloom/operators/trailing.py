@@ -56,26 +56,35 @@ def trailing_sums(
 
 
 def trailing_row_sums(
-    df: DataFrame, by: Sequence[str], on: str, n: int, sums: Mapping[str, Column]
+    df: DataFrame,
+    by: Sequence[str],
+    on: str,
+    n: int,
+    sums: Mapping[str, Column],
+    centred: Sequence[str] = (),
 ) -> DataFrame:
     """The rows from each key's ``n``-th on, with ``sums`` over their last ``n`` rows.
 
+    Within ``sums``, the ``centred`` columns are measured from their values in one of those ``n``
+    rows. Variances then keep their digits, and are exactly zero for equal values.
+
     Each key is sorted in one task, so this is for series of bounded length, such as daily ones.
     """
-    series, blocks = Window.partitionBy(*by).orderBy(on), [*by, "_block"]
-    index = F.col("_index")
-    parts, whole = {}, []
-    for name, value in sums.items():
-        addend = F.coalesce(value, F.lit(0))
-        parts[f"_start_{name}"] = F.sum(addend).over(Frame.UP_TO.window(blocks, ["_index"]))
-        parts[f"_end_{name}"] = F.sum(addend).over(Frame.FROM.window(blocks, ["_index"]))
+    series, index = Window.partitionBy(*by).orderBy(on), F.col("_index")
+    start, end = (frame.window([*by, "_block"], ["_index"]) for frame in (Frame.UP_TO, Frame.FROM))
+    rows = df.withColumns({"_index": F.row_number().over(series) - 1, "_raw": F.struct(*centred)})
+    rows = rows.withColumns({"_block": index - index % n, "_next": F.lead("_raw").over(series)})
+    # Both parts of a span are measured from the first row of its last block.
+    for part, window, source in (("_end", end, "_next"), ("_start", start, "_raw")):
+        rows = rows.withColumn("_origin", F.first(source).over(window))
+        shifted = rows.withColumns({c: F.col("_raw")[c] - F.col("_origin")[c] for c in centred})
+        addends = {f"{part}_{name}": F.coalesce(value, F.lit(0)) for name, value in sums.items()}
+        rows = shifted.withColumns({name: F.sum(x).over(window) for name, x in addends.items()})
+
+    def whole(name: str) -> Column:
         earlier = F.when(index % n < n - 1, F.lag(f"_end_{name}", n - 1).over(series)).otherwise(0)
-        whole.append((F.col(f"_start_{name}") + earlier).alias(name))
-    return (
-        df.withColumn("_index", F.row_number().over(series) - 1)
-        .withColumn("_block", index - index % n)
-        .withColumns(parts)
-        .select(*df.columns, index, *whole)
-        .where(index >= n - 1)
-        .drop("_index")
-    )
+        return (F.col(f"_start_{name}") + earlier).alias(name)
+
+    restored = rows.withColumns({name: F.col("_raw")[name] for name in centred})
+    spans = restored.select(*df.columns, index, *map(whole, sums))
+    return spans.where(index >= n - 1).drop("_index")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.market.calendar import tradable_prices
 from tickloom.market.prices import daily_closes, daily_returns, usable_bars
 from tickloom.sources.catalog import load
 
@@ -19,3 +20,10 @@ def load_closes(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's returns from one usable close to the next."""
     return daily_returns(load_closes(spark, data_dir))
+
+
+def load_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's closes on open days, with their adjusted ``price``."""
+    actions = load(spark, data_dir, "corporate_actions")
+    days = load(spark, data_dir, "trade_calendar")
+    return tradable_prices(load_closes(spark, data_dir), actions, days)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.jobs import ingest, price_history
+from tickloom.jobs import ingest, memberships, price_history
+from tickloom.plans import CUTOFF
 from tickloom.session import new_folder
 from tickloom.sources.catalog import table_path
 
@@ -35,3 +36,17 @@ def convert_table_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instruments, written by venue as Parquet, CSV and JSON and read back."""
     instruments = table_path(data_dir, "instruments")
     return ingest.convert_formats(spark, instruments, new_folder(spark, "formats"), ["venue"])
+
+
+def publish_checked_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each daily bar is published, and every reason why not."""
+    tables = ("daily_prices", "instruments", "trade_calendar", "corporate_actions")
+    inputs = [table_path(data_dir, table) for table in tables]
+    return price_history.publish_checked_prices(spark, *inputs, new_folder(spark, "checked-prices"))
+
+
+def index_membership_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stock's stays in each index, built up over two runs."""
+    weights, table = table_path(data_dir, "index_weights"), new_folder(spark, "memberships")
+    memberships.update_memberships(spark, weights, table, through=CUTOFF)
+    return memberships.update_memberships(spark, weights, table)

@@ -88,3 +88,52 @@ QUALIFY row_number() OVER (
 INSTRUMENTS_PER_FORMAT = """
 SELECT unnest(['parquet', 'csv', 'json']) AS file_format, * FROM instruments
 """
+
+CHECKED_PRICES = """
+WITH open_days AS (
+    SELECT cal_date, lag(cal_date) OVER (ORDER BY cal_date) AS day_before
+    FROM trade_calendar WHERE is_open
+),
+bars AS (
+    SELECT p.*, day_before,
+        i.symbol IS NULL OR (trade_date < listed_on OR trade_date >= delisted_on) IS TRUE
+            AS bad_listing,
+        cal_date IS NULL AS bad_date,
+        (low_px > 0 AND isfinite(high_px) AND open_px BETWEEN low_px AND high_px
+            AND close_px BETWEEN low_px AND high_px) IS NOT TRUE AS bad_prices,
+        NOT (bad_listing OR bad_date OR bad_prices) AS sound
+    FROM daily_prices p
+    LEFT JOIN instruments i ON i.symbol = p.symbol
+    LEFT JOIN open_days ON cal_date = trade_date
+    QUALIFY record_id = max(record_id) OVER (PARTITION BY p.symbol, trade_date)
+),
+jumps AS (
+    SELECT b.record_id, true AS jumps
+    FROM bars b JOIN bars e ON e.symbol = b.symbol AND e.trade_date = b.day_before
+    WHERE b.sound AND e.sound AND b.close_px / e.close_px NOT BETWEEN 0.89::DOUBLE AND 1.11::DOUBLE
+        AND NOT EXISTS (
+            SELECT 1 FROM corporate_actions a
+            WHERE a.symbol = b.symbol AND stage = 'done'
+                AND ex_date > e.trade_date AND ex_date <= b.trade_date
+        )
+)
+SELECT symbol, trade_date, record_id, bad_listing, bad_date, bad_prices,
+    jumps IS TRUE AS unexplained_jump, sound AND jumps IS NULL AS published
+FROM bars LEFT JOIN jumps USING (record_id)
+"""
+
+INDEX_STAYS = """
+WITH lists AS (
+    SELECT *, row_number() OVER dates AS n, lead(effective_on) OVER dates AS next_on
+    FROM (SELECT DISTINCT index_code, effective_on FROM index_weights)
+    WINDOW dates AS (PARTITION BY index_code ORDER BY effective_on)
+),
+members AS (
+    SELECT *, n - row_number() OVER (PARTITION BY index_code, symbol ORDER BY n) AS run
+    FROM (SELECT DISTINCT * FROM index_weights) JOIN lists USING (index_code, effective_on)
+)
+SELECT index_code, symbol, min(effective_on) AS valid_from, last(next_on ORDER BY n) AS valid_to,
+    count(*) AS n_lists,
+    last(if(isfinite(weight) AND weight > 0, weight, NULL) ORDER BY n) AS last_weight
+FROM members GROUP BY index_code, symbol, run
+"""

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.market import factors, fundamentals, indexes, peers, structure
-from tickloom.market.prices import history
+from tickloom.market import factors, fundamentals, indexes, peers, portfolios, structure
+from tickloom.market.prices import daily_returns
 from tickloom.operators.ranking import rank_cross_section
-from tickloom.plans.inputs import load_closes, load_returns
+from tickloom.plans.inputs import load_closes, load_prices, load_returns
 from tickloom.sources.catalog import load
 
 # Ten basis points of the value bought or sold.
@@ -27,10 +27,9 @@ def rank_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_return_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """What holding each decile of the day's returns until the next close earns after costs."""
-    label = F.lead("daily_return").over(history())
-    returns = load_returns(spark, data_dir).withColumn("label", label)
-    ranked = rank_cross_section(returns, "daily_return", ["trade_date"], buckets=10)
-    return factors.backtest(ranked.withColumnRenamed("bucket", "decile"), "decile", TRADING_COST)
+    calendar = load(spark, data_dir, "trade_calendar")
+    held = factors.return_bucket_holdings(load_prices(spark, data_dir), calendar, buckets=10)
+    return factors.backtest(held.withColumnRenamed("bucket", "decile"), "decile", TRADING_COST)
 
 
 def momentum_bucket_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,3 +102,9 @@ def announcement_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each stock moved against the market in the five days before and after a report."""
     reports = load(spark, data_dir, "financial_reports")
     return fundamentals.announcement_returns(load_returns(spark, data_dir), reports)
+
+
+def minimum_variance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each industry's least risky portfolio without short positions."""
+    returns = daily_returns(load_prices(spark, data_dir).withColumn("close", F.col("price")))
+    return portfolios.minimum_variance_weights(returns, load(spark, data_dir, "instruments"))

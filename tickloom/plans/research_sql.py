@@ -1,6 +1,7 @@
 """The queries of :mod:`tickloom.plans.research` that plain SQL can state."""
 
 from tickloom.plans.common_sql import CLOSES, HISTORY, RETURNS
+from tickloom.plans.series_sql import PRICES
 
 DAILY_RETURN_RANKS = f"""
 WITH {RETURNS}
@@ -10,11 +11,22 @@ FROM returns WINDOW best AS (PARTITION BY trade_date ORDER BY daily_return DESC,
 """
 
 RETURN_DECILE_BACKTEST = f"""
-WITH picks AS (
-    SELECT decile, trade_date, symbol, coalesce(lead(daily_return) OVER history, 0) AS earned,
+WITH {PRICES},
+moves AS (
+    SELECT symbol, trade_date AS bought_on, price / lag(price) OVER history - 1 AS move,
+        lead(price) OVER history / price - 1 AS outcome, lead(trade_date) OVER history AS sold_on
+    FROM prices WINDOW {HISTORY} QUALIFY move IS NOT NULL
+),
+purchases AS (
+    SELECT *, (ntile(10) OVER (PARTITION BY bought_on ORDER BY move DESC, symbol))::INT AS decile
+    FROM moves WHERE bought_on < (SELECT max(bought_on) FROM moves)
+),
+picks AS (
+    SELECT decile, trade_date, symbol, if(next_open = sold_on, outcome, 0) AS earned,
         1 / count(*) OVER (PARTITION BY decile, trade_date) AS weight,
         dense_rank() OVER (PARTITION BY decile ORDER BY trade_date) AS step
-    FROM ({DAILY_RETURN_RANKS}) WINDOW {HISTORY}
+    FROM purchases
+    JOIN open_days ON bought_on <= trade_date AND trade_date < coalesce(sold_on, bought_on + 1)
 ),
 orders AS (
     SELECT decile, step, abs(sum(weight)) AS traded

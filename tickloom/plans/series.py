@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.market import bars, calendar, indicators, prices, risk, samples
+from tickloom.market import bars, calendar, indicators, prices, risk, samples, strategies
 from tickloom.market.prices import DAY
 from tickloom.ml import metrics
 from tickloom.plans import CUTOFF
-from tickloom.plans.inputs import load_bars, load_closes, load_returns
+from tickloom.plans.inputs import load_bars, load_closes, load_prices, load_returns
 from tickloom.sources.catalog import load
 
 
@@ -117,3 +117,8 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     previous = F.lag("close").over(prices.history())
     forecasts = load_closes(spark, data_dir).withColumn("prediction", previous)
     return metrics.regression_metrics(forecasts, by=["symbol"], label="close")
+
+
+def trailing_stop_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades from buying each 20-bar breakout and selling a tenth below the later peak."""
+    return strategies.trailing_stop_trades(load_prices(spark, data_dir))

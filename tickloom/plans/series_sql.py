@@ -216,3 +216,12 @@ SELECT c.symbol, count(*) AS n_labels, avg(abs(c.close - p.close)) AS mae,
 FROM closes c JOIN closes p ON p.symbol = c.symbol AND p.n = c.n - 1
 GROUP BY ALL
 """
+
+PRICES = f"""open_days AS (
+    SELECT cal_date AS trade_date, lead(cal_date) OVER (ORDER BY cal_date) AS next_open
+    FROM trade_calendar WHERE is_open
+),
+prices AS (
+    SELECT symbol, trade_date, next_open, adj_close AS price
+    FROM ({ADJUSTED_CLOSES}) JOIN open_days USING (trade_date)
+)"""

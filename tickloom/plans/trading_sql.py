@@ -143,8 +143,11 @@ GROUP BY wait_seconds
 
 PRICE_SPIKES = f"""
 WITH {TICKS}
-SELECT seq, symbol, ts, price, median(price) OVER (PARTITION BY symbol, trade_date) AS median_price
-FROM ticks QUALIFY price >= 3 * median_price OR 3 * price <= median_price
+SELECT seq, symbol, ts, price,
+    CASE WHEN count(*) OVER daily >= 5 THEN median(price) OVER daily
+        WHEN count(*) OVER overall >= 5 THEN median(price) OVER overall END AS median_price
+FROM ticks WINDOW daily AS (PARTITION BY symbol, trade_date), overall AS (PARTITION BY symbol)
+QUALIFY price >= 3 * median_price OR 3 * price <= median_price
 """
 
 TURNOVER_ROLLUP = f"""
