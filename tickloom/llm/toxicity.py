@@ -15,12 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import Columns, add_columns, map_batches, sized, whole_text
+from tickloom.llm.batches import Columns, add_columns, map_batches, settle, sized, whole_text
 from tickloom.llm.kneser_ney import BigramModel, estimate
 from tickloom.llm.minmax_hash import shingle_sets, signatures
 from tickloom.llm.training import Calibration, usable_labels
 from tickloom.llm.words import Words, hash_spans, mix, raw_bytes
-from tickloom.session import materialize
 
 STEM_CHARS = 5
 OUTER_MARKS = punctuation + "«»‘’“”„…–—¿¡"
@@ -36,11 +35,15 @@ LIKELIHOODS = "n_words long, ordinary_log_likelihood double, toxic_log_likelihoo
 class Pruning:
     """Which counts stay in the models, whose size these bounds fix.
 
-    Words, stems and bigrams are distinctive from a G statistic of ``min_evidence`` on the numbers
-    of texts that hold them. The strongest ``max_distinctive`` tokens and bigrams stay.
+    A word or stem is distinctive if ``min_texts`` hold it and one class uses it over ``min_ratio``
+    times as readily as the other, with a G statistic of ``min_evidence``. Lesser ratios arise from
+    the mix of languages and topics alone. Bigrams are far more numerous and need twice the
+    evidence. The strongest ``max_distinctive`` tokens and bigrams stay.
     """
 
-    min_evidence: float = 15.0
+    min_texts: int = 3
+    min_ratio: float = 2.0
+    min_evidence: float = 8.0
     max_distinctive: int = 200_000
     common_words: int = 1_000
 
@@ -86,8 +89,8 @@ def fit_toxicity_classifier(
     """
     examples = _examples(docs, labels)
     n_texts = examples.agg(*[F.count_if(F.col("label") == label) for label in (0, 1)]).first()
-    vocabulary, is_distinctive = _vocabulary(examples, n_texts, pruning)
-    models = _models(examples, n_texts, vocabulary, is_distinctive, pruning)
+    vocabulary, is_distinctive = _vocabulary(examples, pruning)
+    models = _models(examples, vocabulary, is_distinctive, pruning)
     classifier = ToxicityClassifier(vocabulary, models)
     if not n_texts[1]:
         return replace(classifier, calibration=Calibration((0.0,), -math.log(n_texts[0] + 2)))
@@ -112,7 +115,7 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = docs.select("doc_id", "text").join(sized(usable_labels(labels)), "doc_id")
     texts = add_columns(labelled.select("label", whole_text()), family, ["text"], "family long")
     families = texts.where("family != 0").groupBy("label", "family")
-    return materialize(families.agg(F.max("text").alias("text")).drop("family"))
+    return settle(families.agg(F.max("text").alias("text")).drop("family"))
 
 
 def _hashes(strings: pa.Array) -> np.ndarray:
@@ -139,12 +142,17 @@ def _bigrams(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.nd
     return owners, np.where(np.diff(owners, prepend=-1), OPENING, np.roll(tokens, 1)), tokens
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.diff(values, prepend=-1) > 0]
+
+
 def _tally(keys: np.ndarray, owners: np.ndarray, labels: np.ndarray) -> Columns:
     """The distinct keys, with their occurrences and their texts in each class."""
     numbered = pa.array(keys).dictionary_encode()
-    cells = np.sort(numbered.indices.to_numpy() * np.int64(len(labels)) + owners)
+    cells = numbered.indices.to_numpy() * np.int64(len(labels)) + owners
     columns = [numbered.dictionary]
-    for counted in (cells, cells[np.diff(cells, prepend=-1) > 0]):
+    for counted in (cells, _distinct(cells)):
         number, owner = np.divmod(counted, len(labels))
         counts = np.bincount(2 * number + labels[owner], minlength=2 * len(numbered.dictionary))
         columns += [counts[0::2], counts[1::2]]
@@ -155,22 +163,22 @@ def _summed(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy("key").agg(*[F.sum(name).alias(name) for name in tallies.columns[1:]])
 
 
-def _evidence(n_texts: tuple[int, int]) -> Column:
-    """The G statistic against both classes holding a key in the same share of their texts."""
-
-    def fit(holding: Column, total: int) -> Column:
-        cells = (holding, total - holding)
-        return sum(F.when(n > 0, n * F.log(n / max(total, 1))).otherwise(0.0) for n in cells)
-
-    ordinary, toxic = F.col("ordinary_texts"), F.col("toxic_texts")
-    apart = fit(ordinary, n_texts[0]) + fit(toxic, n_texts[1])
-    return 2 * (apart - fit(ordinary + toxic, sum(n_texts)))
+def _evidence(first: Column, second: Column, odds: float) -> Column:
+    """The G statistic for the first count exceeding ``odds`` times the second; else 0."""
+    expected = (first + second) / (1 + odds)
+    surprise = first * F.log(first / (odds * expected))
+    surprise += F.when(second > 0, second * F.log(second / expected)).otherwise(0.0)
+    return F.when(first > odds * second, 2 * surprise).otherwise(0.0)
 
 
-def _distinctive(counts: DataFrame, n_texts: tuple[int, int], pruning: Pruning) -> np.ndarray:
-    """The sorted distinctive keys, their ordinary counts and their toxic counts, as three rows."""
-    weighed = counts.withColumn("evidence", _evidence(n_texts))
-    clear = weighed.where(F.col("evidence") >= pruning.min_evidence)
+def _distinctive(counts: DataFrame, uses: tuple[str, str], pruning: Pruning) -> np.ndarray:
+    """The sorted keys whose ``uses`` differ, and their ordinary and toxic counts, as rows."""
+    n_ordinary, n_toxic = (n or 1 for n in counts.agg(*map(F.sum, uses)).first())
+    ordinary, toxic = map(F.col, uses)
+    evidence = _evidence(toxic, ordinary, pruning.min_ratio * n_toxic / n_ordinary)
+    evidence += _evidence(ordinary, toxic, pruning.min_ratio * n_ordinary / n_toxic)
+    widespread = counts.where(F.col("ordinary_texts") + F.col("toxic_texts") >= pruning.min_texts)
+    clear = widespread.withColumn("evidence", evidence).where(evidence >= pruning.min_evidence)
     strongest = clear.orderBy(F.desc("evidence"), "key").limit(pruning.max_distinctive)
     return _matrix(strongest.select("key", "ordinary", "toxic"))
 
@@ -179,19 +187,20 @@ def _matrix(bounded: DataFrame) -> np.ndarray:
     return np.array([column.to_numpy() for column in bounded.toArrow().sort_by("key").columns])
 
 
-def _vocabulary(
-    examples: DataFrame, n_texts: tuple[int, int], pruning: Pruning
-) -> tuple[np.ndarray, np.ndarray]:
+def _vocabulary(examples: DataFrame, pruning: Pruning) -> tuple[np.ndarray, np.ndarray]:
     """The keys of the common words and of the distinctive words and stems; which tokens differ."""
 
     def count(labels: pa.Array, texts: pa.Array) -> Columns:
         owners, numbers, word_keys, stem_keys = _spell(texts)
-        keys = np.concatenate([word_keys[numbers], stem_keys[numbers]])
+        # A word counts once per text, and a stem once for each of its forms there.
+        word_keys, firsts, forms = np.unique(word_keys, return_index=True, return_inverse=True)
+        forms, owners = np.divmod(_distinct(forms[numbers] * len(texts) + owners), len(texts))
+        keys = np.concatenate([word_keys[forms], stem_keys[firsts][forms]])
         return _tally(keys, np.tile(owners, 2), labels.to_numpy())
 
     counts = _summed(map_batches(examples, count, COUNTS))
-    counts = materialize(counts.where("ordinary_texts + toxic_texts > 1"))
-    distinctive = _distinctive(counts, n_texts, pruning)[0]
+    counts = settle(counts.where("ordinary_texts + toxic_texts > 1"))
+    distinctive = _distinctive(counts, ("ordinary", "toxic"), pruning)[0]
     by_use = counts.where("key % 2 = 0").orderBy(-(F.col("ordinary") + F.col("toxic")), "key")
     common = _matrix(by_use.limit(pruning.common_words).select("key"))[0]
     vocabulary = np.union1d(distinctive, common)
@@ -199,11 +208,7 @@ def _vocabulary(
 
 
 def _models(
-    examples: DataFrame,
-    n_texts: tuple[int, int],
-    vocabulary: np.ndarray,
-    is_distinctive: np.ndarray,
-    pruning: Pruning,
+    examples: DataFrame, vocabulary: np.ndarray, is_distinctive: np.ndarray, pruning: Pruning
 ) -> list[BigramModel]:
     size = len(is_distinctive)
 
@@ -211,11 +216,12 @@ def _models(
         owners, previous, tokens = _bigrams(texts, vocabulary)
         return _tally(previous * size + tokens, owners, labels.to_numpy())
 
-    counts = materialize(_summed(map_batches(examples, count, COUNTS)))
+    counts = settle(_summed(map_batches(examples, count, COUNTS)))
     # Keys below the size sum up a token's occurrences, and the others its uses as a context.
     margins = F.array(F.col("key") % size, F.expr(f"key div {size}") + size)
     sums = _matrix(_summed(counts.select(F.explode(margins).alias("key"), "ordinary", "toxic")))
     totals = np.zeros((2, 2 * size))
     totals[:, sums[0]] = sums[1:]
-    bigrams = _distinctive(counts, n_texts, pruning)
+    stricter = replace(pruning, min_evidence=2 * pruning.min_evidence)
+    bigrams = _distinctive(counts, ("ordinary_texts", "toxic_texts"), stricter)
     return estimate(totals[:, :size], totals[:, size:], is_distinctive, bigrams[0], bigrams[1:])
