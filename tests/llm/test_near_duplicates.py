@@ -52,14 +52,14 @@ def test_a_pair_exactly_at_the_limit_is_linked():
     assert exact_links(texts, Similarity(3, 85))[0].tolist() == [True, True, False]
 
 
-def test_odd_rows_match_brute_force():
+def test_odd_rows_match_brute_force(as_if_huge):
     rows = [*odd_rows(), (20, "ONE"), (21, "two words"), (22, "É"), (23, "é"), (24, "again " * 9)]
     rows += [(25, prose(9001, 29_000)), (26, "a b c d e"), (26, "one"), (27, "a b c d e")]
     docs = with_clashes(table(rows), "component", "kept", "digest", "weight", "bucket")
     assert_rows(near_duplicate_classes(docs), by_all_pairs(rows, Similarity()))
 
 
-def test_a_crowd_around_the_limit_loses_no_link_when_tiled(spark, as_if_huge):
+def test_a_crowd_around_the_limit_loses_no_link_when_tiled(spark):
     chance, base, chain = random.Random(0), prose(1, 80), [prose(2, 80)]
     for _ in range(15):
         chain.append(edited(chain[-1], 2, chance))

@@ -20,12 +20,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.numeric import ceil_quotient, is_finite
+from tickloom.functions.numeric import is_finite
 from tickloom.llm.batches import Columns, add_columns, map_groups
 from tickloom.llm.multiprobe import HashTables
 from tickloom.llm.words import offsets_of, ranges
-from tickloom.operators.lookup import LookupTable
 from tickloom.operators.ranking import top_k
+from tickloom.operators.tiling import with_tiles
 from tickloom.session import Setting, materialize, small_table
 
 logger = logging.getLogger(__name__)
@@ -129,7 +129,9 @@ def _search(
     queries: DataFrame, vectors: DataFrame, tables: HashTables, k: int, n_segments: int = 1
 ) -> DataFrame:
     stored = _entries(vectors, tables, n_segments, is_query=False)
-    tiles = _tiles(stored.union(_entries(queries, tables, n_segments, is_query=True)))
+    entries = stored.union(_entries(queries, tables, n_segments, is_query=True))
+    share = (F.size("embedding") + F.size("keys")) / TILE_VALUES.get(vectors.sparkSession)
+    tiles = with_tiles(entries, "segment", F.col("is_query"), "vec_id", share)
     found = map_groups(tiles, ["segment", "tile"], lambda *tile: _search_tile(*tile, k), PAIRS)
     return _ranked(found, k)
 
@@ -188,23 +190,6 @@ def _entries(vectors: DataFrame, tables: HashTables, n_segments: int, is_query:
     )
 
 
-def _tiles(entries: DataFrame) -> DataFrame:
-    """Cut the vectors and the queries of crowded segments into blocks, and let all blocks meet."""
-    values = F.size("embedding") + F.size("keys")
-    is_query, tile_values = F.col("is_query"), TILE_VALUES.get(entries.sparkSession)
-    blocks = entries.groupBy("segment").agg(
-        ceil_quotient(F.sum(F.when(is_query, values)), tile_values).alias("query_blocks"),
-        ceil_quotient(F.sum(F.when(~is_query, values)), tile_values).alias("vector_blocks"),
-    )
-    sized = LookupTable(blocks.dropna(), ["segment"]).attach(entries).dropna(subset="query_blocks")
-    n_queries, n_vectors = F.col("query_blocks"), F.col("vector_blocks")
-    own = F.pmod(F.xxhash64("vec_id"), F.when(is_query, n_queries).otherwise(n_vectors))
-    others = F.sequence(F.lit(0), F.when(is_query, n_vectors).otherwise(n_queries) - 1)
-    other = F.col("other")
-    tile = F.when(is_query, own * n_vectors + other).otherwise(other * n_vectors + own)
-    return sized.withColumn("other", F.explode(others)).select(*entries.columns, tile.alias("tile"))
-
-
 def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long vectors, scaled by powers of two so that squares neither overflow nor vanish."""
     rows = pc.list_flatten(embeddings).to_numpy().reshape(len(embeddings), -1)
