@@ -42,10 +42,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     involved = members.select("doc_id").distinct()
     candidates = materialize(match_ids(texts, involved, "semi").distinct())
 
-    for deal in (_tiles_by_leader, _tiles_across_classes):
-        links = _links(deal(members), candidates, similarity)
-        merged = LookupTable(links.toDF("component", "merged"), ["component"])
-        members, rows = _relabelled(members, merged), _relabelled(rows, merged)
+    most = _mergers(_links(_tiles_by_leader(members), candidates, similarity).union(_same_id(rows)))
+    leftover = _tiles_across_classes(_relabelled(members, most))
+    rows = _relabelled(_relabelled(rows, most), _mergers(_links(leftover, candidates, similarity)))
     kept = F.col("doc_id").eqNullSafe(F.col("component")).alias("kept")
     return rows.select("doc_id", "n_shingles", F.col("component").alias("component_id"), kept)
 
@@ -147,7 +146,7 @@ def _tiles_across_classes(members: DataFrame) -> DataFrame:
 
 
 def _links(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Check every tile, and map each class that it links to the least class that it reaches."""
+    """Check every tile, and link each class there to the least class that it reaches."""
 
     def forest(components: pa.Array, batch: pa.Array) -> Columns:
         before = components.to_numpy()
@@ -156,8 +155,19 @@ def _links(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
         return np.unique(np.stack([before, after])[:, before != after], axis=1)
 
     tiles = seats.join(texts, "doc_id").select("group", "tile", "component", "text")
-    edges = map_groups(tiles, ["group", "tile"], forest, "component long, merged long")
-    return connected_components(edges, "component", "merged")
+    return map_groups(tiles, ["group", "tile"], forest, "component long, merged long")
+
+
+def _same_id(rows: DataFrame) -> DataFrame:
+    """Link the classes in which different texts under one id have started."""
+    ids = rows.groupBy("doc_id").agg(F.collect_set("component").alias("classes"))
+    return ids.where(F.size("classes") > 1).select(F.explode("classes"), F.array_min("classes"))
+
+
+def _mergers(links: DataFrame) -> LookupTable:
+    """The class that each linked ``component`` is ``merged`` into."""
+    merged = connected_components(links, "component", "merged")
+    return LookupTable(merged.toDF("component", "merged"), ["component"])
 
 
 def _least_reachable(linked: np.ndarray, labels: np.ndarray) -> np.ndarray:

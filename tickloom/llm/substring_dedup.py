@@ -62,7 +62,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
 
 
 def _row_key() -> list[Column]:
-    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
     return [doc_id.alias("id"), F.hash("text").alias("text_hash")]
 
 
