@@ -48,6 +48,13 @@ def test_clock_arithmetic_ignores_daylight_saving_and_the_epoch():
     assert_rows(result, zip(times, [datetime(2024, 3, 10, 2, 30), datetime(1969, 12, 31, 23, 55)]))
 
 
+@pytest.mark.parametrize("start", [datetime(1, 1, 2), datetime(9999, 12, 31)])
+def test_a_microsecond_outweighs_any_message_number(start):
+    ticks = [tick(2**63 - 1, start, 1.0), tick(-(2**63), start + timedelta(microseconds=1), 2.0)]
+    result = bars.daily_bars(frame(SCHEMAS["trade_ticks"], ticks))
+    assert_rows(result.select("open", "close"), [(1.0, 2.0)])
+
+
 def test_a_bad_last_download_drops_the_day():
     rows = [download(1, day(0), 5.0), download(2, day(0), NAN)]
     rows += [download(3, day(1), None), download(4, day(1), 6.0)]

@@ -65,6 +65,10 @@ def test_returns_are_computed_once_for_the_stocks_and_the_market(spark, small_di
     assert not re.search("FileScan|Window", plan_of(series.market_beta(spark, small_dir), capsys))
 
 
+def test_bars_are_aggregated_without_sorting_the_ticks(spark, small_dir, capsys):
+    assert "Sort" not in plan_of(trading.intraday_bars(spark, small_dir), capsys)
+
+
 def test_the_lateness_audit_never_sorts_the_ticks(spark, small_dir, capsys):
     assert "Window" not in plan_of(trading.late_tick_audit(spark, small_dir), capsys)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import floor_time, interval_text
 from tickloom.functions.numeric import change, deviation, quotient, sum_or_zero
-from tickloom.market.ticks import tick_order
+from tickloom.market.ticks import tick_rank
 from tickloom.operators.ranking import top_k
 from tickloom.operators.running import Frame, running, total
 
@@ -19,10 +19,10 @@ OHLCV = (*PRICES, "volume")
 def tick_measures() -> list[Column]:
     """The aggregates that turn clean ticks into a bar: ``OHLCV`` and ``n_ticks``."""
     return [
-        F.min_by("price", tick_order()).alias("open"),
+        F.min_by("price", tick_rank()).alias("open"),
         F.max("price").alias("high"),
         F.min("price").alias("low"),
-        F.max_by("price", tick_order()).alias("close"),
+        F.max_by("price", tick_rank()).alias("close"),
         sum_or_zero("volume").alias("volume"),
         F.count("*").alias("n_ticks"),
     ]

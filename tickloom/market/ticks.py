@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.clock import to_micros
 from tickloom.functions.columns import ColumnOrName, to_column
 from tickloom.functions.numeric import is_positive
 from tickloom.functions.parsing import parse_integer, parse_json_object
@@ -30,6 +32,11 @@ def tick_order() -> Column:
     return F.struct("ts", "seq")
 
 
+def tick_rank() -> Column:
+    """The same order as one number. Unlike a struct, it lets Spark aggregate without sorting."""
+    return to_micros("ts").cast("decimal(18,0)") * Decimal(2**64) + F.col("seq")
+
+
 def trade_value() -> Column:
     """The money that a trade moved; null without a volume."""
     return F.col("price") * F.col("volume")
