@@ -125,6 +125,44 @@ def test_only_the_open_hour_waits_and_a_batch_writes_only_what_it_brings(spark,
     assert_rows(bars, [(at(minutes=minute), 1) for minute in range(-5_000, 239)])
 
 
+def test_steady_feeds_cost_the_same_in_every_batch(spark, folders, tmp_path):
+    def receive(number: int):
+        times = {minute: at(minutes=minute) for minute in range(20 * number, 20 * number + 20, 4)}
+        ticks = [tick(n, time, 20.0) for n, time in times.items()]
+        folders.receive(ticks, [quote(n, time, 9.0, 11.0) for n, time in times.items()])
+
+    def places(name: str) -> list:
+        return [f"{tmp_path}/{name}/output", f"{tmp_path}/{name}/checkpoint", timedelta(0, 0.01)]
+
+    receive(0)
+    prices = deliver(tmp_path / "prices", "daily_prices", [download(1, day(0), 10.0)])
+    stored, *state = places("archive")
+    most_rows, seen = {"archive": 5, "latest": 1, "alerts": 1, "outside": 15}, set()
+    with configured(spark, {KEPT_VERSIONS.key: "2"}):
+        streams = [
+            archive.stream_tick_archive(spark, folders.ticks, stored, f"{stored}-rejects", *state),
+            live_tables.stream_latest_quotes(spark, folders.quotes, *places("latest")),
+            live_tables.stream_price_alerts(spark, folders.ticks, prices, *places("alerts")),
+            surveillance.stream_trades_outside_quote(
+                spark, folders.ticks, folders.quotes, *places("outside")
+            ),
+        ]
+        try:
+            for number in range(20):
+                if number:
+                    receive(number)
+                for query, (name, most) in zip(streams, most_rows.items()):
+                    query.processAllAvailable()
+                    new = set((tmp_path / name).rglob("part-*.parquet")) - seen
+                    seen |= new
+                    assert 0 < sum(ds.dataset(file).count_rows() for file in new) <= most
+                    assert len(list((tmp_path / name).rglob("write=*"))) <= 6
+                    assert len(list((tmp_path / name).rglob("commits/*.json"))) <= 2
+        finally:
+            for query in streams:
+                query.stop()
+
+
 def test_late_ticks_extend_and_join_bursts_of_any_length(spark, folders):
     def bursts_after(clock: int, *seconds: int):
         ticks = [tick(second, at(seconds=second), 1.0 + second) for second in seconds]
