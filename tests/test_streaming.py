@@ -1,6 +1,7 @@
 """Streams that are fed in several deliveries, with a stop and a restart after each."""
 
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pyarrow.dataset as ds
@@ -131,21 +132,20 @@ def test_steady_feeds_cost_the_same_in_every_batch(spark, folders, tmp_path):
         ticks = [tick(n, time, 20.0) for n, time in times.items()]
         folders.receive(ticks, [quote(n, time, 9.0, 11.0) for n, time in times.items()])
 
-    def places(name: str) -> list:
-        return [f"{tmp_path}/{name}/output", f"{tmp_path}/{name}/checkpoint", timedelta(0, 0.01)]
-
     receive(0)
+    ticks, quotes, root = folders.ticks, folders.quotes, str(tmp_path)
     prices = deliver(tmp_path / "prices", "daily_prices", [download(1, day(0), 10.0)])
-    stored, *state = places("archive")
+    jobs = {
+        "archive": partial(archive.stream_tick_archive, spark, ticks, f"{root}/archive/clean"),
+        "latest": partial(live_tables.stream_latest_quotes, spark, quotes),
+        "alerts": partial(live_tables.stream_price_alerts, spark, ticks, prices),
+        "outside": partial(surveillance.stream_trades_outside_quote, spark, ticks, quotes),
+    }
     most_rows, seen = {"archive": 5, "latest": 1, "alerts": 1, "outside": 15}, set()
-    with configured(spark, {KEPT_VERSIONS.key: "2"}):
+    with configured(spark, {KEPT_VERSIONS.key: "2", "spark.sql.shuffle.partitions": "1"}):
         streams = [
-            archive.stream_tick_archive(spark, folders.ticks, stored, f"{stored}-rejects", *state),
-            live_tables.stream_latest_quotes(spark, folders.quotes, *places("latest")),
-            live_tables.stream_price_alerts(spark, folders.ticks, prices, *places("alerts")),
-            surveillance.stream_trades_outside_quote(
-                spark, folders.ticks, folders.quotes, *places("outside")
-            ),
+            job(f"{root}/{name}/output", f"{root}/{name}/checkpoint", every=timedelta(seconds=0.05))
+            for name, job in jobs.items()
         ]
         try:
             for number in range(20):
@@ -156,7 +156,8 @@ def test_steady_feeds_cost_the_same_in_every_batch(spark, folders, tmp_path):
                     new = set((tmp_path / name).rglob("part-*.parquet")) - seen
                     seen |= new
                     assert 0 < sum(ds.dataset(file).count_rows() for file in new) <= most
-                    assert len(list((tmp_path / name).rglob("write=*"))) <= 6
+                    # The open hour spans five deliveries, and each feed may come in its own batch.
+                    assert len(list((tmp_path / name).rglob("write=*"))) <= 10
                     assert len(list((tmp_path / name).rglob("commits/*.json"))) <= 2
         finally:
             for query in streams:
