@@ -21,7 +21,7 @@ ODD_TEXTS = [
     "one",
     "Two  WORDS\n",
     "no\u00a0break\u2003wide\x85next \x1c\x00 e\u0301 ΟΔΟΣ İstanbul 漢字 🙂🙂",
-    "it's  they'll\n\n  x1 2024 --> <|endoftext|> ",
+    "it's  they'll\n\n  x^1 ^ 2024 --> <|endoftext|> ",
     "x" * 5_000,
     "again " * 3_000,
 ]

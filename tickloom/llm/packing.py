@@ -2,17 +2,17 @@
 
 A document fills as many whole sequences as it can, and its tail is packed with other tails. Only
 the histogram of the tails' lengths is collected. The plan made from it says where the n-th tail of
-each length goes, and Spark numbers the tails, slicing any length that is too frequent for a task.
+each length goes. Each task numbers its own tails, and a table of counts per task and length turns
+those numbers into global ones, so tails of one length never have to meet.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import quotient
 from tickloom.llm.packing_plan import Slot, plan_slots
 from tickloom.llm.tokenizing import ID_BYTES
-from tickloom.operators.running import Frame, count, running
-from tickloom.operators.slicing import find_cuts
+from tickloom.operators.lookup import LookupTable
 from tickloom.session import new_folder, small_table
 
 PIECE = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids")
@@ -30,7 +30,7 @@ def pack_documents(
     forbids that.
 
     Every id lies in exactly one piece, so rows with null or empty ``ids`` have none, and repeated
-    rows are each packed. Equal lengths are placed by ``doc_id``. Other columns are ignored.
+    rows are each packed. Equal lengths are placed in input order. Other columns are ignored.
     """
     if window < 1:
         raise ValueError("a sequence holds at least one token")
@@ -41,11 +41,8 @@ def pack_documents(
     slots = [slot._replace(position=slot.position + n_full * window) for slot in tails]
     slots.append(Slot(window, 0, n_full, 0, window))
 
-    order = ["doc_id", "start", "row"]
-    cuts = find_cuts(pieces, ["length"], order)
-    ranked = running(pieces, ["length"], order, {"rank": count(Frame.UP_TO)}, cuts)
-    within = F.col("rank") - 1 - F.col("first")
-    slotted = ranked.join(F.broadcast(small_table(spark, slots, SLOTS)), "length")
+    within = F.col("rank") - F.col("first")
+    slotted = _ranked(pieces).join(F.broadcast(small_table(spark, slots, SLOTS)), "length")
     placed = slotted.where((within >= 0) & (within < F.col("count")))
     return _cut_at_sequence_ends(placed, F.col("position") + within * F.col("stride"), window)
 
@@ -78,18 +75,27 @@ def _stored_pieces(tokenized: DataFrame, window: int) -> DataFrame:
     starts = F.sequence(F.lit(0).cast("long"), F.col("doc_tokens") - 1, F.lit(window))
     windows = F.transform(starts, lambda start: _ids_between(start, F.lit(window)))
     pieces = documents.select("doc_id", "doc_tokens", F.posexplode(windows).alias("number", "ids"))
-    pieces = pieces.withColumns(
-        {
-            "start": F.col("number").cast("long") * window,
-            "length": quotient(F.octet_length("ids"), ID_BYTES),
-            "row": F.monotonically_increasing_id(),
-        }
-    ).drop("number")
+    pieces = (
+        pieces.withColumn("start", F.col("number").cast("long") * window)
+        .withColumn("length", quotient(F.octet_length("ids"), ID_BYTES))
+        .sortWithinPartitions("length")
+        .withColumns({"task": F.spark_partition_id(), "number": F.monotonically_increasing_id()})
+    )
     folder = new_folder(tokenized.sparkSession, "token-pieces")
     pieces.write.option("parquet.enable.dictionary#ids", False).parquet(folder, compression="zstd")
     return tokenized.sparkSession.read.schema(pieces.schema).parquet(folder)
 
 
+def _ranked(pieces: DataFrame) -> DataFrame:
+    """Add each piece's ``rank`` from 0 among those of its length."""
+    run = ["length", "task"]
+    runs = pieces.groupBy(run).agg(F.min("number").alias("base"), F.count("*").alias("n"))
+    earlier = F.sum("n").over(Window.partitionBy("length").orderBy("task")) - F.col("n")
+    shifts = runs.select(*run, (earlier - F.col("base")).alias("shift"))
+    shifted = LookupTable(shifts, run).attach(pieces)
+    return shifted.withColumn("rank", F.col("number") + F.col("shift"))
+
+
 def _cut_at_sequence_ends(placed: DataFrame, position: Column, window: int) -> DataFrame:
     rows = placed.withColumn("position", position)
     head = F.least("length", window - F.col("position") % window)

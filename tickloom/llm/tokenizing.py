@@ -1,13 +1,14 @@
 """Token ids from a Hugging Face ``tokenizers`` file, as bytes that can be cut and joined in SQL."""
 
 import json
+import os
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from tickloom.llm.batches import add_columns, once_per_worker, whole_text
 from tickloom.llm.memo import make_room
@@ -17,8 +18,8 @@ ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
 CACHED_WORDS = 600_000
 WORDS_PER_CALL = 256
-# No word holds a tab, so it can mark where the words of one call to the tokenizer end.
-SEPARATOR = "\t"
+# A rare word of one token, which marks where the words of one call to the tokenizer end.
+SEPARATOR = " ^ "
 
 
 def with_token_ids(
@@ -44,20 +45,22 @@ def _whole_text_settings(path: str) -> str:
 
 class _TextTokenizer:
     def __init__(self, settings: str):
+        # A task has one core, so the library's own threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(settings)
 
     def ids(self, texts: pa.Array) -> pa.Array:
         return pa.array([self._encode(text).tobytes() for text in texts.to_pylist()], pa.binary())
 
     def _encode(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE)
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
 
 
 class _WordTokenizer(_TextTokenizer):
     def __init__(self, settings: str):
         super().__init__(settings)
-        self._tokenizer.add_tokens([AddedToken(SEPARATOR, normalized=False)])
-        self._separator = self._tokenizer.token_to_id(SEPARATOR)
+        (self._separator,) = self._encode(SEPARATOR)
         self._known: dict[str, bytes] = {}
 
     def ids(self, texts: pa.Array) -> pa.Array:
@@ -69,12 +72,14 @@ class _WordTokenizer(_TextTokenizer):
         make_room(self._known, CACHED_WORDS)
         for first in range(0, len(missing), WORDS_PER_CALL):
             new = missing[first : first + WORDS_PER_CALL]
-            packed[new] = self._encode_words(spellings[new])
+            packed[new] = self._encode_words(spellings[new]).to_numpy(zero_copy_only=False)
             self._known.update(zip(spellings[new], packed[new], strict=True))
         return concatenate_by(pa.array(packed, pa.large_binary()), numbers, words.bounds)
 
-    def _encode_words(self, words: np.ndarray) -> np.ndarray:
+    def _encode_words(self, words: np.ndarray) -> pa.Array:
         ids = self._encode(SEPARATOR.join(["", *words, ""]))
         marks = np.flatnonzero(ids == self._separator)
+        if len(marks) != len(words) + 1:
+            return super().ids(pa.array(words))
         offsets = (marks - np.arange(len(marks))) * ID_BYTES
-        return from_raw_bytes(np.delete(ids, marks), offsets).to_numpy(zero_copy_only=False)
+        return from_raw_bytes(np.delete(ids, marks), offsets)
