@@ -64,8 +64,8 @@ def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -
     )
 
 
-def _ids_between(start: Column, length: Column) -> Column:
-    return F.substring("ids", (start * ID_BYTES + 1).cast("int"), (length * ID_BYTES).cast("int"))
+def _between(ids: Column, start: Column, length: Column) -> Column:
+    return F.substring(ids, (start * ID_BYTES + 1).cast("int"), (length * ID_BYTES).cast("int"))
 
 
 def _stored_pieces(tokenized: DataFrame, window: int) -> DataFrame:
@@ -73,7 +73,12 @@ def _stored_pieces(tokenized: DataFrame, window: int) -> DataFrame:
     n_tokens = quotient(F.octet_length("ids"), ID_BYTES).alias("doc_tokens")
     documents = tokenized.select("doc_id", "ids", n_tokens).where("doc_tokens > 0")
     starts = F.sequence(F.lit(0).cast("long"), F.col("doc_tokens") - 1, F.lit(window))
-    windows = F.transform(starts, lambda start: _ids_between(start, F.lit(window)))
+
+    def cut(ids: Column) -> Column:
+        return F.transform(starts, lambda start: _between(ids, start, F.lit(window)))
+
+    # As the argument of a lambda, the ids are copied out of the row once and not once per window.
+    windows = F.transform(F.array("ids"), cut)[0]
     pieces = documents.select("doc_id", "doc_tokens", F.posexplode(windows).alias("number", "ids"))
     pieces = (
         pieces.withColumn("start", F.col("number").cast("long") * window)
@@ -109,6 +114,6 @@ def _cut_at_sequence_ends(placed: DataFrame, position: Column, window: int) -> D
         "length": taken,
         "sequence_id": quotient(F.col("position") + skipped, window),
         "offset": (F.col("position") + skipped) % window,
-        "ids": _ids_between(skipped, taken),
+        "ids": _between(F.col("ids"), skipped, taken),
     }
     return rows.select("*", F.inline(parts)).where(taken > 0).withColumns(moved).select(*PIECE)

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from tickloom.llm.batches import add_columns, once_per_worker, whole_text
 from tickloom.llm.memo import make_room
-from tickloom.llm.words import Words, concatenate_by, from_raw_bytes
+from tickloom.llm.words import Words, concatenate_by, from_raw_bytes, is_letter, raw_bytes
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
@@ -27,9 +27,9 @@ def with_token_ids(
 ) -> DataFrame:
     """Add ``ids``, each whole text's ids and then ``end_id`` as little-endian 32-bit integers.
 
-    A null text is empty. Set ``by_word`` for a tokenizer that splits at white space and drops it:
-    each distinct word is then tokenized once, which gives the same ids several times faster. Only
-    this machine needs the file at ``path``.
+    A null text is empty. Set ``by_word`` for a tokenizer that drops white space and splits
+    words from punctuation: each distinct word is then tokenized once, which gives the same ids
+    several times faster. Only this machine needs the file at ``path``.
     """
     kind = _WordTokenizer if by_word else _TextTokenizer
     tokenizer = once_per_worker(docs.sparkSession, kind, _whole_text_settings(path))
@@ -43,6 +43,14 @@ def _whole_text_settings(path: str) -> str:
     return json.dumps(settings | {"truncation": None, "padding": None})
 
 
+def _detach_marks(texts: pa.Array) -> pa.Array:
+    """Put a space between a letter and a mark from ``!`` to ``/``, so that fewer words differ."""
+    data, offsets = raw_bytes(texts)
+    is_mark = (data >= ord("!")) & (data <= ord("/"))
+    marks = 1 + np.flatnonzero(is_letter(data[:-1]) & is_mark[1:])
+    return from_raw_bytes(np.insert(data, marks, ord(" ")), offsets + marks.searchsorted(offsets))
+
+
 class _TextTokenizer:
     def __init__(self, settings: str):
         # A task has one core, so the library's own threads would only compete with other tasks.
@@ -64,7 +72,7 @@ class _WordTokenizer(_TextTokenizer):
         self._known: dict[str, bytes] = {}
 
     def ids(self, texts: pa.Array) -> pa.Array:
-        words = Words.of(texts)
+        words = Words.of(_detach_marks(texts))
         numbers, distinct = words.numbered()
         spellings = distinct.to_numpy(zero_copy_only=False)
         packed = np.array(list(map(self._known.get, spellings)), object)

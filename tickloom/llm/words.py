@@ -83,6 +83,12 @@ def is_space(data: np.ndarray) -> np.ndarray:
     return (data == 32) | ((data >= 9) & (data <= 13))
 
 
+def is_letter(data: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII letters."""
+    small = data | 32
+    return (small >= ord("a")) & (small <= ord("z"))
+
+
 @dataclass(frozen=True)
 class Words:
     """Word ``i`` is ``data[starts[i]:ends[i]]``.
