@@ -18,7 +18,14 @@ from tickloom.functions.columns import ColumnOrName, to_column
 from tickloom.llm.batches import Columns, add_columns, once_per_worker, whole_text
 from tickloom.llm.memo import Memo
 from tickloom.llm.prefix_bpe import PrefixEncoder, read_ranks
-from tickloom.llm.words import concatenate_by, from_raw_bytes, is_space, offsets_of, raw_bytes
+from tickloom.llm.words import (
+    concatenate_by,
+    from_raw_bytes,
+    is_letter,
+    is_space,
+    offsets_of,
+    raw_bytes,
+)
 
 # The published pattern of the 50,000-token byte vocabularies. No token crosses its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -52,12 +59,19 @@ class ByteBpe:
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add the bytes ``decoded`` from ``ids``. Null or unknown ids stand for no bytes."""
         spellings = self._spellings
+        return add_columns(
+            encoded, lambda ids: [_decoded(ids, spellings())], [_ids()], "decoded binary"
+        )
 
-        def decode(ids: pa.Array) -> Columns:
-            bounds = offsets_of(ids.value_lengths().to_numpy())
-            return [concatenate_by(spellings(), _known(ids.flatten(), spellings()), bounds)]
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """:meth:`encode`, then :meth:`decode`, in one Python worker per task instead of two."""
+        encoder, spellings = self._encoder, self._spellings
 
-        return add_columns(encoded, decode, [_ids()], "decoded binary")
+        def both(texts: pa.Array) -> Columns:
+            ids = encoder().encode(texts)
+            return [ids, _decoded(ids, spellings())]
+
+        return add_columns(docs, both, [whole_text()], "ids array<int>, decoded binary")
 
     def edit(
         self, encoded: DataFrame, start: ColumnOrName, stop: ColumnOrName, insert: ColumnOrName
@@ -99,20 +113,29 @@ def _known(ids: pa.Array, spellings: pa.Array) -> np.ndarray:
     return np.where((values < 0) | (values > unknown), unknown, values)
 
 
+def _decoded(ids: pa.Array, spellings: pa.Array) -> pa.Array:
+    bounds = offsets_of(ids.value_lengths().to_numpy())
+    return concatenate_by(spellings, _known(ids.flatten(), spellings), bounds)
+
+
 def _sure_cuts(data: np.ndarray) -> np.ndarray:
-    """Which offsets precede the last white space before other text. A match starts at each."""
-    spaces = is_space(data)
+    """Offsets at which the bytes on either side show that a match starts.
+
+    One does at the last white space before other text, and at whatever else in ASCII follows a
+    letter.
+    """
+    spaces, letters = is_space(data), is_letter(data)
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[: max(len(data) - 1, 0)] = spaces[:-1] & ~spaces[1:]
-    before = np.flatnonzero(cuts)
-    cuts[before[np.isin(data[before + 1], WIDE_SPACE_LEADS)]] = False
+    cuts[1 : len(data)] = letters[:-1] & ~letters[1:] & (data[1:] < 0x80)
+    last_spaces = np.flatnonzero(spaces[:-1] & ~spaces[1:])
+    cuts[last_spaces[~np.isin(data[last_spaces + 1], WIDE_SPACE_LEADS, kind="sort")]] = True
     return cuts
 
 
 class _TextEncoder:
     def __init__(self, ranks: Mapping[bytes, int]):
         self._pieces = PrefixEncoder(ranks)
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        self._pattern = regex.compile(SPLIT_PATTERN)
         self._chunks = Memo(self._encode_chunk, CACHED_CHUNKS)
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -130,10 +153,13 @@ class _TextEncoder:
         return pa.ListArray.from_arrays(ends // 4, ids.view(np.int32))
 
     def _encode_chunk(self, chunk: bytes) -> bytes:
-        pieces = self._split(chunk.decode(errors="surrogateescape"))
-        if len(pieces) == 1:
+        if chunk.removeprefix(b" ").isalpha() or len(pieces := self._split(chunk)) == 1:
             return array("i", self._pieces.encode(chunk)).tobytes()
-        return b"".join([self._chunks[piece.encode(errors="surrogateescape")] for piece in pieces])
+        return b"".join([self._chunks[piece] for piece in pieces])
+
+    def _split(self, chunk: bytes) -> list[bytes]:
+        pieces = self._pattern.findall(chunk.decode(errors="surrogateescape"))
+        return [piece.encode(errors="surrogateescape") for piece in pieces]
 
 
 def _character_start(data: bytes, offset: int | None) -> int:
@@ -157,8 +183,8 @@ def _edited(
     cuts, text = np.flatnonzero(_sure_cuts(data)), data.tobytes()
     start = _character_start(text, start)
     stop = max(start, _character_start(text, stop))
-    # A cut rests on the two bytes after it, so these two survive the edit.
-    left, right = cuts[cuts + 2 <= start].max(initial=0), cuts[cuts >= stop].min(initial=len(text))
+    # A cut rests on the byte before it and the two after it, so these two survive the edit.
+    left, right = cuts[cuts + 2 <= start].max(initial=0), cuts[cuts > stop].min(initial=len(text))
     middle = encoder.encode(pa.array([text[left:start] + insert + text[stop:right]])).flatten()
     before, after = np.searchsorted(token_starts, [left, right])
     return np.concatenate([ids[:before], middle.to_numpy(), ids[after:]], dtype=np.int32)

@@ -15,6 +15,8 @@ from tickloom.llm.memo import Memo
 # The entry of the empty prefix, which any token may follow.
 START = -1
 CACHED_PAIRS = 400_000
+# New words mostly begin like known ones, so the tables of prefixes of these lengths are kept.
+CACHED_TABLES, TABLE_LENGTHS = 150_000, (8, 4)
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -35,6 +37,7 @@ class PrefixEncoder:
         self._endings = Memo(self._find_endings, len(self._beginnings) + 1)
         self._halves = Memo(self._find_halves, len(ranks) + 1)
         self._may_follow = Memo(self._judge_pair, CACHED_PAIRS)
+        self._tables = Memo(lambda prefix: tuple(self._table(prefix)), CACHED_TABLES)
 
     def extend(self, table: list[int], data: bytes) -> list[int]:
         """Complete, in place, the last tokens of the prefixes of ``data``, and return them.
@@ -69,7 +72,13 @@ class PrefixEncoder:
         """The ids of one piece of text."""
         if data in self._ranks:
             return [self._ranks[data]]
-        return self.read(self.extend([START], data))
+        return self.read(self._table(data))
+
+    def _table(self, data: bytes) -> list[int]:
+        for length in TABLE_LENGTHS:
+            if length < len(data):
+                return self.extend(list(self._tables[data[:length]]), data)
+        return self.extend([START], data)
 
     def _find_endings(self, tail: bytes) -> tuple[tuple[int, int], ...]:
         """The tokens that end ``tail`` and their lengths, longest first."""

@@ -60,8 +60,7 @@ def virtual_slot_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes they decode to."""
     bpe = ByteBpe(spark, vocabulary_path("byte_bpe_50k.tiktoken"))
-    encoded = bpe.encode(load(spark, data_dir, "documents")).select("doc_id", "ids")
-    return bpe.decode(encoded).select(
+    return bpe.round_trip(load(spark, data_dir, "documents")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"),
