@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import ColumnOrName, to_column
 from tickloom.functions.numeric import quotient
 from tickloom.functions.parsing import parse_json
+from tickloom.llm.batches import settle
 from tickloom.llm.json_schema import canonical_json, violations
 from tickloom.operators.lookup import join_null_safe
 from tickloom.operators.running import Frame, count, running
-from tickloom.session import materialize
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 # An event's place: the message it belongs to, its call's step there, and whether it is the result.
@@ -40,21 +40,22 @@ def link_tool_calls(log: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     content, and rows without ``conv_id`` are one conversation. Other nulls are written as JSON
     null. The two tool columns may be absent, and further columns are ignored.
     """
-    messages = materialize(_distinct_messages(log))
-    calls = materialize(_ordered_calls(messages))
-    results = messages.where(F.col("is_result")).drop("tool_calls")
+    messages = _messages(log)
+    calls = settle(_ordered_calls(messages))
+    results = settle(messages.where(F.col("is_result")).drop("tool_calls", "role"))
     first_calls = _first_per_id(calls, "first_call")
     first_results = _first_per_id(results, "first_result")
-    links = materialize(first_calls.join(first_results.hint("shuffle_hash"), "link", "full"))
+    links = settle(first_calls.join(first_results.hint("shuffle_hash"), "link", "full"))
 
-    events = (
-        _message_events(messages.where(~F.col("is_result")))
-        .unionByName(_call_events(_with_unmet(calls, links), links, tools))
-        .unionByName(_result_events(results, links))
-    )
-    numbered = running(events, ["conv_id"], PLACE, {"number": count(Frame.UP_TO)})
-    position = (F.col("number") - 1).alias("position")
-    return numbered.select("conv_id", position, "kind", "call_id", "json", "problems")
+    call_events = _call_events(_with_unmet(calls, links), links, tools)
+    tool_events = settle(call_events.union(_result_events(results, links)))
+    events = _message_events(messages.where(~F.col("is_result"))).union(tool_events)
+    # Only the places are sorted. The texts move once, to meet their position and their repeats.
+    places = events.select("place").distinct().select("place.*")
+    numbered = running(places, ["conv_id"], PLACE, {"number": count(Frame.UP_TO)})
+    positions = numbered.select(_place(), (F.col("number") - 1).alias("position"))
+    placed = events.dropDuplicates(["place"]).join(positions, "place")
+    return placed.select("place.conv_id", "position", "kind", "call_id", "json", "problems")
 
 
 def transcripts(events: DataFrame, max_events: int = 1000) -> DataFrame:
@@ -67,7 +68,11 @@ def transcripts(events: DataFrame, max_events: int = 1000) -> DataFrame:
     )
 
 
-def _distinct_messages(log: DataFrame) -> DataFrame:
+def _place() -> Column:
+    return F.struct("conv_id", *PLACE).alias("place")
+
+
+def _messages(log: DataFrame) -> DataFrame:
     absent = {"tool_calls", "tool_call_id"} - set(log.columns)
     messages = log.withColumns(dict.fromkeys(absent, F.lit(None))).select(
         "conv_id",
@@ -79,7 +84,7 @@ def _distinct_messages(log: DataFrame) -> DataFrame:
     )
     content = F.to_json(F.struct("role", "text", "tool_calls", "call_id"))
     is_result = F.col("call_id").isNotNull() | F.col("role").eqNullSafe("tool")
-    return messages.distinct().withColumns(
+    return messages.withColumns(
         {"message": F.xxhash64(content), "step": F.lit(-1), "is_result": is_result}
     )
 
@@ -162,8 +167,7 @@ def _events(rows: DataFrame, kind: str, problems: Column, **members: ColumnOrNam
     named = {"type": F.lit(kind), **members}
     record = F.struct(*[to_column(named[name]).alias(name) for name in sorted(named)])
     return rows.select(
-        "conv_id",
-        *PLACE,
+        _place(),
         F.lit(kind).alias("kind"),
         "call_id",
         canonical_json(record).alias("json"),
