@@ -1,4 +1,4 @@
-"""Running vectorised Python over Arrow batches of bounded size, and joining on document ids."""
+"""Running vectorised Python over Arrow batches of bounded size, and storing what it gives."""
 
 import uuid
 from collections.abc import Callable, Sequence
@@ -114,13 +114,6 @@ def sized(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
-def match_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """The documents whose ``doc_id`` is (``semi``) or is not (``anti``) among ``ids``."""
-    other = unused_name()
-    listed = sized(ids.select(F.col("doc_id").alias(other)))
-    return docs.join(listed, F.col("doc_id") == F.col(other), how)
-
-
 def keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Let ``step`` drop rows and change ``text``, while all other columns come back untouched.
 

@@ -16,7 +16,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import Columns, add_columns, map_groups, match_ids, whole_text
+from tickloom.llm.batches import Columns, add_columns, map_groups, whole_text
+from tickloom.llm.matching import match_ids
 from tickloom.llm.minmax_hash import Similarity, band_keys, exact_links, shingle_sets
 from tickloom.operators.components import connected_components
 from tickloom.operators.lookup import LookupTable

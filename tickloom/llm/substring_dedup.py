@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import quotient
 from tickloom.llm.batches import Columns, add_columns, map_batches, settle, sized, whole_text
+from tickloom.llm.matching import join_listed
 from tickloom.llm.recompression import MAX_WINDOW, anchors
 from tickloom.llm.words import Words, from_raw_bytes, offsets_of, ranges
 from tickloom.operators.lookup import LookupTable
@@ -50,7 +51,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35) -> DataFrame:
     texts = rows.drop("others")
     stretches = _distinct_stretches(texts, window)
     still_open = stretches.where(F.size("open") + F.size("open_repeated") > 0).drop("unique")
-    checked = _unique_windows(texts.join(sized(still_open), list(ROW)), window)
+    checked = _unique_windows(join_listed(texts, still_open, ROW), window)
     spans = stretches.select(*ROW, "unique").union(checked).groupBy(*ROW)
     unique = spans.agg(F.flatten(F.collect_list("unique")).alias("unique"))
     marked = rows.join(sized(unique), list(ROW), "left")

@@ -15,8 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.batches import Columns, add_columns, map_batches, settle, sized, whole_text
+from tickloom.llm.batches import Columns, add_columns, map_batches, settle, whole_text
 from tickloom.llm.kneser_ney import BigramModel, estimate
+from tickloom.llm.matching import join_listed
 from tickloom.llm.minmax_hash import shingle_sets, signatures
 from tickloom.llm.training import Calibration, usable_labels
 from tickloom.llm.words import Words, hash_spans, mix, raw_bytes
@@ -112,7 +113,7 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
         extremes = signatures(*shingle_sets(texts, width=3), n_permutations=1)
         return [np.ascontiguousarray(extremes).view(np.int64).ravel()]
 
-    labelled = docs.select("doc_id", "text").join(sized(usable_labels(labels)), "doc_id")
+    labelled = join_listed(docs.select("doc_id", "text"), usable_labels(labels), ["doc_id"])
     texts = add_columns(labelled.select("label", whole_text()), family, ["text"], "family long")
     families = texts.where("family != 0").groupBy("label", "family")
     return settle(families.agg(F.max("text").alias("text")).drop("family"))
