@@ -11,6 +11,7 @@ from tests.llm.corpora import sql_rows, with_clashes
 from tickloom.llm import queries
 from tickloom.llm.multiprobe import HashTables, perturbations
 from tickloom.llm.neighbours import (
+    PASS_VALUES,
     TILE_VALUES,
     Search,
     exact_neighbours,
@@ -90,6 +91,14 @@ def test_crowded_segments_are_tiled_without_changing_the_result(spark):
         assert_rows(nearest_neighbours(asking, stored, 5, search), whole.collect())
 
 
+def test_the_result_does_not_depend_on_how_many_tables_a_pass_searches(spark):
+    stored = vectors(enumerate(np.random.default_rng(3).normal(size=(200, 16)).tolist()))
+    asking, search = stored.where("vec_id % 5 = 0"), Search(5, n_probes=8, target_recall=0.7)
+    at_once = nearest_neighbours(asking, stored, 5, search).collect()
+    with configured(spark, {PASS_VALUES.key: str(2 * 200 * 16)}):
+        assert_rows(nearest_neighbours(asking, stored, 5, search), at_once)
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_lesser_id():
     usable = [(0, [1.0, 0.0]), (3, [4e200, 3e200]), (2, [0.0, 1e-200]), (1, [0.0, -2.0])]
     broken = [None, [], [0.0, 0.0], [NAN, 1.0], [INF, 1.0], [None, 1.0], [1.0, 0.0, 0.0]]

@@ -3,7 +3,9 @@
 On unit vectors the largest cosine is the least Euclidean distance, which p-stable hashing suits.
 The buckets of each table are dealt into *segments*. A vector goes to the segment of its bucket and
 a query to those of its probes; there the visited buckets are scored exactly, and only each query's
-best leave. A crowded segment is cut into tiles, so no task grows with the data.
+best leave. A crowded segment is cut into tiles, so no task grows with the data. Large tables are
+searched in passes, down to one table at a time, so that the disks never hold the copies for all of
+them and a lost executor costs only the pass under way.
 
 Vectors are rows of ``vec_id`` and ``embedding``. Those that are null or zero, have a null or
 non-finite component, have no id, or differ from the commonest length take no part. Repeated rows
@@ -12,6 +14,7 @@ count once, other columns are ignored, and empty tables give an empty result.
 
 import logging
 from bisect import bisect_left
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import is_finite
-from tickloom.llm.batches import Columns, add_columns, map_groups
+from tickloom.llm.batches import Columns, add_columns, map_groups, settle
 from tickloom.llm.multiprobe import HashTables
 from tickloom.llm.words import offsets_of, ranges
 from tickloom.operators.ranking import top_k
@@ -32,6 +35,8 @@ logger = logging.getLogger(__name__)
 
 # A tile holds about this many vector components, and as many probes, from either side.
 TILE_VALUES = Setting("spark.tickloom.neighbourTileValues", 2_000_000)
+# A pass takes as many tables as hold this many components together, and at least one.
+PASS_VALUES = Setting("spark.tickloom.neighbourPassValues", 500_000_000)
 ROWS_PER_STEP = 256
 # Far above the rounding error of a cosine.
 ROUNDING_MARGIN = 1e-9
@@ -68,12 +73,10 @@ def nearest_neighbours(
     dimension, n_rows = _commonest_length(vectors)
     if not n_rows:
         return small_table(vectors.sparkSession, [], NEIGHBOURS)
-    asking = _usable(queries, dimension)
-    indexed = materialize(_first_copies(_usable(vectors, dimension), k + 1))
+    asking = settle(_usable(queries, dimension))
+    indexed = settle(_first_copies(_usable(vectors, dimension), k + 1))
     tables = tune_tables(indexed, dimension, k, search)
-    # Segments are half a tile on average, so that only the crowded ones are cut.
-    n_segments = -(-2 * n_rows * dimension // TILE_VALUES.get(vectors.sparkSession))
-    found = materialize(_search(asking, indexed, tables, k, n_segments))
+    found = _search_in_passes(asking, indexed, tables, k, n_rows * dimension)
     served = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
     lonely = materialize(asking.join(served, "vec_id", "anti"))
     if lonely.isEmpty():
@@ -125,11 +128,32 @@ def _one_bucket(dimension: int) -> HashTables:
     return HashTables(dimension, n_tables=1, n_projections=1, width=np.inf, n_probes=1)
 
 
+def _search_in_passes(
+    queries: DataFrame, vectors: DataFrame, tables: HashTables, k: int, n_values: int
+) -> DataFrame:
+    """Search all tables. Each pass stores the best so far and frees its shuffle files."""
+    spark, numbers = vectors.sparkSession, range(tables.n_tables)
+    # Segments are half a tile on average, so that only the crowded ones are cut.
+    n_segments = -(-2 * n_values // TILE_VALUES.get(spark))
+    size = max(1, PASS_VALUES.get(spark) // n_values)
+    found = settle(_search(queries, vectors, tables, k, n_segments, numbers[:size]))
+    for first in numbers[size::size]:
+        more = _search(queries, vectors, tables, k, n_segments, numbers[first : first + size])
+        found = settle(_ranked(found.union(more), k))
+    return found
+
+
 def _search(
-    queries: DataFrame, vectors: DataFrame, tables: HashTables, k: int, n_segments: int = 1
+    queries: DataFrame,
+    vectors: DataFrame,
+    tables: HashTables,
+    k: int,
+    n_segments: int = 1,
+    numbers: Sequence[int] = (0,),
 ) -> DataFrame:
-    stored = _entries(vectors, tables, n_segments, is_query=False)
-    entries = stored.union(_entries(queries, tables, n_segments, is_query=True))
+    """Each query's ``k`` nearest in the tables with these ``numbers``."""
+    stored = _entries(vectors, tables, numbers, n_segments, is_query=False)
+    entries = stored.union(_entries(queries, tables, numbers, n_segments, is_query=True))
     share = (F.size("embedding") + F.size("keys")) / TILE_VALUES.get(vectors.sparkSession)
     tiles = with_tiles(entries, "segment", F.col("is_query"), "vec_id", share)
     found = map_groups(tiles, ["segment", "tile"], lambda *tile: _search_tile(*tile, k), PAIRS)
@@ -165,14 +189,16 @@ def _ranked(pairs: DataFrame, k: int) -> DataFrame:
     return best.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
-def _entries(vectors: DataFrame, tables: HashTables, n_segments: int, is_query: bool) -> DataFrame:
+def _entries(
+    vectors: DataFrame, tables: HashTables, numbers: Sequence[int], n_segments: int, is_query: bool
+) -> DataFrame:
     """Each vector once for every segment in which it has a bucket or, as a query, probes."""
     find_keys = tables.probes if is_query else tables.buckets
 
     def visits(units: np.ndarray) -> pa.Array:
-        numbers = np.arange(tables.n_tables)
-        keys = np.column_stack([find_keys(units, table) for table in numbers.tolist()])
-        segments = keys % n_segments + n_segments * numbers.repeat(keys.shape[1] // len(numbers))
+        keys = np.column_stack([find_keys(units, table) for table in numbers])
+        table_of_key = np.repeat(numbers, keys.shape[1] // len(numbers))
+        segments = keys % n_segments + n_segments * table_of_key
         keys = np.take_along_axis(keys, np.argsort(segments, kind="stable"), axis=1).ravel()
         segments.sort()
         is_first = np.diff(segments, prepend=-1) > 0
