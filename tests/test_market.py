@@ -1,12 +1,13 @@
 """Market analytics against hand-worked answers and NumPy."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tests.building import NAN, at, day, download, frame, quote, tick
+from tests.building import NAN, at, configured, day, download, frame, quote, tick
 from tests.comparing import assert_matches_sql, assert_rows, run_sql
 from tickloom.functions.clock import floor_time, from_instant, to_instant
 from tickloom.functions.matrices import masked_correlations
@@ -18,6 +19,7 @@ from tickloom.ml.clustering import k_means
 from tickloom.plans import research, research_sql
 from tickloom.plans.common_sql import RETURNS
 from tickloom.plans.inputs import load_closes, load_returns
+from tickloom.session import MAX_TASK_ROWS
 from tickloom.sources.catalog import SCHEMAS, load
 from tickloom.sources.responses import parse_responses
 
@@ -124,6 +126,27 @@ def test_rolling_beta_keeps_its_digits_on_nearly_constant_returns(wobble):
     assert_rows(found.select("trade_date", "r"), expected)
 
 
+def test_rolling_beta_takes_more_tasks_for_more_symbols_rather_than_larger_ones(spark):
+    moves = np.random.default_rng(0).normal(0, 0.02, (400, 7))
+    returns = series("daily_return", **{f"S{number}": row for number, row in enumerate(moves)})
+    with configured(spark, {MAX_TASK_ROWS.key: "70"}):
+        found = risk.rolling_beta(returns, n=3)
+    tasks = Counter(task for _, task in found.select("beta", F.spark_partition_id()).collect())
+    assert max(tasks.values()) <= 2 * 70
+    market, windows = moves.mean(axis=0), {day(end - 1): slice(end - 3, end) for end in range(3, 8)}
+    expected = [
+        (f"S{number}", d, np.polyfit(market[w], row[w], 1)[0])
+        for number, row in enumerate(moves)
+        for d, w in windows.items()
+    ]
+    assert_rows(found.drop("r"), expected)
+
+
+def test_rolling_beta_holds_its_rows_in_three_sorts(capsys):
+    risk.rolling_beta(series("daily_return", A=[0.1, 0.3, 0.2]), n=3).explain()
+    assert capsys.readouterr().out.count("Sort [") == 3
+
+
 def test_the_backtest_skips_closed_days_sits_out_halts_and_ignores_bonus_issues():
     # Days 5 and 6 are a weekend. A doubles its shares on day 4, and B is halted on day 7.
     quoted = {"A": {2: 10, 3: 11, 4: 6.6, 5: 99, 7: 6.6, 8: 9.9}, "B": {2: 10, 3: 10, 4: 9, 8: 18}}

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import micros, to_micros
 from tickloom.operators.running import Frame, running, total
 from tickloom.operators.slicing import find_cuts
+from tickloom.operators.spreading import spread
 
 
 def _in_blocks(df: DataFrame, on: str, span: timedelta) -> DataFrame:
@@ -69,10 +70,15 @@ def trailing_row_sums(
     rows. Variances then keep their digits, and are exactly zero for equal values.
 
     Each key is sorted in one task, so this is for series of bounded length, such as daily ones.
+    The rows are counted first to size the tasks, so ``df`` should be cheap to read twice.
     """
     series, index = Window.partitionBy(*by).orderBy(on), F.col("_index")
     start, end = (frame.window([*by, "_block"], ["_index"]) for frame in (Frame.UP_TO, Frame.FROM))
-    rows = df.withColumns({"_index": F.row_number().over(series) - 1, "_raw": F.struct(*centred)})
+    # The order of the series again, spelled so that it shares the sort of ``start``.
+    blockwise = Window.partitionBy(*by).orderBy("_block", "_index")
+    rows = spread(df, by, df.count()).withColumns(
+        {"_index": F.row_number().over(series) - 1, "_raw": F.struct(*centred)}
+    )
     rows = rows.withColumns({"_block": index - index % n, "_next": F.lead("_raw").over(series)})
     # Both parts of a span are measured from the first row of its last block.
     for part, window, source in (("_end", end, "_next"), ("_start", start, "_raw")):
@@ -82,7 +88,8 @@ def trailing_row_sums(
         rows = shifted.withColumns({name: F.sum(x).over(window) for name, x in addends.items()})
 
     def whole(name: str) -> Column:
-        earlier = F.when(index % n < n - 1, F.lag(f"_end_{name}", n - 1).over(series)).otherwise(0)
+        carried = F.lag(f"_end_{name}", n - 1).over(blockwise)
+        earlier = F.when(index % n < n - 1, carried).otherwise(0)
         return (F.col(f"_start_{name}") + earlier).alias(name)
 
     restored = rows.withColumns({name: F.col("_raw")[name] for name in centred})

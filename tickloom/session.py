@@ -39,6 +39,8 @@ class Setting:
 
 # Groups with fewer rows than this are never worth splitting over several tasks.
 MIN_SLICE_ROWS = Setting("spark.tickloom.minSliceRows", 50_000)
+# Steps that hold their rows in memory get enough tasks to average no more rows than this.
+MAX_TASK_ROWS = Setting("spark.tickloom.maxTaskRows", 500_000)
 # Lookup tables measured above this size are joined by a shuffle instead of a broadcast.
 MAX_BROADCAST_BYTES = Setting("spark.tickloom.maxBroadcastBytes", 32 * 1024 * 1024)
 
