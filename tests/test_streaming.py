@@ -1,5 +1,6 @@
 """Streams that are fed in several deliveries, with a stop and a restart after each."""
 
+from collections import Counter
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -7,9 +8,12 @@ from pathlib import Path
 import pyarrow.dataset as ds
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.building import at, configured, day, deliver, download, quote, tick
 from tests.comparing import assert_rows
+from tickloom.market.bars import sliding_stats
+from tickloom.session import MAX_TASK_ROWS, MIN_SLICE_ROWS
 from tickloom.sources.commits import KEPT_VERSIONS, CommitLog
 from tickloom.sources.files import read_table
 from tickloom.streaming import archive, live_tables, surveillance, windows
@@ -87,6 +91,40 @@ def test_a_late_tick_counts_once_in_the_spans_that_are_still_open(spark, folders
     assert_rows(spans, [(at(minutes=-20), 1), (at(minutes=-10), 2), (at(), 2)])
 
 
+@pytest.mark.parametrize(
+    "crowd",
+    [
+        [],
+        [tick(-n, at(seconds=n), 5.0 + n % 7) for n in range(1, 900)],
+        [tick(-n, at(), 5.0 + n % 7) for n in range(1, 900)],
+        [tick(-1, at(), 5.0)] * 900,
+    ],
+    ids=["even", "one symbol", "one instant", "one tick replayed"],
+)
+def test_a_backlog_is_summarised_in_small_tasks_that_share_few_spans(
+    spark, folders, monkeypatch, crowd
+):
+    placed = []
+
+    def watched(clean, length, step):
+        placed.extend(clean.withColumn("task", F.spark_partition_id()).collect())
+        return sliding_stats(clean, length, step)
+
+    quiet = [tick(n, at(seconds=n), 10.0 + n % 13, symbol=f"S{n % 300}") for n in range(1_500)]
+    folders.receive([*quiet, *quiet[::9], *crowd, tick(9_999, at(hours=3), 1.0)])
+    monkeypatch.setattr(windows, "sliding_stats", watched)
+    with configured(spark, {MAX_TASK_ROWS.key: "60", MIN_SLICE_ROWS.key: "20"}):
+        windows.stream_sliding_stats(
+            spark, folders.ticks, folders.output, folders.checkpoint
+        ).awaitTermination()
+
+    assert max(Counter(row.task for row in placed).values()) <= len(placed) / 8
+    assert len({(row.symbol, row.task) for row in placed if row.symbol != "A"}) == 300
+    finished = read_table(spark, folders.ticks).where("seq != 9999").distinct()
+    in_batch = sliding_stats(finished, timedelta(minutes=30), timedelta(minutes=10))
+    assert_rows(read_table(spark, folders.output), in_batch.collect())
+
+
 def test_a_stop_between_publishing_and_committing_doubles_no_bar(spark, folders, monkeypatch):
     def run():
         query = windows.stream_bars(spark, folders.ticks, folders.output, folders.checkpoint)

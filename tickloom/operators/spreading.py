@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tickloom.operators.slicing import SLICE, UNCUT, find_cuts
 from tickloom.session import MAX_TASK_ROWS
 
 
@@ -18,3 +19,20 @@ def spread(df: DataFrame, by: Sequence[str], n_rows: int) -> DataFrame:
     if tasks <= 1 or not by:
         return df
     return df.repartition(max(tasks, df.sparkSession.sparkContext.defaultParallelism), *by)
+
+
+def distinct_by_group(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The distinct rows, in tasks of bounded size that keep neighbours in a group's ``order``.
+
+    A plain ``distinct`` scatters them, so that an aggregate after it holds and shuffles a partial
+    result for nearly every row. ``df`` is read up to four times.
+    """
+    n_rows = df.count()
+    if n_rows <= MAX_TASK_ROWS.get(df.sparkSession):
+        return df.distinct()
+    cuts = find_cuts(df, by, order)
+    if cuts is UNCUT:
+        return spread(df, by, n_rows).distinct()
+    # A large group may be copies of one row, which no cut can part, so copies are dropped first.
+    sliced = cuts.assign(df.distinct(), by, order, "left")
+    return spread(sliced, [*by, SLICE], n_rows).drop(SLICE)

@@ -15,6 +15,7 @@ from tickloom.functions.clock import from_micros, micros, to_micros
 from tickloom.market.bars import bars, sliding_stats
 from tickloom.market.bursts import merge_bursts, single_tick_bursts
 from tickloom.market.ticks import TICK_SCHEMA, valid_ticks
+from tickloom.operators.spreading import distinct_by_group
 from tickloom.session import materialize
 from tickloom.streaming.horizon import HorizonJob, Outcome
 from tickloom.streaming.runner import read_stream
@@ -44,7 +45,8 @@ def _span_job(
 
     def finish(ticks: DataFrame, passed: int, horizon: int) -> Outcome:
         is_due = to_micros(start).between(first_open(passed), first_open(horizon) - 1)
-        return Outcome(summarise(ticks.distinct()).where(is_due))
+        clean = distinct_by_group(ticks, ["symbol"], ["ts", "seq"])
+        return Outcome(summarise(clean).where(is_due))
 
     return HorizonJob(finish, needed_from=first_open, key=[start, "symbol"])
 
