@@ -152,6 +152,15 @@ def test_asof_join_finds_the_latest_row_within_the_tolerance(as_if_huge, skewed,
     assert_rows(result, [(*row, *match(*row[1:])) for row in left])
 
 
+def test_asof_join_within_one_table_matches_no_null_key_or_time(at_any_size):
+    places = [("a", at()), (None, at()), ("a", None)]
+    right = [(None, *place, 5) for place in places]
+    left = [(number, *place, None) for number, place in enumerate(places)]
+    rows = frame("id int, key string, ts timestamp_ntz, value int", left + right)
+    result = asof_join(rows, ["value"], ["key"], "ts")
+    assert_rows(result.select("id", "value"), [(0, 5), (1, None), (2, None)])
+
+
 def test_asof_join_refuses_columns_on_both_sides():
     rows = frame("key string, ts timestamp_ntz, value int", [])
     with pytest.raises(ValueError, match="value"):

@@ -298,3 +298,48 @@ def test_a_trade_is_judged_only_when_both_feeds_are_an_hour_past_it(spark, folde
     assert final == [(1, 2, "above"), (2, 2, "below")]
     assert reports_after([tick(9, at(seconds=20), 99.0)]) == final
     assert_rows(read_table(spark, f"{folders.output}-late").select("seq"), [(1,), (9,)])
+
+
+def test_a_busy_symbols_backlog_is_matched_in_few_reads(spark, folders):
+    times = {n: at(seconds=30 * n) for n in range(2_000)}
+    trades = [tick(n, time, 20.0) for n, time in times.items()]
+    quotes = [quote(n, time, 9.0, 11.0) for n, time in times.items()]
+    folders.receive(trades, quotes)
+    with configured(spark, {MIN_SLICE_ROWS.key: "100"}):
+        query = surveillance.stream_trades_outside_quote(
+            spark, folders.ticks, folders.quotes, folders.output, folders.checkpoint
+        )
+        query.awaitTermination()
+    # To find the horizon, to look for bursts, to match, and to keep the rows that wait.
+    assert sum(batch.numInputRows for batch in query.recentProgress) <= 4 * len(trades + quotes)
+    reports = read_table(spark, folders.output).select("seq", "quote_id")
+    assert_rows(reports, [(n, n) for n in range(1_999 - 120)])
+
+
+def test_replays_and_unusable_rows_add_no_reports(spark, folders, at_any_size):
+    # Made-up feeds with deliberately broken rows.
+    above, in_force = tick(1, at(seconds=5), 12.0), quote(2, at(), 9.0, 11.0)
+    trades = [
+        *[above] * 20,
+        *[tick(None, at(seconds=60), 8.0)] * 2,
+        tick(2, at(seconds=60, microseconds=1), 12.0),
+        tick(3, at(), 12.0, symbol=None),
+        tick(4, None, 12.0),
+        tick(5, at(), None),
+        tick(6, at(), 12.0, symbol="B"),
+        tick(7, at(hours=2), 12.0),
+    ]
+    quotes = [
+        quote(1, at(), 1.0, 99.0),
+        *[in_force] * 20,
+        quote(3, at(seconds=1), None, 99.0),
+        quote(4, at(), 9.0, 11.0, symbol=None),
+        quote(None, at(), 9.0, 11.0, symbol="B"),
+        quote(5, at(hours=2), 9.0, 11.0),
+    ]
+    folders.receive(trades, quotes)
+    surveillance.stream_trades_outside_quote(
+        spark, folders.ticks, folders.quotes, folders.output, folders.checkpoint
+    ).awaitTermination()
+    reports = read_table(spark, folders.output).select("seq", "quote_id", "breach")
+    assert_rows(reports, [(1, 2, "above"), (None, 2, "below"), (6, None, "above")])

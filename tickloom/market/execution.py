stream_trades_outside_quote: match both feeds in one read

Symptom: Each batch scanned the trade and quote files nine times when one symbol was busy.
Evidence: 45.8 million rows were read for 5.06 million stored. Any read of a batch scans both feeds, so splitting it into trades and quotes doubled the scans, and slicing the busy symbol added more.
Fix: The feeds stay in one table through the as-of join and are dealt out by symbol and stretch of time, so only real bursts need slices. Replays are dropped from the reported trades alone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 914 -> 639 s, shuffle 2.13 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 5.50 -> 2.49 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 403 -> 436 MB; at 6 GB of input CPU 3934 -> 2189 s, shuffle 12.92 -> 8.13 GB, spill 0.00 -> 0.00 GB, read 32.84 -> 14.89 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 503 -> 436 MB; with hot keys, at 1 GB of input CPU 927 -> 642 s, shuffle 2.17 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 2.50 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 403 -> 436 MB.

@@ -1,6 +1,7 @@
 """Trades measured against the quotes in force and against recent trading."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,30 +12,44 @@ from tickloom.market.ticks import clean_ticks, trade_value, valid_quotes
 from tickloom.operators.asof import asof_join
 from tickloom.operators.running import Frame, minimum, running
 from tickloom.operators.slicing import find_cuts
+from tickloom.operators.stretches import SPANS_PER_STRETCH, STRETCH, in_stretches
 from tickloom.operators.trailing import trailing_sums
 
 BASIS_POINTS = 10_000
+QUOTE = ("quote_id", "bid", "ask")
+
+
+def _while_in_force(feeds: DataFrame, max_age: timedelta) -> DataFrame:
+    """Each trade in its ``STRETCH`` of time, and each quote in all where it may be in force."""
+    age = max(micros(max_age), 1)
+    reach = F.when(F.isnotnull("bid"), age).otherwise(0)
+    return in_stretches(feeds, "ts", F.lit(SPANS_PER_STRETCH * age), reach)
 
 
 def match_quotes(
-    raw_ticks: DataFrame, raw_quotes: DataFrame, max_age: timedelta, *extra: str
+    raw_ticks: DataFrame, raw_quotes: DataFrame | None, max_age: timedelta, *extra: str
 ) -> DataFrame:
     """Each clean tick, with its ``extra`` columns, and the valid quote in force at its time.
 
     ``quote_ts``, ``quote_id``, ``bid`` and ``ask`` are null if no quote is ``max_age`` old or less.
+
+    Without ``raw_quotes``, ``raw_ticks`` is a union of ticks and valid quotes, in which each has
+    nulls for the other's columns. A stream's batch is one, and taking it apart would read it twice.
     """
-    quotes = valid_quotes(raw_quotes).select("symbol", "ts", "quote_id", "bid", "ask")
-    activity = raw_ticks.select("symbol", "ts").union(raw_quotes.select("symbol", "ts")).dropna()
-    return asof_join(
-        clean_ticks(raw_ticks, *extra),
-        quotes,
-        by=["symbol"],
-        on="ts",
-        tiebreak=["quote_id"],
-        tolerance=max_age,
-        matched_on="quote_ts",
-        cuts=find_cuts(activity, ["symbol"], ["ts"]),
+    join = partial(
+        asof_join, on="ts", tiebreak=["quote_id"], tolerance=max_age, matched_on="quote_ts"
     )
+    if raw_quotes is None:
+        feeds, by = _while_in_force(raw_ticks, max_age), ["symbol", STRETCH]
+        matched = join(feeds, QUOTE, by, cuts=find_cuts(feeds, by, ["ts"]))
+        # A replay meets the same quote as its original, so it can still be dropped here, from
+        # just the trades that the caller keeps. Tasks that already hold a sort are spared that.
+        return clean_ticks(matched.hint("rebalance", *by), *extra, "quote_ts", *QUOTE)
+
+    quotes = valid_quotes(raw_quotes).select("symbol", "ts", *QUOTE)
+    activity = raw_ticks.select("symbol", "ts").union(raw_quotes.select("symbol", "ts")).dropna()
+    cuts = find_cuts(activity, ["symbol"], ["ts"])
+    return join(clean_ticks(raw_ticks, *extra), quotes, ["symbol"], cuts=cuts)
 
 
 def effective_spreads(raw_ticks: DataFrame, raw_quotes: DataFrame, max_age: timedelta) -> DataFrame:
@@ -80,9 +95,12 @@ def time_weighted_spreads(raw_quotes: DataFrame, max_age: timedelta) -> DataFram
 
 
 def trades_outside_quote(
-    raw_ticks: DataFrame, raw_quotes: DataFrame, max_age: timedelta
+    raw_ticks: DataFrame, raw_quotes: DataFrame | None, max_age: timedelta
 ) -> DataFrame:
-    """The trades priced ``below`` the bid or ``above`` the ask (``breach``) of their quote."""
+    """The trades priced ``below`` the bid or ``above`` the ask (``breach``) of their quote.
+
+    The feeds come apart or in one table, as for :func:`match_quotes`.
+    """
     price = F.col("price")
     breach = F.when(price < F.col("bid"), "below").when(price > F.col("ask"), "above")
     trades = match_quotes(raw_ticks, raw_quotes, max_age).withColumn("breach", breach)

@@ -1,7 +1,9 @@
 """The as-of join: each row meets the row of another table that was in force at its time."""
 
+import operator
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +13,27 @@ from tickloom.operators.running import Frame, Measure, running
 from tickloom.operators.slicing import Cuts
 
 
+def _latest(row: Column, order: Sequence[str]) -> Column:
+    recency = F.struct(*[row[name] for name in order])
+    return F.max_by(row, F.when(row.isNotNull(), recency))
+
+
+def _with_offers(
+    df: DataFrame, added: Sequence[str], by: Sequence[str], on: str, tiebreak: Sequence[str]
+) -> DataFrame:
+    """Move the ``added`` columns into ``_offer``, which is null where they all are.
+
+    The greatest offer is the latest, so the sort need not hold its time and tiebreak twice.
+    """
+    is_offer = reduce(operator.or_, map(F.isnotnull, added))
+    has_place = reduce(operator.and_, map(F.isnotnull, [*by, on]))
+    offer = F.when(is_offer, F.struct(*dict.fromkeys([on, *tiebreak, *added])))
+    return df.where(has_place | ~is_offer).withColumn("_offer", offer).drop(*added)
+
+
 def asof_join(
     left: DataFrame,
-    right: DataFrame,
+    right: DataFrame | Sequence[str],
     by: Sequence[str],
     on: str,
     tiebreak: Sequence[str] = (),
@@ -29,17 +49,22 @@ def asof_join(
 
     Both tables are sorted together and the latest right row is carried along, so the work is that
     of one sort rather than of all pairs. For ``cuts``, see :func:`running`.
-    """
-    added = [name for name in right.columns if name not in (*by, on)]
-    if clashes := sorted(set(added) & set(left.columns)):
-        raise ValueError(f"both tables have the columns {clashes}")
 
-    def latest(row: Column) -> Column:
-        recency = F.struct(*[row[name] for name in (on, *tiebreak)])
-        return F.max_by(row, F.when(row.isNotNull(), recency))
-
-    offers = right.dropna(subset=[*by, on]).select(*by, on, F.struct(on, *added).alias("_offer"))
-    timeline = left.unionByName(offers, allowMissingColumns=True)
+    A table that holds the rows of both sides need not be read once for each. Pass it as ``left``,
+    and as ``right`` the names of the sortable columns to add. Its right rows are those that fill
+    any of them.
+    """
+    if isinstance(right, DataFrame):
+        added = [name for name in right.columns if name not in (*by, on)]
+        if clashes := sorted(set(added) & set(left.columns)):
+            raise ValueError(f"both tables have the columns {clashes}")
+        offer = F.struct(on, *added).alias("_offer")
+        offers = right.dropna(subset=[*by, on]).select(*by, on, offer)
+        timeline = left.unionByName(offers, allowMissingColumns=True)
+        latest = partial(_latest, order=[on, *tiebreak])
+    else:
+        added = list(right)
+        timeline, latest = _with_offers(left, added, by, on, tiebreak), F.max
     in_force = Measure(F.col("_offer"), Frame.UP_TO, latest, lambda rows: F.coalesce(*rows[::-1]))
     joined = running(timeline, by, [on], {"_match": in_force}, cuts).where(F.isnull("_offer"))
 
@@ -47,6 +72,7 @@ def asof_join(
     if tolerance is not None:
         match = F.when(F.col(on) - match[on] <= interval(tolerance), match)
     sources = ({matched_on: on} if matched_on else {}) | {name: name for name in added}
+    own = [name for name in left.columns if name not in added]
     return joined.withColumn("_match", match).select(
-        *left.columns, *[F.col("_match")[source].alias(name) for name, source in sources.items()]
+        *own, *[F.col("_match")[source].alias(name) for name, source in sources.items()]
     )

@@ -50,8 +50,9 @@ def stream_trades_outside_quote(
     is_trade = F.col("feed") == "trades"
 
     def judge(rows: DataFrame, passed: int, horizon: int) -> Outcome:
-        due = rows.where(is_trade & to_micros("ts").between(passed, horizon - 1))
-        reports = trades_outside_quote(due, rows.where(~is_trade), max_age)
+        # Any read of a batch scans the files of both feeds, so they stay in one table.
+        feeds = rows.where(~is_trade | to_micros("ts").between(passed, horizon - 1))
+        reports = trades_outside_quote(feeds, raw_quotes=None, max_age=max_age)
         return Outcome(reports.withColumn("trade_date", F.to_date("ts")))
 
     def set_aside(late: DataFrame) -> None:
