@@ -1,15 +1,22 @@
 """Work that is dealt out in stretches of time gives the same answers across their boundaries."""
 
 import random
+import re
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.building import at, frame, quote, tick
+from tests.building import NAN, at, configured, frame, quote, tick
 from tests.comparing import assert_rows
-from tickloom.market.execution import match_quotes
+from tickloom.market.execution import match_quotes, trailing_vwap
+from tickloom.operators.trailing import trailing_sums
+from tickloom.plans import trading
+from tickloom.session import MAX_TASK_ROWS, MIN_SLICE_ROWS
 from tickloom.sources.catalog import SCHEMAS
 
+SPAN = timedelta(seconds=5)
+
 
 @pytest.mark.parametrize("seconds", [0, 3])
 def test_feeds_in_one_table_match_as_they_do_apart(at_any_size, seconds):
@@ -23,3 +30,69 @@ def test_feeds_in_one_table_match_as_they_do_apart(at_any_size, seconds):
     both, max_age = ticks.unionByName(quotes, allowMissingColumns=True), timedelta(seconds=seconds)
     apart = match_quotes(ticks, quotes, max_age, "volume")
     assert_rows(match_quotes(both, None, max_age, "volume"), apart.collect())
+
+
+def test_many_ticks_are_cleaned_and_summed_after_one_shuffle(spark, small_dir, capsys):
+    with configured(spark, {MAX_TASK_ROWS.key: "100"}):
+        trading.trailing_vwap(spark, small_dir).explain()
+    above_the_scan = capsys.readouterr().out.partition("FileScan")[0]
+    steps = re.findall(r"\b(Generate|Exchange) ", above_the_scan)
+    assert steps == ["Generate", "Exchange", "Generate"]
+
+
+@pytest.mark.parametrize("burst", [0, 80], ids=["calm", "bursting"])
+def test_trailing_vwap_crosses_stretches_and_skips_unusable_ticks(spark, burst):
+    dice = random.Random(8)
+    places = [(dice.randrange(400), dice.choice("AAAAAAAABBC")) for _ in range(500)]
+    trades = [
+        tick(n, at(seconds=second), dice.uniform(1, 9), dice.randrange(1, 99), symbol)
+        for n, (second, symbol) in enumerate(places + [(159, "B")] * burst)
+    ]
+    trades.append(tick(None, at(), 3.0))
+    # Made up to be broken in each column.
+    unusable = [
+        tick(-1, None, 1.0),
+        tick(-2, at(), NAN),
+        tick(-3, at(), 1.0, volume=None),
+        tick(-4, at(), 1.0, volume=0),
+        tick(-5, at(), 1.0, symbol=None),
+    ]
+
+    def expected(seq, symbol, ts, price, *_):
+        span = [(p, v) for _, s, t, p, v, *_ in trades if s == symbol and ts - SPAN <= t <= ts]
+        volume = sum(v for _, v in span)
+        return seq, symbol, ts, price, len(span), volume, sum(p * v for p, v in span) / volume
+
+    ticks = frame(SCHEMAS["trade_ticks"], trades + trades[::5] + unusable)
+    settings = {
+        MAX_TASK_ROWS.key: "100",
+        MIN_SLICE_ROWS.key: "32",
+        "spark.sql.shuffle.partitions": "24",
+    }
+    with configured(spark, settings):
+        assert_rows(trailing_vwap(ticks, SPAN), [expected(*trade) for trade in trades])
+        assert_rows(trailing_vwap(ticks.limit(0), SPAN), [])
+
+
+def test_stretches_keep_null_keys_null_times_and_repeats(spark, at_any_size):
+    times = [None, at(days=-30_000), *[at(seconds=2 * n) for n in range(100)]]
+    values = [(key, ts, n % 7 or None) for key in ("a", None) for n, ts in enumerate(times)]
+    rows = frame("key string, ts timestamp_ntz, value int", values * 2 + values[-1:] * 200)
+
+    def summed():
+        return trailing_sums(rows, ["key"], "ts", SPAN, {"sum": F.col("value")})
+
+    in_blocks = summed().collect()
+    slice_rows = min(MIN_SLICE_ROWS.get(spark), 200)
+    with configured(spark, {MAX_TASK_ROWS.key: "100", MIN_SLICE_ROWS.key: str(slice_rows)}):
+        assert_rows(summed(), in_blocks)
+
+
+def test_a_dominant_key_gets_stretches_that_fit_a_task(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 1000)
+    time = F.timestamp_seconds(F.col("id") / 1000)
+    rows = spark.range(80_000).select(key.alias("key"), time.alias("ts"))
+    with configured(spark, {MAX_TASK_ROWS.key: "10000", MIN_SLICE_ROWS.key: "2000"}):
+        summed = trailing_sums(rows, ["key"], "ts", SPAN, {"n": F.lit(1)})
+        tasks = summed.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("n")).collect()
+    assert len(tasks) > 16 and max(task[1] for task in tasks) < 10_000

trailing_vwap: shuffle most ticks once instead of three times

Symptom: The query shuffled about seven times the bytes that it read.
Evidence: On 0.05 GB, dropping replays shuffled 87 MB. The sums shuffled 277 MB more, as each tick went to two blocks of time with nine helper columns.
Fix: A large table is shuffled once, by symbol and stretch of many blocks, and is cleaned and copied after that. Busy symbols get shorter stretches, and the number of tasks follows the rows. Small tables and symbols with a burst keep the former plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 799 -> 319 s, shuffle 4.40 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 14 -> 4 s, peak JVM execution memory of a task 403 -> 436 MB; at 6 GB of input CPU 2401 -> 1230 s, shuffle 26.52 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 3.93 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 805 -> 638 MB; with hot keys, at 1 GB of input CPU 380 -> 298 s, shuffle 4.32 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 403 -> 470 MB.

@@ -111,6 +111,10 @@ def trailing_vwap(raw_ticks: DataFrame, span: timedelta) -> DataFrame:
     """Each trade with positive volume, and the volume-weighted price over the ``span`` up to it."""
     traded = raw_ticks.where(F.col("volume") > 0)
     sums = {"n_ticks": F.lit(1), "span_volume": F.col("volume"), "turnover": trade_value()}
-    spans = trailing_sums(clean_ticks(traded, "volume"), ["symbol"], "ts", span, sums, like=traded)
+
+    def clean(ticks: DataFrame, *kept: str) -> DataFrame:
+        return clean_ticks(ticks, "volume", *kept)
+
+    spans = trailing_sums(traded, ["symbol"], "ts", span, sums, clean=clean)
     vwap = (F.col("turnover") / F.col("span_volume")).alias("vwap")
     return spans.select("seq", "symbol", "ts", "price", "n_ticks", "span_volume", vwap)

@@ -66,17 +66,42 @@ class Cuts:
 UNCUT = Cuts(points=None, most=0)
 
 
-def find_cuts(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> Cuts:
+@dataclass(frozen=True)
+class Sizes:
+    """About how many ``_rows`` each of the ``groups`` has, their sum and their maximum."""
+
+    groups: DataFrame
+    n_rows: float
+    largest: float
+
+
+def estimate_sizes(df: DataFrame, by: Sequence[str], keep: bool = False) -> Sizes:
+    """Size the groups from a sample, which may miss small ones.
+
+    With ``keep``, the table of groups can be used later without reading ``df`` again.
+    """
+    rate = min(1.0, SAMPLES_PER_SLICE / MIN_SLICE_ROWS.get(df.sparkSession))
+    sample = df.select(*by).sample(rate, seed=0)
+    groups = sample.groupBy(*by).agg((F.count("*") / rate).alias("_rows"))
+    if keep:
+        groups = materialize(groups)
+    n_rows, largest = groups.agg(F.sum("_rows"), F.max("_rows")).first()
+    return Sizes(groups, n_rows or 0, largest or 0)
+
+
+def find_cuts(
+    df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], sizes: Sizes | None = None
+) -> Cuts:
     """Choose cut points for the large groups of ``df``; ``UNCUT`` if it has none.
 
     It reads ``df`` once or twice. The cuts also suit any table with about the same keys, so they
-    can be taken from raw rows that are cheap to scan and applied to cleaned ones.
+    can be taken from raw rows that are cheap to scan and applied to cleaned ones. Passing the
+    ``sizes`` from :func:`estimate_sizes` saves the first read.
     """
     keys = df.select(*by, _sort_key(order).alias("_key"))
     min_rows = MIN_SLICE_ROWS.get(df.sparkSession)
-    rate = min(1.0, SAMPLES_PER_SLICE / min_rows)
-    sizes = keys.sample(rate, seed=0).groupBy(*by).agg((F.count("*") / rate).alias("_rows"))
-    n_rows, largest = sizes.agg(F.sum("_rows"), F.max("_rows")).first()
+    sizes = sizes or estimate_sizes(df, by)
+    n_rows, largest = sizes.n_rows, sizes.largest
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Cutting costs two more passes, which pays once a group outweighs an average partition.
     if not n_rows or largest < max(2 * min_rows, n_rows / partitions):

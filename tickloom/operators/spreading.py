@@ -7,10 +7,10 @@ rows. It leaves a stated number of partitions alone.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators.slicing import SLICE, UNCUT, find_cuts
-from tickloom.session import MAX_TASK_ROWS
+from tickloom.session import MAX_TASK_ROWS, MIN_SLICE_ROWS
 
 
 def spread(df: DataFrame, by: Sequence[str], n_rows: int) -> DataFrame:
@@ -21,6 +21,13 @@ def spread(df: DataFrame, by: Sequence[str], n_rows: int) -> DataFrame:
     return df.repartition(max(tasks, df.sparkSession.sparkContext.defaultParallelism), *by)
 
 
+def task_count(spark: SparkSession, n_rows: float) -> int:
+    """The session's shuffle partitions; fewer if each would be tiny, more if too large."""
+    even_share = n_rows / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    task_rows = min(max(even_share, MIN_SLICE_ROWS.get(spark)), MAX_TASK_ROWS.get(spark))
+    return max(1, math.ceil(n_rows / math.ceil(task_rows)))
+
+
 def distinct_by_group(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The distinct rows, in tasks of bounded size that keep neighbours in a group's ``order``.
 

@@ -3,18 +3,25 @@
 Spark's sliding frames add up the whole span again for every row. Here a series is cut into blocks
 as long as the span, so that a span is the start of its own block plus the end of the one before.
 Both are running sums, and as nothing is subtracted no precision is lost.
+
+So each row counts in two blocks. A large table is shuffled in stretches of many blocks, and most
+rows are copied into their second block only after they have arrived.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import micros, to_micros
+from tickloom.operators.lookup import MAX_HOT_KEYS, join_null_safe
 from tickloom.operators.running import Frame, running, total
-from tickloom.operators.slicing import find_cuts
-from tickloom.operators.spreading import spread
+from tickloom.operators.slicing import UNCUT, Sizes, estimate_sizes, find_cuts
+from tickloom.operators.spreading import spread, task_count
+from tickloom.operators.stretches import SPANS_PER_STRETCH, STRETCH, in_stretches
+from tickloom.session import MAX_TASK_ROWS, MIN_SLICE_ROWS
 
 
 def _in_blocks(df: DataFrame, on: str, span: timedelta) -> DataFrame:
@@ -27,6 +34,26 @@ def _in_blocks(df: DataFrame, on: str, span: timedelta) -> DataFrame:
     return doubled.withColumn("_block", F.col("_block") + shift)
 
 
+def _dealt_in_stretches(
+    df: DataFrame, by: Sequence[str], on: str, span: timedelta, sizes: Sizes
+) -> DataFrame:
+    """Shuffle the rows by key and ``STRETCH``, whose ``_length`` is a whole number of blocks.
+
+    Keys with large block ``sizes`` get shorter stretches, down to single blocks, so that no
+    stretch outweighs a task. Only a bounded number of such keys is broadcast.
+    """
+    spark, width = df.sparkSession, micros(span)
+    fitting = F.greatest(F.floor(MIN_SLICE_ROWS.get(spark) / F.max("_rows")), F.lit(1))
+    keys = sizes.groups.groupBy(*by).agg(fitting.alias("_blocks"))
+    busy = keys.where(F.col("_blocks") < SPANS_PER_STRETCH).orderBy("_blocks", *by)
+    length = F.coalesce("_blocks", F.lit(SPANS_PER_STRETCH)) * width
+    rows = join_null_safe(df, F.broadcast(busy.limit(MAX_HOT_KEYS)), by)
+    rows = in_stretches(rows.withColumn("_length", length), on, F.col("_length"), F.lit(width))
+    # A task drops repeats as well as sorting, and stretches fill tasks less evenly than blocks.
+    # With a third of the rows it still needs less memory than one that only sorts blocks.
+    return rows.repartition(3 * task_count(spark, sizes.n_rows), *by, STRETCH)
+
+
 def trailing_sums(
     df: DataFrame,
     by: Sequence[str],
@@ -34,26 +61,53 @@ def trailing_sums(
     span: timedelta,
     sums: Mapping[str, Column],
     like: DataFrame | None = None,
+    clean: Callable[..., DataFrame] = lambda rows, *kept: rows,
 ) -> DataFrame:
     """Add ``sums`` over each key's rows from ``span`` before a row's time up to it, inclusive.
 
     ``like`` is a table with about the same keys and times that is cheaper to scan than ``df``; it
     is searched for bursts in place of ``df``.
+
+    ``clean(rows, *kept)`` drops unusable and repeated rows first, and must pass the columns
+    ``kept`` on. Unlike cleaning ``df`` beforehand, that needs no shuffle of its own.
     """
     if span <= timedelta(0):
         raise ValueError("span must be positive")
-    carried = F.col("_carried")
+    carried, block = F.col("_carried"), F.col("_block")
     blocks = [*by, "_block"]
     measures = {}
     for name, value in sums.items():
         measures[f"_start_{name}"] = total(F.when(~carried, value), Frame.UP_TO)
         measures[f"_end_{name}"] = total(F.when(carried, value), Frame.FROM)
-    cuts = find_cuts(_in_blocks(df if like is None else like, on, span), blocks, ["_offset"])
-    summed = running(_in_blocks(df, on, span), blocks, ["_offset"], measures, cuts)
-    return summed.where(~carried).select(
-        *df.columns,
-        *[(F.col(f"_start_{name}") + F.col(f"_end_{name}")).alias(name) for name in sums],
-    )
+    activity = _in_blocks(df if like is None else like, on, span)
+    sizes = estimate_sizes(activity, blocks, keep=True)
+    cuts = find_cuts(activity, blocks, ["_offset"], sizes)
+
+    def block_by_block(rows: DataFrame) -> DataFrame:
+        return running(_in_blocks(clean(rows), on, span), blocks, ["_offset"], measures, cuts)
+
+    def stretch_by_stretch(rows: DataFrame) -> DataFrame:
+        dealt = clean(_dealt_in_stretches(rows, by, on, span, sizes), STRETCH, "_length")
+        is_inside = (block - F.pmod(block, "_length")).eqNullSafe(F.col(STRETCH))
+        inside = _in_blocks(dealt, on, span).where(is_inside)
+        return running(inside, [*blocks, STRETCH], ["_offset"], measures, UNCUT)
+
+    # Repeats that one task could drop are not worth the memory of dropping them beside the sorts.
+    is_small = sizes.n_rows / 2 <= MAX_TASK_ROWS.get(df.sparkSession)
+    if is_small or not by:
+        parts = [block_by_block(df)]
+    elif cuts is UNCUT:
+        parts = [stretch_by_stretch(df)]
+    else:
+        # A burst may be copies of one row, so its key is cleaned before its rows meet.
+        bursting = F.broadcast(cuts.points.select(*by))
+        parts = [
+            stretch_by_stretch(join_null_safe(df, bursting, by, "left_anti")),
+            block_by_block(join_null_safe(df, bursting, by, "left_semi")),
+        ]
+    whole = [(F.col(f"_start_{name}") + F.col(f"_end_{name}")).alias(name) for name in sums]
+    spans = [part.where(~carried).select(*clean(df).columns, *whole) for part in parts]
+    return reduce(DataFrame.union, spans)
 
 
 def trailing_row_sums(
