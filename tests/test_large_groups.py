@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tickloom.operators.asof import asof_join
 from tickloom.operators.components import connected_components
 from tickloom.operators.lookup import LookupTable
 from tickloom.operators.quantiles import exact_quantiles
-from tickloom.operators.ranking import rank_cross_section
+from tickloom.operators.ranking import rank_correlation, rank_cross_section
 from tickloom.operators.running import Frame, maximum, minimum, running, total
 from tickloom.operators.slicing import SLICE, UNCUT, find_cuts
 from tickloom.operators.trailing import trailing_row_sums, trailing_sums
@@ -167,6 +168,26 @@ def test_asof_join_refuses_columns_on_both_sides():
         asof_join(rows, rows, ["key"], "ts")
 
 
+def test_unfolded_rank_correlations_keep_null_keys_repeats_and_gaps(at_any_size, skewed):
+    rows = skewed + skewed[::7]
+    sides = {"id": 0, "step": 2}
+
+    def expected(key, side):
+        pairs = [(row[sides[side]], row[3]) for row in rows if row[1] == key]
+        ranks = pd.DataFrame([pair for pair in pairs if pair[0] != 7], dtype=float).dropna().rank()
+        if len(ranks):
+            varies = ranks.nunique().min() > 1
+            yield side, key, len(ranks), float(ranks[0].corr(ranks[1])) if varies else None
+
+    table = frame("id bigint, key string, step bigint, value bigint", rows)
+    unfold = F.expr("stack(2, 'id', nullif(id, 7), 'step', nullif(step, 7)) AS (side, x)")
+    wanted = [row for key in {r[1] for r in rows} for side in sides for row in expected(key, side)]
+    by = ["side", "key"]
+    assert_rows(rank_correlation(table, "x", "value", by, unfold), wanted)
+    assert_rows(rank_correlation(table.select("*", unfold), "x", "value", by), wanted)
+    assert_rows(rank_correlation(table.limit(0), "x", "value", by, unfold), [])
+
+
 def test_trailing_sums_include_both_ends(at_any_size, skewed):
     rows = frame(SKEWED_SCHEMA, skewed).withColumn("ts", F.expr("timestamp_seconds(step)"))
     result = trailing_sums(rows, ["key"], "ts", timedelta(seconds=20), {"sum": F.col("value")})

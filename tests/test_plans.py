@@ -65,6 +65,11 @@ def test_returns_are_computed_once_for_the_stocks_and_the_market(spark, small_di
     assert not re.search("FileScan|Window", plan_of(series.market_beta(spark, small_dir), capsys))
 
 
+def test_a_stocks_factors_are_shuffled_in_one_row(spark, small_dir, capsys):
+    plan = plan_of(research.factor_rank_correlation(spark, small_dir), capsys)
+    assert re.findall(r"\b(Generate|Exchange) ", plan) == ["Generate", "Exchange"]
+
+
 def test_bars_are_aggregated_without_sorting_the_ticks(spark, small_dir, capsys):
     assert "Sort" not in plan_of(trading.intraday_bars(spark, small_dir), capsys)
 

@@ -46,15 +46,20 @@ def momentum_bucket_returns(closes: DataFrame, months: int = 3, buckets: int = 5
 
 def factor_rank_correlation(closes: DataFrame, lookbacks: Sequence[int]) -> DataFrame:
     """Per day and ``lookback``, how well past returns rank the stocks' next returns."""
-    factors = [
-        F.struct(F.lit(rows).alias("lookback"), past_return(rows).alias("factor"))
+    factors = {f"factor_{rows}": past_return(rows) for rows in lookbacks}
+    wide = closes.withColumns({"outcome": next_return(), **factors})
+    usable = wide.dropna(subset="outcome").dropna("all", subset=list(factors))
+    labelled = [
+        F.struct(F.lit(rows).alias("lookback"), F.col(f"factor_{rows}").alias("factor"))
         for rows in lookbacks
     ]
-    wide = closes.select(
-        "trade_date", next_return().alias("outcome"), F.array(*factors).alias("factors")
+    scores = rank_correlation(
+        usable.select("trade_date", "outcome", *factors),
+        "factor",
+        "outcome",
+        ["lookback", "trade_date"],
+        unfold=F.inline(F.array(*labelled)),
     )
-    pairs = wide.select("trade_date", "outcome", F.inline("factors"))
-    scores = rank_correlation(pairs, "factor", "outcome", ["lookback", "trade_date"])
     return scores.withColumnRenamed("n_rows", "n_symbols")
 
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import ColumnOrName
 from tickloom.functions.numeric import pearson, quotient
+from tickloom.operators.lookup import join_null_safe
 from tickloom.operators.running import Frame, count, running
-from tickloom.operators.slicing import find_cuts
+from tickloom.operators.slicing import UNCUT, estimate_sizes, find_cuts
+from tickloom.operators.spreading import task_count
 from tickloom.session import materialize
 
 
@@ -51,18 +53,51 @@ def top_k(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], k: in
     return df.withColumn("place", place).where(F.col("place") <= k)
 
 
-def rank_correlation(df: DataFrame, x: str, y: str, by: Sequence[str]) -> DataFrame:
-    """Spearman's ``rank_correlation`` per group, over the ``n_rows`` that have both values.
-
-    Equal values share the mean of their positions. It is null where either side is constant.
-    """
-    pairs = materialize(df.select(*by, x, y).dropna(subset=[x, y]))
+def _correlate_ranks(
+    pairs: DataFrame, x: str, y: str, by: Sequence[str], all_small: bool = False
+) -> DataFrame:
     measures = {"_last": count(Frame.UP_TO), "_ties": count(Frame.PEERS)}
     ranked = pairs
     for name in (x, y):
-        ranked = running(ranked, by, [name], measures, find_cuts(pairs, by, [name]))
+        cuts = UNCUT if all_small else find_cuts(pairs, by, [name])
+        ranked = running(ranked, by, [name], measures, cuts)
         mean_position = F.col("_last") - (F.col("_ties") - 1) / 2
         ranked = ranked.withColumn(name, mean_position).drop(*measures)
     return ranked.groupBy(*by).agg(
         F.count("*").alias("n_rows"), pearson(x, y).alias("rank_correlation")
     )
+
+
+def rank_correlation(
+    df: DataFrame, x: str, y: str, by: Sequence[str], unfold: Column | None = None
+) -> DataFrame:
+    """Spearman's ``rank_correlation`` per group, over the ``n_rows`` that have both values.
+
+    Equal values share the mean of their positions. It is null where either side is constant.
+
+    ``unfold`` is a generator, such as ``inline``, that makes several rows of each and adds the
+    columns that ``df`` lacks. It runs after the shuffle, so that what those rows share is sent
+    once. Only keys too large for one task are unfolded before.
+    """
+
+    def pairs(rows: DataFrame) -> DataFrame:
+        unfolded = rows if unfold is None else rows.select("*", unfold)
+        return unfolded.select(*by, x, y).dropna(subset=[x, y])
+
+    shared = [name for name in by if name in df.columns]
+    if unfold is None or not shared:
+        return _correlate_ranks(materialize(pairs(df)), x, y, by)
+    folded = materialize(df)
+    sizes = estimate_sizes(pairs(folded), shared)
+    cuts = find_cuts(pairs(folded), shared, [y], sizes)
+
+    def key_by_key(rows: DataFrame) -> DataFrame:
+        # Ranges fill the tasks evenly even if the keys are few, as dates are.
+        dealt = rows.repartitionByRange(task_count(df.sparkSession, sizes.n_rows), *shared)
+        return _correlate_ranks(pairs(dealt), x, y, by, all_small=True)
+
+    if cuts is UNCUT:
+        return key_by_key(folded)
+    large = F.broadcast(cuts.points.select(*shared))
+    sliced = _correlate_ranks(pairs(join_null_safe(folded, large, shared, "left_semi")), x, y, by)
+    return key_by_key(join_null_safe(folded, large, shared, "left_anti")).union(sliced)
